@@ -7,7 +7,7 @@ they work the same on a table, on one streaming micro-batch, or through
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from msglake.functions import messages as M
@@ -51,3 +51,84 @@ def dedup_counters(admitted: DataFrame, payload: str = "payload") -> DataFrame:
                       F.col("unique").alias("outgoing"),
                       (F.col("incoming") - F.col("invalid") - F.col("unique")).alias("duplicates"),
                       "last_message_time")
+
+
+# --- Folding the counter event log ------------------------------------------
+#
+# Per site and key, events apply in seq order to a value that starts as the
+# number 0: ``set`` stores its number (or its text, or null when it has
+# neither), ``reset`` stores 0, and ``increment`` adds its number (1 when
+# null) to a numeric value and is ignored on text or null. So the value is
+# decided by the last set or reset (the anchor) plus the increments after it,
+# and both are found with partial aggregations and joins of per-key tables;
+# no key is ever scanned as one window.
+
+ANCHOR_OPS = ("set", "reset")
+METRIC_KEYS = ["site", "key"]
+
+
+def distinct_events(events: DataFrame) -> DataFrame:
+    """One row per event: rows sharing a ``seq`` are copies of one event."""
+    return events.dropDuplicates(["seq"])
+
+
+def _value(op: F.Column, a_num: F.Column, a_text: F.Column, inc: F.Column) -> tuple[F.Column, F.Column]:
+    is_text = (op == "set") & a_num.isNull() & a_text.isNotNull()
+    is_null = (op == "set") & a_num.isNull() & a_text.isNull()
+    base = F.when(op == "set", a_num).otherwise(F.lit(0.0))
+    num = F.when(is_text | is_null, F.lit(None).cast("double")).otherwise(base + F.coalesce(inc, F.lit(0.0)))
+    return num.cast("double"), F.when(is_text, a_text)
+
+
+def fold_metrics(events: DataFrame, prefix: str | None = None) -> DataFrame:
+    """Current value of every counter per site: ``site, key, num, text``."""
+    if prefix is not None:
+        events = events.filter(F.col("key").startswith(prefix))
+    ev = distinct_events(events.select("seq", "site", "key", "op", "num", "text"))
+    is_anchor = F.col("op").isin(*ANCHOR_OPS)
+    anchors = ev.groupBy(*METRIC_KEYS).agg(F.max(F.when(is_anchor, F.col("seq"))).alias("aseq"))
+    ev2 = ev.join(anchors, METRIC_KEYS)
+    after = F.col("aseq").isNull() | (F.col("seq") > F.col("aseq"))
+    incs = ev2.groupBy(*METRIC_KEYS).agg(
+        F.sum(F.when((F.col("op") == "increment") & after, F.coalesce("num", F.lit(1.0)))).alias("inc"))
+    anchor_rows = ev2.filter(F.col("seq") == F.col("aseq")).select(
+        *METRIC_KEYS, "op", F.col("num").alias("a_num"), F.col("text").alias("a_text"))
+    out = incs.join(anchor_rows, METRIC_KEYS, "left")
+    num, text = _value(F.col("op"), F.col("a_num"), F.col("a_text"), F.col("inc"))
+    return out.select(*METRIC_KEYS, num.alias("num"), text.alias("text"))
+
+
+def hourly_metric_snapshots(events: DataFrame) -> DataFrame:
+    """Each counter's value at the end of every UTC hour in which it changed.
+
+    The value at hour H folds the key's events with ``ts`` before H's end,
+    in seq order. The anchor at H is the running maximum of the hours'
+    anchor seqs. An increment counts from its own hour until the first hour
+    whose anchor seq passes it; that hour is looked up in the key's list of
+    (hour, running anchor) pairs, whose length is bounded by the hours in
+    the log, not by its rows.
+    """
+    ev = distinct_events(events.select("seq", "ts", "site", "key", "op", "num", "text"))
+    ev = ev.withColumn("hour", F.date_trunc("hour", "ts"))
+    is_anchor = F.col("op").isin(*ANCHOR_OPS)
+    is_inc = F.col("op") == "increment"
+    step = F.coalesce("num", F.lit(1.0))
+    hours = ev.groupBy(*METRIC_KEYS, "hour").agg(
+        F.max(F.when(is_anchor, F.col("seq"))).alias("m"),
+        F.coalesce(F.sum(F.when(is_inc, step)), F.lit(0.0)).alias("inc_h"))
+    w = Window.partitionBy(*METRIC_KEYS).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    hours = hours.withColumn("aseq", F.max("m").over(w)).withColumn("inc_total", F.sum("inc_h").over(w))
+    steps = hours.groupBy(*METRIC_KEYS).agg(F.sort_array(F.collect_list(F.struct("hour", "aseq"))).alias("steps"))
+    incs = ev.filter(is_inc).select(*METRIC_KEYS, "seq", "hour", step.alias("step"))
+    passed = F.try_element_at(F.filter("steps", lambda s: s["aseq"] > F.col("seq")), F.lit(1))["hour"]
+    stop = F.when(passed.isNotNull(), F.greatest(F.col("hour"), passed))
+    stops = (incs.join(steps, METRIC_KEYS).withColumn("stop", stop)
+             .filter(F.col("stop").isNotNull())
+             .groupBy(*METRIC_KEYS, F.col("stop").alias("hour")).agg(F.sum("step").alias("dropped_h")))
+    hours = hours.join(stops, [*METRIC_KEYS, "hour"], "left")
+    hours = hours.withColumn("dropped", F.sum(F.coalesce("dropped_h", F.lit(0.0))).over(w))
+    anchor_rows = ev.filter(is_anchor).select(
+        *METRIC_KEYS, F.col("seq").alias("aseq"), "op", F.col("num").alias("a_num"), F.col("text").alias("a_text"))
+    snap = hours.join(anchor_rows, [*METRIC_KEYS, "aseq"], "left")
+    num, text = _value(F.col("op"), F.col("a_num"), F.col("a_text"), F.col("inc_total") - F.col("dropped"))
+    return snap.select(*METRIC_KEYS, "hour", num.alias("num"), text.alias("text"))
