@@ -87,9 +87,9 @@ def sync_status_by_filename(objects: DataFrame, paths: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("size"))), F.lit(0)).cast("long")
         .alias("missing_bytes"))
     obj_pairs = o.select("site", "file").distinct()
-    orphaned = pairs.join(obj_pairs, ["site", "file"], "left_anti").agg(F.count(F.lit(1)).alias("orphaned"))
-    tracked = pairs.agg(F.count(F.lit(1)).alias("tracked"))
-    row = obj_stats.crossJoin(tracked).crossJoin(orphaned)  # three one-row aggregates
+    orphaned = pairs.join(obj_pairs, ["site", "file"], "left_anti").agg(F.count(F.lit(1))).scalar()
+    tracked = pairs.agg(F.count(F.lit(1))).scalar()
+    row = obj_stats.select("*", tracked.alias("tracked"), orphaned.alias("orphaned"))
     return row.select("objects", "tracked", "synced", "missing", "orphaned", "total_bytes", "missing_bytes",
                       F.try_divide(F.col("synced") * 100.0, F.col("objects").cast("double")).alias("sync_pct"))
 
@@ -104,11 +104,11 @@ def list_missing(objects: DataFrame, paths: DataFrame, limit: int | None = None)
 
 def latest_objects(objects: DataFrame, limit: int = 50) -> DataFrame:
     """The first ``limit`` objects by name descending, with totals over the whole listing."""
-    totals = objects.agg(F.count(F.lit(1)).alias("total_files"),
-                         F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("total_bytes"))
+    totals = objects.agg(F.struct(F.count(F.lit(1)).alias("files"),
+                                  F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("bytes"))).scalar()
     top = top_with_position(objects, [F.col("name").desc()], limit)
-    return (top.crossJoin(F.broadcast(totals))  # one row
-            .select("name", "position", "size", "updated", "total_files", "total_bytes"))
+    return top.select("name", "position", "size", "updated", totals["files"].alias("total_files"),
+                      totals["bytes"].alias("total_bytes"))
 
 
 def plan_registration(objects: DataFrame, paths: DataFrame, base_url: str,

@@ -40,13 +40,13 @@ def dedup_counters(admitted: DataFrame, payload: str = "payload") -> DataFrame:
                              (valid & unwrapped).alias("stripped"), "received_at")
     # Distinct messages are counted by a grouped partial aggregation rather
     # than an exact distinct count over one task.
-    per_msg = (staged.filter("valid").groupBy("msg").agg(F.count(F.lit(1)).alias("n"))
-               .agg(F.count(F.lit(1)).alias("unique")))
+    unique = staged.filter("valid").groupBy("msg").agg(F.count(F.lit(1)).alias("n")).agg(
+        F.count(F.lit(1))).scalar()
     totals = staged.agg(F.count(F.lit(1)).alias("incoming"),
                         F.count_if(~F.col("valid")).alias("invalid"),
                         F.count_if("stripped").alias("protobuf_stripped"),
                         F.max("received_at").alias("last_message_time"))
-    out = totals.crossJoin(per_msg)
+    out = totals.select("*", unique.alias("unique"))
     return out.select("incoming", "invalid", "protobuf_stripped", "unique",
                       F.col("unique").alias("outgoing"),
                       (F.col("incoming") - F.col("invalid") - F.col("unique")).alias("duplicates"),

@@ -53,10 +53,9 @@ def service_states(events: DataFrame, services=REGISTERED_SERVICES) -> DataFrame
     last_update = F.when(restored, F.col("r_ts")).otherwise(F.col("s_ts"))
     state = state.select(*KEYS, status.alias("status"), error.alias("error"), "message_count",
                          "last_message_time", last_update.alias("last_update"), F.lit(True).alias("_seen"))
-    # Every site of the log gets every registered service: a fixed four-row list.
-    spark = events.sparkSession
-    grid = (events.select("site").distinct()
-            .crossJoin(F.broadcast(spark.createDataFrame([(s,) for s in services], "service string"))))
+    # Every site of the log gets every registered service.
+    grid = events.select("site").distinct().select(
+        "site", F.explode(F.array(*[F.lit(s) for s in services])).alias("service"))
     out = grid.join(state, KEYS, "left")
     return out.select(
         *KEYS, F.when(F.col("_seen").isNull(), F.lit("stopped")).otherwise(F.col("status")).alias("status"),

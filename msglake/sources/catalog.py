@@ -21,9 +21,7 @@ def list_store_objects(objects: DataFrame, as_of: Column | str | None = None,
     """
     listed = objects.filter((F.get(F.split("name", "/"), 1) == folder) & ~F.col("name").endswith("/"))
     if as_of is None:
-        newest = objects.agg(F.max("updated").alias("_as_of"))
-        listed = listed.crossJoin(F.broadcast(newest))  # one row
-        fill = F.col("_as_of")
+        fill = objects.agg(F.max("updated")).scalar()
     else:
         fill = F.lit(as_of).cast("timestamp") if isinstance(as_of, str) else as_of
     return listed.select(
