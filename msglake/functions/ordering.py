@@ -5,6 +5,12 @@ Here the rows are range-partitioned on the order, each partition numbers its
 own rows, and a prefix sum over the per-partition counts (one row per
 partition, so its size is bounded by the partition count) shifts the local
 numbers into global ones.
+
+The numbered rows are read twice (for the counts and for the result), and
+range bounds come from a sample whose rows depend on the upstream layout, so
+the numbered rows are checkpointed once to the session's checkpoint folder:
+both reads then see the same partitions, and a lost executor re-reads the
+checkpoint instead of renumbering.
 """
 
 from __future__ import annotations
@@ -12,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from msglake.session import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -23,6 +31,8 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
     tagged = (tagged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
               .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
+    checkpoint_root(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

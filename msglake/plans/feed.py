@@ -85,3 +85,91 @@ def feed_dedup_counters(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_history_size(spark: SparkSession, root: str) -> DataFrame:
     return D.history_size(unique_messages(spark, root))
+
+
+def new_messages_last_day(spark: SparkSession, root: str) -> DataFrame:
+    """Messages of the feed's last UTC day that no earlier day delivered.
+
+    The earlier days form the history (as digests); the last day is the
+    batch probed against it.
+    """
+    raw = raw_feed(spark, root)
+    last_day = raw.agg(F.date_trunc("day", F.max("received_at"))).scalar()
+    history = D.with_digest(D.dedup_first_seen(P.clean_messages(raw.filter(F.col("received_at") < last_day))))
+    batch = P.clean_messages(raw.filter(F.col("received_at") >= last_day))
+    return D.dedup_against_history(batch, history).select(
+        "seq", "received_at", "msg", "msg_type", "unwrapped", "shard", "copies", "digest")
+
+
+# --- The same results in SQL -------------------------------------------------
+#
+# The envelope is decoded on the hex text of the payload: a ten-byte varint
+# at most, the length summed from 7-bit groups, the inner message checked.
+
+CLEAN_MESSAGES_SQL = r"""
+WITH r AS (SELECT seq, shard, received_at, hex(payload) AS h, octet_length(payload) AS n FROM gossip_feed),
+f AS (SELECT * FROM r WHERE n >= 2 AND (substr(h, 1, 4) IN ('0100', '0101', '0102') OR substr(h, 1, 2) = '0A')),
+v AS (SELECT *, regexp_extract(substr(h, 1, 22), '^0A((?:[89A-F][0-9A-F]){0,9}[0-7][0-9A-F])', 1) AS vh FROM f),
+l AS (SELECT *, length(vh) // 2 AS nb,
+             coalesce(list_sum([(('0x' || substr(vh, 2 * i + 1, 2))::BIGINT & 127) * pow(128, i)
+                                for i in range(length(vh) // 2)]), 0) AS len FROM v),
+u AS (SELECT *, nb > 0 AND len >= 2 AND nb + 1 + len <= n
+                AND substr(h, 2 * nb + 3, 4) IN ('0100', '0101', '0102') AS unwrapped FROM l)
+SELECT seq, shard, received_at, unwrapped,
+       CASE WHEN unwrapped THEN substr(h, 2 * nb + 3, CAST(2 * len AS BIGINT)) ELSE h END AS mh
+FROM u"""
+
+_FIRST_SEEN = """
+first AS (
+  SELECT *, count(*) OVER (PARTITION BY mh) AS copies,
+         row_number() OVER (PARTITION BY mh ORDER BY received_at, seq) AS rn
+  FROM clean),
+uniq AS (SELECT * FROM first WHERE rn = 1)"""
+
+_WIDTH = ("CASE WHEN length(mh) // 2 <= 252 THEN 1 WHEN length(mh) // 2 <= 65535 THEN 3 "
+          "WHEN length(mh) // 2 <= 4294967295 THEN 5 ELSE 9 END")
+
+_TYPE = ("CASE substr(mh, 1, 4) WHEN '0100' THEN 'channel_announcement' WHEN '0101' THEN 'node_announcement' "
+         "WHEN '0102' THEN 'channel_update' ELSE 'opaque' END")
+
+
+def _archive_stats_sql(unit: str) -> str:
+    return (f"WITH clean AS ({CLEAN_MESSAGES_SQL}),{_FIRST_SEEN},\n"
+            f"b AS (SELECT *, date_trunc('{unit}', received_at AT TIME ZONE 'UTC') AS bucket_start FROM uniq)\n"
+            "SELECT strftime(bucket_start, 'gossip-%Y%m%d%H%M.gsp') AS archive_name, bucket_start,\n"
+            "       count(*) AS messages, CAST(sum(length(mh) // 2) AS BIGINT) AS payload_bytes,\n"
+            f"       CAST(4 + sum({_WIDTH} + length(mh) // 2) AS BIGINT) AS file_bytes\n"
+            "FROM b GROUP BY bucket_start")
+
+
+HOURLY_ARCHIVE_STATS_SQL = _archive_stats_sql("hour")
+DAILY_ARCHIVE_STATS_SQL = _archive_stats_sql("day")
+
+FIRST_SEEN_MESSAGES_SQL = (f"WITH clean AS ({CLEAN_MESSAGES_SQL}),{_FIRST_SEEN}\n"
+                           f"SELECT seq, received_at, unhex(mh) AS msg, {_TYPE} AS msg_type, unwrapped, shard, copies\n"
+                           "FROM uniq")
+
+UNWRAPPED_FEED_SQL = (f"WITH clean AS ({CLEAN_MESSAGES_SQL})\n"
+                      f"SELECT seq, received_at, unhex(mh) AS msg, {_TYPE} AS msg_type, unwrapped, shard FROM clean")
+
+FEED_INGEST_COUNTERS_SQL = """
+SELECT count(*) AS incoming, count(*) FILTER (WHERE octet_length(payload) < 2) AS invalid,
+       count(*) FILTER (WHERE octet_length(payload) >= 2) AS published,
+       CAST(coalesce(sum(octet_length(payload)) FILTER (WHERE octet_length(payload) >= 2), 0) AS BIGINT)
+         AS bytes_received,
+       max(received_at) AS last_message_time
+FROM gossip_feed"""
+
+FEED_DEDUP_COUNTERS_SQL = (
+    f"WITH clean AS ({CLEAN_MESSAGES_SQL}),\n"
+    "adm AS (SELECT * FROM gossip_feed WHERE octet_length(payload) >= 2),\n"
+    "t AS (SELECT (SELECT count(*) FROM adm) AS incoming,\n"
+    "             (SELECT count(*) FROM adm) - (SELECT count(*) FROM clean) AS invalid,\n"
+    "             (SELECT count(*) FROM clean WHERE unwrapped) AS protobuf_stripped,\n"
+    "             (SELECT count(DISTINCT mh) FROM clean) AS \"unique\",\n"
+    "             (SELECT max(received_at) FROM adm) AS last_message_time)\n"
+    "SELECT incoming, invalid, protobuf_stripped, \"unique\", \"unique\" AS outgoing,\n"
+    "       incoming - invalid - \"unique\" AS duplicates, last_message_time FROM t")
+
+FEED_HISTORY_SIZE_SQL = (f"WITH clean AS ({CLEAN_MESSAGES_SQL})\n"
+                         "SELECT count(DISTINCT mh) AS messages FROM clean")
