@@ -6,7 +6,7 @@ code generation; no Python runs per message.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The first two bytes of a bare gossip message and the type they name.
@@ -57,40 +57,47 @@ def is_gossip_candidate(payload: Column | str) -> Column:
     return (F.length(p) >= 2) & (is_known_type(p) | (F.hex(F.substring(p, 1, 1)) == ENVELOPE_TAG))
 
 
-def envelope_parts(payload: Column | str) -> tuple[Column, Column]:
-    """(varint byte count, declared length) of an envelope; count 0 if none.
+def _varint_hex(payload: Column) -> Column:
+    return F.regexp_extract(F.hex(F.substring(payload, 1, 1 + MAX_VARINT_BYTES)), _ENVELOPE_VARINT, 1)
 
-    The length is summed as a double from the 7-bit groups, low group first,
-    so a ten-byte varint cannot overflow; any length that matters is far
-    below 2**53 and is therefore exact.
+
+def _varint_length(varint_hex: Column, n_bytes: Column) -> Column:
+    """The declared length, summed as a double from the 7-bit groups, low group first.
+
+    A ten-byte varint cannot overflow a double, and any length that can fit
+    a payload is far below 2**53, so it is exact where it matters.
     """
-    p = _col(payload)
-    varint_hex = F.regexp_extract(F.hex(F.substring(p, 1, 1 + MAX_VARINT_BYTES)), _ENVELOPE_VARINT, 1)
-    n_bytes = (F.length(varint_hex) / 2).cast("int")
     length = F.lit(0.0)
     for i in range(MAX_VARINT_BYTES):
         group = F.conv(F.substring(varint_hex, 2 * i + 1, 2), 16, 10).cast("long").bitwiseAND(127)
         length = length + F.when(n_bytes > i, group.cast("double") * float(128 ** i)).otherwise(0.0)
-    return n_bytes, length
+    return length
 
 
-def unwrap(payload: Column | str) -> tuple[Column, Column]:
-    """(message, unwrapped flag) with one envelope layer removed.
+def with_unwrapped(df: DataFrame, payload: str = "payload", msg: str = "msg",
+                   flag: str = "unwrapped") -> DataFrame:
+    """Add ``msg`` (one envelope layer removed where valid) and the ``unwrapped`` flag.
 
     The envelope is removed only when its varint ends within ten bytes, the
     declared length fits the payload, and the inner bytes are at least two
     long and start with a known type. Bytes after the inner message are
     dropped. Anything else, including a second envelope inside the first,
-    is returned unchanged.
+    is kept unchanged.
+
+    The steps are separate projections, so each costly part (the regular
+    expression, the varint sum, the inner slice) is computed once per row
+    and the generated code stays small.
     """
-    p = _col(payload)
-    n_bytes, length = envelope_parts(p)
-    start = n_bytes + 2
-    fits = (n_bytes > 0) & (length >= 2) & (n_bytes + 1 + length <= F.length(p))
-    inner_len = F.when(fits, length).cast("int")
-    inner = F.substring(p, start, inner_len)
-    ok = fits & is_known_type(inner)
-    return F.when(ok, inner).otherwise(p), F.coalesce(ok, F.lit(False))
+    p = F.col(payload)
+    out = df.withColumn("_env_hex", _varint_hex(p))
+    out = out.withColumn("_env_n", (F.length("_env_hex") / 2).cast("int"))
+    out = out.withColumn("_env_len", _varint_length(F.col("_env_hex"), F.col("_env_n")))
+    fits = (F.col("_env_n") > 0) & (F.col("_env_len") >= 2) & (F.col("_env_n") + 1 + F.col("_env_len") <= F.length(p))
+    out = out.withColumn("_env_inner", F.when(fits, F.substring(p, F.col("_env_n") + 2,
+                                                                   F.col("_env_len").cast("int"))))
+    ok = F.coalesce(is_known_type("_env_inner"), F.lit(False))
+    out = out.withColumn(flag, ok).withColumn(msg, F.when(F.col(flag), F.col("_env_inner")).otherwise(p))
+    return out.drop("_env_hex", "_env_n", "_env_len", "_env_inner")
 
 
 def prefix_width(n: Column | str) -> Column:

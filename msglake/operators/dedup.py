@@ -35,7 +35,14 @@ def dedup_first_seen(messages: DataFrame, keep: tuple[str, ...] = ("shard",)) ->
 
 
 def with_digest(df: DataFrame) -> DataFrame:
-    return df.withColumn("digest", F.unhex(F.sha2("msg", 256)))
+    """Add ``digest``, the SHA-256 of ``msg``, declared non-null.
+
+    Cleaned messages are never null (admission needs two bytes). A nullable
+    join key would make the optimizer add a not-null filter on it and push
+    that filter, with the whole envelope decoding inlined, below the
+    projections; a non-null key needs no such filter.
+    """
+    return df.withColumn("digest", F.coalesce(F.unhex(F.sha2("msg", 256)), F.lit(bytearray())))
 
 
 def dedup_against_history(batch: DataFrame, history: DataFrame | None) -> DataFrame:

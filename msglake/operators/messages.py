@@ -34,8 +34,7 @@ def unwrap_envelopes(raw: DataFrame, payload: str = "payload") -> DataFrame:
     starts ``0A`` but fails the envelope checks is kept as it came and
     labelled ``opaque``.
     """
-    msg, unwrapped = M.unwrap(payload)
-    out = raw.withColumn("msg", msg).withColumn("unwrapped", unwrapped)
+    out = M.with_unwrapped(raw, payload)
     out = out.withColumn("msg_type", M.message_type("msg")).drop(payload)
     front = [c for c in ("seq", "received_at") if c in out.columns]
     rest = [c for c in out.columns if c not in front + ["msg", "msg_type", "unwrapped"]]

@@ -34,10 +34,10 @@ def dedup_counters(admitted: DataFrame, payload: str = "payload") -> DataFrame:
     ``unique`` is an exact count of distinct messages, and
     ``incoming = invalid + unique + duplicates``.
     """
+    staged = M.with_unwrapped(admitted.select(payload, "received_at"), payload)
     valid = M.is_gossip_candidate(payload)
-    msg, unwrapped = M.unwrap(payload)
-    staged = admitted.select(valid.alias("valid"), F.when(valid, msg).alias("msg"),
-                             (valid & unwrapped).alias("stripped"), "received_at")
+    staged = staged.select(valid.alias("valid"), F.when(valid, F.col("msg")).alias("msg"),
+                           (valid & F.col("unwrapped")).alias("stripped"), "received_at")
     # Distinct messages are counted by a grouped partial aggregation rather
     # than an exact distinct count over one task.
     unique = staged.filter("valid").groupBy("msg").agg(F.count(F.lit(1)).alias("n")).agg(
