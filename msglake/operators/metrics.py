@@ -68,8 +68,13 @@ METRIC_KEYS = ["site", "key"]
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event: rows sharing a ``seq`` are copies of one event."""
-    return events.dropDuplicates(["seq"])
+    """One row per event: rows sharing a ``seq`` are whole copies of one event.
+
+    A distinct over all columns keys a hash aggregation on them, where
+    dropping duplicates by ``seq`` alone would carry the text columns in
+    the aggregation buffer and fall back to sorting.
+    """
+    return events.distinct()
 
 
 def _value(op: F.Column, a_num: F.Column, a_text: F.Column, inc: F.Column) -> tuple[F.Column, F.Column]:

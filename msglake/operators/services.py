@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msglake.functions import scans
+from msglake.session import checkpoint_root
 
 # Services that report status; events of any other service are ignored.
 REGISTERED_SERVICES = ("bridge", "dedup", "archiver", "syncer")
@@ -71,6 +72,10 @@ def error_episodes(events: DataFrame, services=REGISTERED_SERVICES,
     ev = ev.withColumn("_status_seq", F.when(F.col("kind") == "status", F.col("seq")))
     # For every event, the latest status event strictly before it.
     ev = scans.last_before(ev, KEYS, "seq", "_status_seq", "prev_status_seq", block)
+    # Every later step reads these events; cut the lineage once so the scan
+    # is not repeated per branch and a lost executor re-reads the checkpoint.
+    checkpoint_root(ev.sparkSession)
+    ev = ev.checkpoint(eager=True)
     status_ev = ev.filter(F.col("kind") == "status")
     info = status_ev.select(*KEYS, F.col("seq").alias("g_seq"), F.col("status").alias("g_status"))
     # The restoring message of an error status event: the first message it governs.
