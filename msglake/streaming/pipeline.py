@@ -37,6 +37,7 @@ FEED_SCHEMA = "seq long, shard int, received_at timestamp, sent_at timestamp, pa
 HISTORY = "history"
 STAGING = "staging"
 FILES = "files"
+BUCKETS = "buckets"
 COUNTERS = "counters"
 
 
@@ -81,7 +82,7 @@ def _read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | N
 def process_batch(raw: DataFrame, batch_id: int, out: str, rotation: str = "hourly") -> None:
     """One micro-batch of the pipeline; safe to run again with the same ``batch_id``."""
     spark = raw.sparkSession
-    paths = {name: f"{out.rstrip('/')}/{name}" for name in (HISTORY, STAGING, FILES, COUNTERS)}
+    paths = {name: f"{out.rstrip('/')}/{name}" for name in (HISTORY, BUCKETS, FILES, COUNTERS)}
     raw = raw.persist()
     try:
         dedup = MT.dedup_counters(P.admit_messages(raw)).select(
@@ -97,7 +98,7 @@ def process_batch(raw: DataFrame, batch_id: int, out: str, rotation: str = "hour
         new = spark.read.parquet(paths[HISTORY]).filter(F.col("batch_id") == batch_id)
 
         sealed = _read_before(spark, paths[FILES], batch_id)
-        staged_before = _read_before(spark, paths[STAGING], batch_id)
+        staged_before = _read_before(spark, paths[BUCKETS], batch_id)
         bucketed = A.assign_archive(new, rotation)
         newest = bucketed.select("bucket_start")
         if staged_before is not None:
@@ -114,33 +115,54 @@ def process_batch(raw: DataFrame, batch_id: int, out: str, rotation: str = "hour
                     .withColumn("bucket_start", F.when(moved, open_start).otherwise(F.col("bucket_start")))
                     .withColumn("archive_name", F.when(moved, FM.archive_name(F.col("bucket_start")))
                                 .otherwise(F.col("archive_name"))))
-        staged = bucketed.select("seq", "received_at", "msg", "bucket_start", "archive_name",
-                                 F.lit(batch_id).alias("batch_id"))
-        _overwrite_partitions(staged, paths[STAGING], "archive_name", "batch_id")
-
-        all_staged = spark.read.parquet(paths[STAGING]).filter(F.col("batch_id") <= batch_id)
-        closed = all_staged.filter(F.col("bucket_start") < all_staged.agg(F.max("bucket_start")).scalar())
-        if sealed is not None:
-            closed = closed.join(sealed.select("archive_name").distinct(), "archive_name", "left_anti")
-        files = frame_archives(closed.select("seq", "received_at", "msg", "archive_name"))
-        files = files.withColumn("archive_name", F.col("path")).withColumn("batch_id", F.lit(batch_id))
-        _overwrite_partitions(files, paths[FILES], "batch_id")
+        _stage(bucketed, out, batch_id)
+        _seal(spark, out, batch_id, keep_open=True)
     finally:
         raw.unpersist()
 
 
-def seal_open_archives(spark: SparkSession, out: str, batch_id: int) -> None:
-    """Seal every staged bucket not sealed yet (on shutdown), as batch ``batch_id``."""
-    paths = {name: f"{out.rstrip('/')}/{name}" for name in (STAGING, FILES)}
-    if not _exists(spark, paths[STAGING]):
+def _stage(bucketed: DataFrame, out: str, batch_id: int) -> None:
+    """Stage a batch's rows by bucket day, and record which buckets the batch touched."""
+    day = F.date_format("bucket_start", "yyyy-MM-dd")
+    staged = bucketed.select("seq", "received_at", "msg", "bucket_start", "archive_name",
+                             day.alias("bucket_day"), F.lit(batch_id).alias("batch_id"))
+    _overwrite_partitions(staged, f"{out.rstrip('/')}/{STAGING}", "bucket_day", "batch_id")
+    index = bucketed.select("archive_name", "bucket_start", day.alias("bucket_day")).distinct()
+    _overwrite_partitions(index.withColumn("batch_id", F.lit(batch_id)), f"{out.rstrip('/')}/{BUCKETS}", "batch_id")
+
+
+def _seal(spark: SparkSession, out: str, batch_id: int, keep_open: bool) -> None:
+    """Write one GSP file per staged bucket not sealed yet, as part of batch ``batch_id``.
+
+    With ``keep_open`` the newest bucket stays open. The bucket index says
+    which buckets are unsealed and on which days they are staged, so only
+    those day partitions of the staging table are read.
+    """
+    root = out.rstrip("/")
+    if not _exists(spark, f"{root}/{BUCKETS}"):
         return
-    staged = spark.read.parquet(paths[STAGING]).filter(F.col("batch_id") < batch_id)
-    sealed = _read_before(spark, paths[FILES], batch_id)
+    index = spark.read.parquet(f"{root}/{BUCKETS}").filter(F.col("batch_id") <= batch_id)
+    candidates = index.select("archive_name", "bucket_start", "bucket_day").distinct()
+    if keep_open:
+        candidates = candidates.filter(F.col("bucket_start") < index.agg(F.max("bucket_start")).scalar())
+    sealed = _read_before(spark, f"{root}/{FILES}", batch_id)
     if sealed is not None:
-        staged = staged.join(sealed.select("archive_name").distinct(), "archive_name", "left_anti")
-    files = frame_archives(staged.select("seq", "received_at", "msg", "archive_name"))
+        candidates = candidates.join(sealed.select("archive_name").distinct(), "archive_name", "left_anti")
+    # The days holding unsealed buckets: at most the days since the last seal.
+    days = [r.bucket_day for r in candidates.select("bucket_day").distinct().collect()]
+    if not days:
+        return
+    staged = (spark.read.parquet(f"{root}/{STAGING}")
+              .filter(F.col("bucket_day").isin(days) & (F.col("batch_id") <= batch_id)))
+    closed = staged.join(candidates.select("archive_name"), "archive_name", "left_semi")
+    files = frame_archives(closed.select("seq", "received_at", "msg", "archive_name"))
     files = files.withColumn("archive_name", F.col("path")).withColumn("batch_id", F.lit(batch_id))
-    _overwrite_partitions(files, paths[FILES], "batch_id")
+    _overwrite_partitions(files, f"{root}/{FILES}", "batch_id")
+
+
+def seal_open_archives(spark: SparkSession, out: str, batch_id: int) -> None:
+    """Seal every staged bucket not sealed yet (on shutdown), as batch ``batch_id``."""
+    _seal(spark, out, batch_id, keep_open=False)
 
 
 def run_pipeline(raw_stream: DataFrame, out: str, rotation: str = "hourly", checkpoint: str | None = None,
@@ -166,21 +188,9 @@ def archive_stream(unique_stream: DataFrame, out: str, rotation: str = "hourly",
                    checkpoint: str | None = None) -> StreamingQuery:
     """Archive an already deduplicated stream (``seq, received_at, msg``): stage and seal buckets."""
     def step(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        staging = f"{out.rstrip('/')}/{STAGING}"
-        files_path = f"{out.rstrip('/')}/{FILES}"
         bucketed = A.assign_archive(df.select("seq", "received_at", "msg"), rotation)
-        staged = bucketed.select("seq", "received_at", "msg", "bucket_start", "archive_name",
-                                 F.lit(batch_id).alias("batch_id"))
-        _overwrite_partitions(staged, staging, "archive_name", "batch_id")
-        all_staged = spark.read.parquet(staging).filter(F.col("batch_id") <= batch_id)
-        closed = all_staged.filter(F.col("bucket_start") < all_staged.agg(F.max("bucket_start")).scalar())
-        sealed = _read_before(spark, files_path, batch_id)
-        if sealed is not None:
-            closed = closed.join(sealed.select("archive_name").distinct(), "archive_name", "left_anti")
-        files = frame_archives(closed.select("seq", "received_at", "msg", "archive_name"))
-        files = files.withColumn("archive_name", F.col("path")).withColumn("batch_id", F.lit(batch_id))
-        _overwrite_partitions(files, files_path, "batch_id")
+        _stage(bucketed, out, batch_id)
+        _seal(df.sparkSession, out, batch_id, keep_open=True)
 
     return (unique_stream.writeStream.foreachBatch(step)
             .option("checkpointLocation", checkpoint or os.path.join(out, "_checkpoint"))
