@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from msglake.functions import formats as FM
 from msglake.functions import messages as M
 
 
@@ -137,3 +138,84 @@ def hourly_metric_snapshots(events: DataFrame) -> DataFrame:
     snap = hours.join(anchor_rows, [*METRIC_KEYS, "aseq"], "left")
     num, text = _value(F.col("op"), F.col("a_num"), F.col("a_text"), F.col("inc_total") - F.col("dropped"))
     return snap.select(*METRIC_KEYS, "hour", num.alias("num"), text.alias("text"))
+
+
+# --- Stage report -------------------------------------------------------------
+
+# Counters each stage report shows, missing ones as 0.
+REPORT_COUNTERS = {
+    "bridge": ("incoming", "published", "invalid", "errors", "publish_errors"),
+    "dedup": ("incoming", "outgoing", "duplicates", "errors"),
+    "archiver": ("incoming", "current_file_messages", "current_file_bytes", "errors"),
+}
+REPORT_STAGES = tuple(REPORT_COUNTERS)
+_REPORT_TEXT_KEYS = ("bridge.last_processed_time", "dedup.last_processed_time", "archiver.last_processed_time",
+                     "archiver.current_file", "dedup.db_size")
+
+
+def _slot(key: str) -> str:
+    return key.replace(".", "__")
+
+
+def pipeline_report(events: DataFrame, as_of=None) -> DataFrame:
+    """One row per site and stage: counters (0 when absent), readable sizes and ages.
+
+    The time of the last rotation is the time the archiver last set its
+    current file; ages are measured to ``as_of`` (by default the newest
+    event in the log).
+    """
+    current = fold_metrics(events)
+    keys = sorted({f"{s}.{c}" for s, cs in REPORT_COUNTERS.items() for c in cs} | set(_REPORT_TEXT_KEYS))
+    wide = (current.filter(F.col("key").isin(*keys))
+            .withColumn("slot", F.regexp_replace("key", r"\.", "__"))
+            .groupBy("site").pivot("slot", [_slot(k) for k in keys])
+            .agg(F.first("num").alias("n"), F.first("text").alias("t")))
+    rotations = (events.filter((F.col("key") == "archiver.current_file") & (F.col("op") == "set"))
+                 .groupBy("site").agg(F.max("ts").alias("last_rotation_ts")))
+    sites = events.select("site").distinct()
+    wide = sites.join(wide, "site", "left").join(rotations, "site", "left")
+    now = (events.agg(F.max("ts")).scalar() if as_of is None
+           else (F.lit(as_of).cast("timestamp") if isinstance(as_of, str) else as_of))
+
+    def n(key):
+        return F.coalesce(F.col(f"{_slot(key)}_n"), F.lit(0.0))
+
+    def t(key):
+        return F.col(f"{_slot(key)}_t")
+
+    def num_or_text(key):
+        return F.coalesce(F.col(f"{_slot(key)}_n").cast("string"), t(key), F.lit("0"))
+
+    rows = []
+    for stage in REPORT_STAGES:
+        counters = REPORT_COUNTERS[stage]
+        last_raw = t(f"{stage}.last_processed_time")
+        is_arch = stage == "archiver"
+        secs = (F.unix_seconds(now) - F.unix_seconds(F.col("last_rotation_ts"))).cast("long")
+        rows.append(wide.select(
+            "site", F.lit(stage).alias("stage"),
+            n(f"{stage}.incoming").alias("incoming"),
+            (n(f"{stage}.outgoing") if "outgoing" in counters else
+             n(f"{stage}.published") if "published" in counters else F.lit(None).cast("double")).alias("outgoing"),
+            (n(f"{stage}.invalid") if "invalid" in counters else F.lit(None).cast("double")).alias("invalid"),
+            (n(f"{stage}.duplicates") if "duplicates" in counters else F.lit(None).cast("double")).alias("duplicates"),
+            n(f"{stage}.errors").alias("errors"),
+            (n(f"{stage}.publish_errors") if stage == "bridge" else F.lit(None).cast("double")).alias("publish_errors"),
+            (num_or_text("dedup.db_size") if stage == "dedup" else F.lit(None).cast("string")).alias("db_size"),
+            (F.coalesce(t("archiver.current_file"), F.lit("N/A")) if is_arch else F.lit(None).cast("string"))
+            .alias("current_file"),
+            (n("archiver.current_file_messages") if is_arch else F.lit(None).cast("double")).alias("current_file_messages"),
+            (n("archiver.current_file_bytes") if is_arch else F.lit(None).cast("double")).alias("current_file_bytes"),
+            (FM.readable_size(n("archiver.current_file_bytes")) if is_arch else F.lit(None).cast("string"))
+            .alias("current_file_bytes_human"),
+            (F.coalesce(secs, F.lit(0)) if is_arch else F.lit(None).cast("long")).alias("seconds_since_rotation"),
+            (FM.duration_text(F.coalesce(secs, F.lit(0))) if is_arch else F.lit(None).cast("string"))
+            .alias("time_since_rotation"),
+            (FM.age_text(F.date_format("last_rotation_ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"), now) if is_arch
+             else F.lit(None).cast("string")).alias("last_rotation"),
+            FM.age_text(last_raw, now).alias("last_processed"),
+            last_raw.alias("last_processed_raw")))
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out

@@ -196,3 +196,8 @@ SELECT e.site, e.service,
                           AND (b.end_seq IS NULL OR e.seq < b.end_seq)) AS error_events
 FROM e JOIN b ON e.site = b.site AND e.service = b.service AND e.episode = b.episode
 GROUP BY e.site, e.service, e.episode"""
+
+
+def pipeline_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per site, the bridge, dedup and archiver counters as a readable stage report."""
+    return MT.pipeline_report(metric_events(spark, root))

@@ -23,7 +23,7 @@ def feed_stream(spark: SparkSession, root: str) -> DataFrame:
 def dedup_stream(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Stream the feed through cleaning and never-expiring dedup into a table of unique messages."""
     out = dest or run_folder(spark, "dedup_stream")
-    unique = SP.dedup_stream(feed_stream(spark, root)).select("seq", "received_at", "msg_type", "unwrapped",
+    unique = SP.dedup_stream(feed_stream(spark, root)).select("seq", "received_at", "msg", "msg_type", "unwrapped",
                                                               "digest")
     query = (unique.writeStream.format("parquet").option("path", f"{out}/unique")
              .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
@@ -50,3 +50,28 @@ def pipeline_counters(spark: SparkSession, root: str, dest: str | None = None) -
     out = dest or run_folder(spark, "pipeline_counters")
     SP.run_pipeline(feed_stream(spark, root), out).awaitTermination()
     return spark.read.parquet(f"{out}/{SP.COUNTERS}")
+
+
+def ingest_stream(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Ingest the feed as a stream into an append-only raw table, resuming from its checkpoint."""
+    out = dest or run_folder(spark, "ingest_stream")
+    query = (feed_stream(spark, root).writeStream.format("parquet").option("path", f"{out}/raw")
+             .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/raw")
+
+
+def archive_stream(spark: SparkSession, root: str, dest: str | None = None, rotation: str = "hourly") -> DataFrame:
+    """Archive the streaming dedup's output as a stream: stage by bucket, seal closed buckets, then the open one.
+
+    Returns the archive files written: ``file, messages, file_bytes, batch_id``.
+    """
+    out = dest or run_folder(spark, "archive_stream")
+    unique = dedup_stream(spark, root, dest=f"{out}/dedup")
+    stream = spark.readStream.schema(unique.schema).parquet(f"{out}/dedup/unique")
+    query = SP.archive_stream(stream, f"{out}/archive", rotation)
+    query.awaitTermination()
+    last = query.lastProgress["batchId"] if query.lastProgress else -1
+    SP.seal_open_archives(spark, f"{out}/archive", last + 1)
+    files = spark.read.parquet(f"{out}/archive/{SP.FILES}")
+    return files.select(F.col("path").alias("file"), "messages", F.col("size").alias("file_bytes"), "batch_id")

@@ -40,3 +40,26 @@ def test_current_value_is_last_hourly_snapshot(spark, root):
     last = (snaps.withColumn("r", F.row_number().over(Window.partitionBy("site", "key").orderBy(F.desc("hour"))))
             .filter("r = 1").select("site", "key", "num", "text"))
     assert spark_rows(last)[1] == spark_rows(J.current_metrics(spark, root))[1]
+
+
+def test_pipeline_report(spark, root):
+    from pyspark.sql import functions as F
+    report = J.pipeline_report(spark, root)
+    current = {(r.site, r.key): r for r in J.current_metrics(spark, root).collect()}
+    sites = {r.site for r in J.metric_events(spark, root).select("site").distinct().collect()}
+    rows = report.collect()
+    assert {(r.site, r.stage) for r in rows} == {(s, st) for s in sites for st in ("bridge", "dedup", "archiver")}
+    for r in rows:
+        for col, key in (("incoming", f"{r.stage}.incoming"), ("errors", f"{r.stage}.errors")):
+            want = current.get((r.site, key))
+            assert r[col] == (want.num if want is not None and want.num is not None else 0.0)
+        if r.stage == "bridge":
+            raw = current.get((r.site, "bridge.last_processed_time"))
+            assert r.last_processed_raw == (raw.text if raw else None)
+            if r.last_processed_raw is None:
+                assert r.last_processed == "Never"
+            else:
+                assert r.last_processed.endswith(" ago") or r.last_processed == "Unknown"
+        if r.stage == "archiver":
+            assert r.seconds_since_rotation >= 0 and r.current_file_bytes_human.endswith("B")
+    assert report.filter(F.col("incoming").isNull()).count() == 0

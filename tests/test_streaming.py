@@ -51,3 +51,16 @@ def test_batches_and_replay_equal_one_batch(spark, root, tmp_path):
     assert sum(r.incoming for r in counters) == raw.count()
     for r in counters:
         assert r.dedup_incoming == r.dedup_invalid + r.unique + r.duplicates
+
+
+def test_ingest_stream_copies_the_feed(spark, root, tmp_path):
+    out = J.ingest_stream(spark, root, dest=str(tmp_path))
+    feed = spark.read.parquet(f"{root}/gossip_feed.parquet")
+    assert spark_rows(out.select("seq", "payload"))[1] == spark_rows(feed.select("seq", "payload"))[1]
+
+
+def test_archive_stream_holds_every_unique_message(spark, root, tmp_path):
+    files = J.archive_stream(spark, root, dest=str(tmp_path))
+    unique = PF.unique_messages(spark, root)
+    assert files.agg(F.sum("messages")).first()[0] == unique.count()
+    assert files.count() == files.select("file").distinct().count()
