@@ -15,10 +15,13 @@ from msglake.functions import formats as FM
 from msglake.functions.ordering import top_with_position
 
 
-def describe_objects(objects: DataFrame, base_url: str) -> DataFrame:
-    """File name, readable size (GB with two decimals), URL, display time and short hash."""
+def describe_objects(objects: DataFrame, base_url: str, *keep: str) -> DataFrame:
+    """File name, readable size (GB with two decimals), URL, display time and short hash.
+
+    ``keep`` names further input columns to carry along.
+    """
     return objects.select(
-        "name",
+        "name", *keep,
         FM.basename("name").alias("filename"),
         FM.readable_size("size", gb_decimals=2).alias("size_human"),
         F.concat(F.lit(base_url), F.col("name")).alias("url"),

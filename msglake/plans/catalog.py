@@ -66,9 +66,8 @@ def latest_store_objects(spark: SparkSession, root: str, limit: int = 50) -> Dat
 
 
 def store_files_view(spark: SparkSession, root: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
-    listing = store_listing(spark, root)
-    flagged = C.flag_tracked(listing, manifest_paths(spark, root))
-    described = C.describe_objects(flagged, base_url).join(flagged.select("name", "size", "is_tracked"), "name")
+    flagged = C.flag_tracked(store_listing(spark, root), manifest_paths(spark, root))
+    described = C.describe_objects(flagged, base_url, "size", "is_tracked")
     return described.select("name", "filename", "size", "size_human", "url", "updated_text", "short_hash",
                             "is_tracked")
 

@@ -18,7 +18,6 @@ from msglake.functions.formats import year_layout_path
 from msglake.operators import registration as R
 from msglake.operators import uploads as U
 from msglake.plans import catalog as PC
-from msglake.plans import operations as PO
 from msglake.session import run_folder
 from msglake.sinks.tables import write_table
 from msglake.sources import catalog as S
@@ -79,8 +78,7 @@ def publish_pending_archives(spark: SparkSession, root: str, dest: str | None =
     attempt per file) and ``runs`` (the run summary). With ``dry_run``
     nothing is written and ``ok`` and ``error`` are null.
     """
-    files = PO.archive_listing(spark, root).join(
-        tables.load(spark, root, "archive_files", "path", "content"), "path")
+    files = tables.load(spark, root, "archive_files", "path", "size", "modified", "is_symlink", "content")
     pending = U.pending_archives(files.drop("content"))
     if dry_run:
         plan = U.plan_uploads(pending, base_url)
