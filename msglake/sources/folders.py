@@ -3,8 +3,11 @@
 ``spark.read.format("gsp").load(folder)`` lists the folder tree and reads
 its files on the executors. Three modes (option ``mode``):
 
-- ``records`` (default): one row per whole frame of every readable
-  ``.gsp`` / ``.gsp.bz2`` file, as ``read_archives`` gives from a files table;
+- ``tagged`` (default): the whole frames of every ``.gsp`` / ``.gsp.bz2``
+  file, each file followed by one row with its audit status (``ordinal``
+  null). Each file is decompressed and walked once, in bounded memory;
+  ``read_folder(..., "records")`` keeps the frames of readable files only,
+  as ``read_archives`` gives from a files table;
 - ``audit``: one status row per archive file, as ``audit_archives``;
 - ``files``: the files table itself (``path, size, modified, is_symlink,
   content``), zero-byte files and symlinks included, which Spark's
@@ -26,10 +29,10 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from msglake.sources.archives import AUDIT_SCHEMA, READABLE, RECORD_SCHEMA, audit_file, plain_bytes, walk_frames
+from msglake.sources.archives import _TAGGED_SCHEMA, AUDIT_SCHEMA, audit_file, readable_only, tagged_records
 
 FILES_SCHEMA = "path string, size long, modified timestamp, is_symlink boolean, content binary"
-_SCHEMAS = {"records": RECORD_SCHEMA, "audit": AUDIT_SCHEMA, "files": FILES_SCHEMA}
+_SCHEMAS = {"tagged": _TAGGED_SCHEMA, "audit": AUDIT_SCHEMA, "files": FILES_SCHEMA}
 _DEFAULT_PARTITION_BYTES = 128 << 20
 _BATCH_ROWS = 4096
 
@@ -91,7 +94,7 @@ class ArchiveFolderReader(DataSourceReader):
                     schema=pa.schema([("path", pa.string()), ("status", pa.string()), ("messages", pa.int64()),
                                       ("valid_bytes", pa.int64())]))
         else:
-            yield from self._read_records(partition.files)
+            yield from tagged_records((rel, self._content(rel)) for rel in partition.files)
 
     def _read_files(self, files: list[str]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("path", pa.string()), ("size", pa.int64()), ("modified", pa.timestamp("us", tz="UTC")),
@@ -114,25 +117,6 @@ class ArchiveFolderReader(DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    def _read_records(self, files: list[str]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("path", pa.string()), ("ordinal", pa.int64()), ("offset", pa.int64()),
-                            ("msg", pa.binary())])
-        for rel in files:
-            data = plain_bytes(rel, self._content(rel))
-            if data is None:
-                continue
-            status, frames, _ = walk_frames(data)
-            if status not in READABLE:
-                continue
-            for start in range(0, len(frames), _BATCH_ROWS):
-                chunk = frames[start:start + _BATCH_ROWS]
-                yield pa.RecordBatch.from_pydict({
-                    "path": [rel] * len(chunk),
-                    "ordinal": list(range(start + 1, start + 1 + len(chunk))),
-                    "offset": [f[0] for f in chunk],
-                    "msg": [data[b:b + n] for _, b, n in chunk],
-                }, schema=schema)
-
 
 class ArchiveFolderSource(DataSource):
     """``format("gsp")``: archive frames, audit rows or the files table of a folder tree."""
@@ -142,7 +126,7 @@ class ArchiveFolderSource(DataSource):
         return "gsp"
 
     def _mode(self) -> str:
-        mode = self.options.get("mode", "records")
+        mode = self.options.get("mode", "tagged")
         if mode not in _SCHEMAS:
             raise ValueError(f"mode must be one of {sorted(_SCHEMAS)}, not {mode!r}")
         return mode
@@ -159,8 +143,10 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(ArchiveFolderSource)
 
 
-def read_folder(spark: SparkSession, folder: str, mode: str = "files"):
-    """The files table (or records, or audit rows) of an archive folder tree."""
+def read_folder(spark: SparkSession, folder: str, mode: str = "files", **options: str):
+    """The files table, readable frames (``records``), tagged frames or audit rows of a folder tree."""
     register(spark)
-    return spark.read.format("gsp").option("mode", mode).load(folder)
+    source = "tagged" if mode == "records" else mode
+    df = spark.read.format("gsp").options(mode=source, **options).load(folder)
+    return readable_only(df) if mode == "records" else df
 

@@ -49,8 +49,9 @@ def test_records_and_audit_modes_match_the_table(spark, root, folder):
 
 def test_small_partitions_give_the_same_rows(spark, root, folder):
     path, _ = folder
-    small = (spark.read.format("gsp").option("mode", "records").option("maxPartitionBytes", "1000").load(path))
-    assert small.rdd.getNumPartitions() > 1
+    tagged = read_folder(spark, path, "tagged", maxPartitionBytes="1000")
+    assert tagged.rdd.getNumPartitions() > 1
+    small = read_folder(spark, path, "records", maxPartitionBytes="1000")
     assert spark_rows(small)[1] == spark_rows(read_folder(spark, path, "records"))[1]
 
 

@@ -73,3 +73,22 @@ def test_hot_message_is_one_row(spark, root):
     top = clean.groupBy("msg").count().orderBy(F.desc("count")).first()
     row = D.dedup_first_seen(clean).filter(F.col("msg") == F.lit(top["msg"])).collect()
     assert len(row) == 1 and row[0].copies == top["count"]
+
+
+@settings(max_examples=60, deadline=None)
+@given(messages, st.data())
+def test_chunked_walk_equals_whole_walk(msgs, data):
+    from msglake.sources.archives import FrameWalk
+    whole = _file(msgs)
+    cut = data.draw(st.integers(0, len(whole)))
+    blob = whole[:cut] + data.draw(st.binary(max_size=4))
+    sizes = data.draw(st.lists(st.integers(1, 300), max_size=40))
+    walk, got, pos = FrameWalk(), [], 0
+    for n in sizes:
+        got += walk.feed(blob[pos:pos + n])
+        pos += n
+    got += walk.feed(blob[pos:])
+    status, count, valid = walk.finish()
+    w_status, frames, w_valid = walk_frames(blob)
+    assert (status, count, valid) == (w_status, len(frames), w_valid)
+    assert [m for _, m in got] == [blob[b:b + n] for _, b, n in frames]
