@@ -35,22 +35,53 @@ def year_layout_paths(objects: DataFrame) -> DataFrame:
     return objects.select("name", FM.year_layout_path("name").alias("path"))
 
 
-def flag_tracked(objects: DataFrame, paths: DataFrame) -> DataFrame:
-    """Add ``is_tracked``: some manifest path equals the object's name exactly."""
-    tracked = paths.select(F.col("path").alias("_p"), F.lit(True).alias("is_tracked"))
-    return (objects.join(tracked, objects["name"] == tracked["_p"], "left")
-            .drop("_p").withColumn("is_tracked", F.coalesce("is_tracked", F.lit(False))))
+MATCHES = ("exact", "filename")
 
 
-def missing_objects(objects: DataFrame, paths: DataFrame) -> DataFrame:
-    """Objects whose name is no manifest path."""
-    return objects.join(paths, objects["name"] == paths["path"], "left_anti")
+def _match_key(col: str, match: str) -> F.Column:
+    """The text an object name or manifest path is matched on.
 
+    ``exact`` compares whole names. ``filename`` compares the site (first
+    segment) and the file name (last segment), so ``site/daily/2026/x``
+    matches ``site/daily/x``.
+    """
+    if match not in MATCHES:
+        raise ValueError(f"match must be one of {MATCHES}, not {match!r}")
+    if match == "exact":
+        return F.col(col)
+    return F.concat(FM.first_segment(col), F.lit("/"), FM.basename(col))
+
+
+def _path_keys(paths: DataFrame, match: str) -> DataFrame:
+    keys = paths.select(_match_key("path", match).alias("_k"))
+    return keys if match == "exact" else keys.distinct()
+
+
+def flag_tracked(objects: DataFrame, paths: DataFrame, match: str = "exact") -> DataFrame:
+    """Add ``is_tracked``: some manifest path equals the object's name (or, with
+    ``match="filename"``, shares its site and file name)."""
+    tracked = _path_keys(paths, match).withColumn("is_tracked", F.lit(True))
+    keyed = objects.withColumn("_ok", _match_key("name", match))
+    return (keyed.join(tracked, keyed["_ok"] == tracked["_k"], "left")
+            .drop("_ok", "_k").withColumn("is_tracked", F.coalesce("is_tracked", F.lit(False))))
 
-def reconcile_sets(objects: DataFrame, paths: DataFrame) -> DataFrame:
-    """Each name of either set, with ``side`` store_only, manifest_only or both."""
-    names = objects.select(F.col("name").alias("_n")).distinct()
-    joined = names.join(paths, names["_n"] == paths["path"], "full_outer")
+
+def missing_objects(objects: DataFrame, paths: DataFrame, match: str = "exact") -> DataFrame:
+    """Objects whose name is no manifest path (under ``match``)."""
+    keys = _path_keys(paths, match)
+    keyed = objects.withColumn("_ok", _match_key("name", match))
+    return keyed.join(keys, keyed["_ok"] == keys["_k"], "left_anti").drop("_ok")
+
+
+def reconcile_sets(objects: DataFrame, paths: DataFrame, match: str = "exact") -> DataFrame:
+    """Each name of either set, with ``side`` store_only, manifest_only or both.
+
+    With ``match="filename"`` the values compared and returned are
+    ``site/file name`` keys.
+    """
+    names = objects.select(_match_key("name", match).alias("_n")).distinct()
+    keys = _path_keys(paths, match).withColumnRenamed("_k", "path")
+    joined = names.join(keys, names["_n"] == keys["path"], "full_outer")
     side = (F.when(F.col("_n").isNull(), "manifest_only")
             .when(F.col("path").isNull(), "store_only").otherwise("both"))
     return joined.select(F.coalesce("_n", "path").alias("name"), side.alias("side"))
@@ -97,9 +128,10 @@ def sync_status_by_filename(objects: DataFrame, paths: DataFrame) -> DataFrame:
                       F.try_divide(F.col("synced") * 100.0, F.col("objects").cast("double")).alias("sync_pct"))
 
 
-def list_missing(objects: DataFrame, paths: DataFrame, limit: int | None = None) -> DataFrame:
+def list_missing(objects: DataFrame, paths: DataFrame, limit: int | None = None,
+                 match: str = "exact") -> DataFrame:
     """Untracked objects, name descending, numbered; ``None`` lists all, 0 none."""
-    missing = missing_objects(objects, paths)
+    missing = missing_objects(objects, paths, match)
     ranked = top_with_position(missing, [F.col("name").desc()], limit)
     return ranked.select("name", "position", FM.basename("name").alias("filename"), "size",
                          FM.readable_size("size", gb_decimals=2).alias("size_human"), "updated")
@@ -115,13 +147,13 @@ def latest_objects(objects: DataFrame, limit: int = 50) -> DataFrame:
 
 
 def plan_registration(objects: DataFrame, paths: DataFrame, base_url: str,
-                      limit: int | None = None, min_size: int = 1024) -> DataFrame:
+                      limit: int | None = None, min_size: int = 1024, match: str = "exact") -> DataFrame:
     """Untracked objects of at least ``min_size`` bytes, name descending, cut to ``limit``.
 
     ``limit`` of None or 0 means no limit. Each row carries its URL and the
     year path it is registered under.
     """
-    candidates = missing_objects(objects.filter(F.col("size") >= min_size), paths)
+    candidates = missing_objects(objects.filter(F.col("size") >= min_size), paths, match)
     ranked = top_with_position(candidates, [F.col("name").desc()], limit or None)
     return ranked.select("name", "position", "size",
                          F.concat(F.lit(base_url), F.col("name")).alias("url"),

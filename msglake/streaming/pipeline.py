@@ -30,6 +30,7 @@ from msglake.operators import archive as A
 from msglake.operators import dedup as D
 from msglake.operators import messages as P
 from msglake.operators import metrics as MT
+from msglake.session import use_utc
 from msglake.sinks.archives import frame_archives
 
 FEED_SCHEMA = "seq long, shard int, received_at timestamp, sent_at timestamp, payload binary"
@@ -44,6 +45,7 @@ COUNTERS = "counters"
 def ingest_stream(spark: SparkSession, folder: str, pattern: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw feed as a stream of Parquet files in ``folder`` (optionally only files matching ``pattern``)."""
+    use_utc(spark)
     reader = spark.readStream.schema(FEED_SCHEMA)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)

@@ -29,3 +29,30 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+def test_filename_matching(spark, root):
+    """Matching by site and file name: year paths count as tracked, and the sync counts agree."""
+    from msglake.operators import catalog as C
+    listing, paths = J.store_listing(spark, root), J.manifest_paths(spark, root)
+    flagged = {r.name: r.is_tracked for r in C.flag_tracked(listing, paths, match="filename").collect()}
+    exact = {r.name: r.is_tracked for r in C.flag_tracked(listing, paths).collect()}
+    assert all(flagged[n] for n, t in exact.items() if t)
+    status = C.sync_status_by_filename(listing, paths).first()
+    assert sum(flagged.values()) == status.synced
+    missing = C.missing_objects(listing, paths, match="filename").count()
+    assert missing == status.missing
+    sides = {}
+    for r in C.reconcile_sets(listing, paths, match="filename").collect():
+        sides[r.side] = sides.get(r.side, 0) + 1
+    assert sides.get("manifest_only", 0) == status.orphaned
+    year_only = [n for n in flagged if flagged[n] and not exact[n]]
+    assert year_only, "some objects are tracked only under their year path"
+    with pytest.raises(ValueError):
+        C.flag_tracked(listing, paths, match="nope")
+
+
+def test_unreadable_manifest_fails(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+    with pytest.raises(AnalysisException):
+        J.parse_manifest_lines(spark, str(tmp_path)).collect()
