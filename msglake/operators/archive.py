@@ -81,9 +81,10 @@ def running_archive_totals(bucketed: DataFrame) -> DataFrame:
 def open_archive_status(unique: DataFrame, rotation: str, as_of) -> DataFrame:
     """The newest file as of ``as_of``: its name, totals, next rotation and time left.
 
+    ``as_of`` is a time, its text, or a column (such as a scalar subquery).
     The next rotation is the first bucket boundary strictly after ``as_of``.
     """
-    as_of_col = F.lit(as_of).cast("timestamp")
+    as_of_col = (as_of if isinstance(as_of, Column) else F.lit(as_of)).cast("timestamp")
     upto = unique.filter(F.col("received_at") <= as_of_col)
     stats = archive_stats(upto, rotation)
     newest = stats.agg(F.max_by(F.struct("archive_name", "messages", "payload_bytes", "file_bytes"),

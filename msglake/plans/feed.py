@@ -67,7 +67,7 @@ def running_hourly_totals(spark: SparkSession, root: str) -> DataFrame:
 def open_archive_at_feed_end(spark: SparkSession, root: str) -> DataFrame:
     """The open hourly file as of the newest record in the feed."""
     unique = unique_messages(spark, root)
-    as_of = raw_feed(spark, root).agg(F.max("received_at")).first()[0]
+    as_of = raw_feed(spark, root).agg(F.max("received_at")).scalar()
     return A.open_archive_status(unique, "hourly", as_of)
 
 
