@@ -3,11 +3,9 @@
 ``spark.read.format("gsp").load(folder)`` lists the folder tree and reads
 its files on the executors. Three modes (option ``mode``):
 
-- ``tagged`` (default): the whole frames of every ``.gsp`` / ``.gsp.bz2``
-  file, each file followed by one row with its audit status (``ordinal``
-  null). Each file is decompressed and walked once, in bounded memory;
-  ``read_folder(..., "records")`` keeps the frames of readable files only,
-  as ``read_archives`` gives from a files table;
+- ``records`` (default): one row per whole frame of every readable
+  ``.gsp`` / ``.gsp.bz2`` file, as ``read_archives`` gives from a files
+  table, decoded in bounded memory;
 - ``audit``: one status row per archive file, as ``audit_archives``;
 - ``files``: the files table itself (``path, size, modified, is_symlink,
   content``), zero-byte files and symlinks included, which Spark's
@@ -29,10 +27,10 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from msglake.sources.archives import _TAGGED_SCHEMA, AUDIT_SCHEMA, audit_file, readable_only, tagged_records
+from msglake.sources.archives import AUDIT_SCHEMA, RECORD_SCHEMA, audit_file, record_batches
 
 FILES_SCHEMA = "path string, size long, modified timestamp, is_symlink boolean, content binary"
-_SCHEMAS = {"tagged": _TAGGED_SCHEMA, "audit": AUDIT_SCHEMA, "files": FILES_SCHEMA}
+_SCHEMAS = {"records": RECORD_SCHEMA, "audit": AUDIT_SCHEMA, "files": FILES_SCHEMA}
 _DEFAULT_PARTITION_BYTES = 128 << 20
 _BATCH_ROWS = 4096
 
@@ -94,7 +92,7 @@ class ArchiveFolderReader(DataSourceReader):
                     schema=pa.schema([("path", pa.string()), ("status", pa.string()), ("messages", pa.int64()),
                                       ("valid_bytes", pa.int64())]))
         else:
-            yield from tagged_records((rel, self._content(rel)) for rel in partition.files)
+            yield from record_batches((rel, self._content(rel)) for rel in partition.files)
 
     def _read_files(self, files: list[str]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("path", pa.string()), ("size", pa.int64()), ("modified", pa.timestamp("us", tz="UTC")),
@@ -126,7 +124,7 @@ class ArchiveFolderSource(DataSource):
         return "gsp"
 
     def _mode(self) -> str:
-        mode = self.options.get("mode", "tagged")
+        mode = self.options.get("mode", "records")
         if mode not in _SCHEMAS:
             raise ValueError(f"mode must be one of {sorted(_SCHEMAS)}, not {mode!r}")
         return mode
@@ -144,9 +142,7 @@ def register(spark: SparkSession) -> None:
 
 
 def read_folder(spark: SparkSession, folder: str, mode: str = "files", **options: str):
-    """The files table, readable frames (``records``), tagged frames or audit rows of a folder tree."""
+    """The files table, readable frames (``records``) or audit rows of a folder tree."""
     register(spark)
-    source = "tagged" if mode == "records" else mode
-    df = spark.read.format("gsp").options(mode=source, **options).load(folder)
-    return readable_only(df) if mode == "records" else df
+    return spark.read.format("gsp").options(mode=mode, **options).load(folder)
 

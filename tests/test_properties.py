@@ -2,7 +2,7 @@
 
 import bz2
 
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -16,6 +16,9 @@ from msglake.sources.archives import audit_file, walk_frames
 
 from conftest import spark_rows
 
+# Large messages make generation slow on a busy machine; that is not a failure of the code.
+GENERATION = [HealthCheck.too_slow, HealthCheck.data_too_large, HealthCheck.large_base_example]
+
 lengths = st.one_of(st.integers(0, 300), st.sampled_from([252, 253, 65535, 65536]))
 messages = st.lists(lengths.flatmap(lambda n: st.binary(min_size=n, max_size=n)), max_size=6)
 
@@ -24,7 +27,7 @@ def _file(msgs):
     return ARCHIVE_HEADER + b"".join(encode_prefix(len(m)) + m for m in msgs)
 
 
-@settings(max_examples=60, deadline=None)
+@settings(max_examples=60, deadline=None, suppress_health_check=GENERATION)
 @given(messages)
 def test_frames_round_trip(msgs):
     data = _file(msgs)
@@ -33,7 +36,7 @@ def test_frames_round_trip(msgs):
     assert [data[b:b + n] for _, b, n in frames] == msgs
 
 
-@settings(max_examples=60, deadline=None)
+@settings(max_examples=60, deadline=None, suppress_health_check=GENERATION)
 @given(messages, st.data())
 def test_any_cut_reads_a_prefix(msgs, data):
     whole = _file(msgs)
@@ -45,7 +48,7 @@ def test_any_cut_reads_a_prefix(msgs, data):
     assert valid <= cut
 
 
-@settings(max_examples=20, deadline=None)
+@settings(max_examples=20, deadline=None, suppress_health_check=GENERATION)
 @given(messages)
 def test_compressed_file_audits_like_plain(msgs):
     data = _file(msgs)
@@ -75,7 +78,7 @@ def test_hot_message_is_one_row(spark, root):
     assert len(row) == 1 and row[0].copies == top["count"]
 
 
-@settings(max_examples=60, deadline=None)
+@settings(max_examples=60, deadline=None, suppress_health_check=GENERATION)
 @given(messages, st.data())
 def test_chunked_walk_equals_whole_walk(msgs, data):
     from msglake.sources.archives import FrameWalk
@@ -92,3 +95,17 @@ def test_chunked_walk_equals_whole_walk(msgs, data):
     w_status, frames, w_valid = walk_frames(blob)
     assert (status, count, valid) == (w_status, len(frames), w_valid)
     assert [m for _, m in got] == [blob[b:b + n] for _, b, n in frames]
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=GENERATION)
+@given(messages, st.data())
+def test_small_buffer_reads_the_same_frames(msgs, data):
+    """A file larger than the holding buffer is audited first and decoded again: same frames."""
+    from msglake.sources.archives import iter_readable_records
+    whole = _file(msgs)
+    blob = whole[:data.draw(st.integers(0, len(whole)))]
+    packed = bz2.compress(blob, 9)
+    for path, content in (("a.gsp", blob), ("a.gsp.bz2", packed)):
+        big = list(iter_readable_records(path, content))
+        small = list(iter_readable_records(path, content, buffer_bytes=1))
+        assert big == small
