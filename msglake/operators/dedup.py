@@ -3,14 +3,16 @@
 Identity is the whole message after unwrapping, for all time: a newer copy
 never replaces an older one. Arrival order is ``received_at``, then ``seq``.
 
-Grouping by the message plans as a partial aggregation before the shuffle,
-so a message that makes up a large share of the feed is collapsed to one row
-per map task before it moves; no group is ever gathered whole.
+Grouping by the message plans as a partial hash aggregation before the
+shuffle, so a message that makes up a large share of the feed is collapsed
+to one row per map task before it moves; no group is ever gathered whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from msglake.functions import messages as M
@@ -20,18 +22,39 @@ from msglake.functions.ordering import with_position
 HISTORY_COLUMNS = ("seq", "received_at", "msg", "msg_type", "unwrapped", "digest", "batch_id")
 
 
+# Arrival order (received_at, then seq) as one exact number:
+# micros * 2**64 + (seq + 2**63). The second term lies in [0, 2**64), so
+# comparing keys compares (received_at, seq); 38 digits hold any real date.
+_SHIFT = Decimal(2 ** 64)
+_BIAS = Decimal(2 ** 63)
+
+
+def arrival_key(received_at: str = "received_at", seq: str = "seq") -> Column:
+    """A decimal(38,0) that orders rows by ``received_at``, then ``seq``.
+
+    A fixed-width key lets ``min_by`` run in a hash aggregation; a struct
+    key would make the aggregation sort every row first.
+    """
+    d = "decimal(38,0)"
+    micros = F.unix_micros(received_at).cast(d)
+    return (micros * F.lit(_SHIFT).cast(d) + (F.col(seq).cast(d) + F.lit(_BIAS).cast(d))).cast(d)
+
+
 def dedup_first_seen(messages: DataFrame, keep: tuple[str, ...] = ("shard",)) -> DataFrame:
     """One row per distinct ``msg``: its first arrival, and how many copies came.
 
     Output: ``seq, received_at, msg, msg_type, unwrapped, copies`` plus the
     ``keep`` columns present in the input, all taken from the first arrival.
+    Two rows share an arrival key only when they are the same record
+    delivered again, so every ``min_by`` picks from the same row.
     """
     carried = [c for c in keep if c in messages.columns]
-    first = F.min(F.struct("received_at", "seq", "unwrapped", *carried)).alias("first")
-    grouped = messages.groupBy("msg").agg(first, F.count(F.lit(1)).alias("copies"))
-    return grouped.select(
-        "first.seq", "first.received_at", "msg", M.message_type("msg").alias("msg_type"),
-        "first.unwrapped", *[f"first.{c}" for c in carried], "copies")
+    keyed = messages.withColumn("_arrival", arrival_key())
+    grouped = keyed.groupBy("msg").agg(
+        *[F.min_by(c, "_arrival").alias(c) for c in ("seq", "received_at", "unwrapped", *carried)],
+        F.count(F.lit(1)).alias("copies"))
+    return grouped.select("seq", "received_at", "msg", M.message_type("msg").alias("msg_type"), "unwrapped",
+                          *carried, "copies")
 
 
 def with_digest(df: DataFrame) -> DataFrame:

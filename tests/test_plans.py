@@ -28,7 +28,7 @@ def test_no_python_in_relational_jobs(spark, root, job):
 
 def test_feed_scan_reads_only_needed_columns(spark, root):
     text = plan(PF.hourly_archive_stats(spark, root))
-    assert "ReadSchema: struct<seq:bigint,shard:int,received_at:timestamp,payload:binary>" in text
+    assert "ReadSchema: struct<seq:bigint,received_at:timestamp,payload:binary>" in text
     assert "sent_at" not in text
 
 
@@ -44,4 +44,17 @@ def test_stage_prefix_reaches_the_scan(spark, root):
 
 def test_dedup_aggregates_before_the_shuffle(spark, root):
     text = plan(PF.first_seen_messages(spark, root))
-    assert "partial_min" in text
+    assert "partial_min_by" in text
+    assert "SortAggregate" not in text
+
+
+def test_arrival_key_orders_like_time_then_seq(spark):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from msglake.operators.dedup import arrival_key
+    t = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    rows = [(t, -(2 ** 63)), (t, -1), (t, 0), (t, 2 ** 63 - 1), (t + dt.timedelta(microseconds=1), -(2 ** 63)),
+            (dt.datetime(1969, 12, 31, tzinfo=dt.timezone.utc), 5), (dt.datetime(2040, 1, 1, tzinfo=dt.timezone.utc), 0)]
+    df = spark.createDataFrame(rows, "received_at timestamp, seq long").withColumn("k", arrival_key())
+    by_key = [(r.received_at, r.seq) for r in df.orderBy("k").collect()]
+    assert by_key == sorted(by_key)
