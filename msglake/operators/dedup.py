@@ -84,7 +84,11 @@ def dedup_against_history(batch: DataFrame, history: DataFrame | None) -> DataFr
 
 
 def assign_message_ids(unique: DataFrame, start: int = 0) -> DataFrame:
-    """Number messages ``start + 1, start + 2, ...`` in arrival order, with no global window."""
+    """Number messages ``start + 1, start + 2, ...`` in arrival order, with no global window.
+
+    The numbered rows are checkpointed once, so select only the columns the
+    ids are needed with (not the message bytes) before calling this.
+    """
     return with_position(unique, [F.col("received_at"), F.col("seq")], name="id", start=start)
 
 

@@ -72,7 +72,9 @@ def open_archive_at_feed_end(spark: SparkSession, root: str) -> DataFrame:
 
 
 def message_ids(spark: SparkSession, root: str) -> DataFrame:
-    return D.assign_message_ids(unique_messages(spark, root)).select("id", "seq", "received_at", "msg_type")
+    """Dense ids of unique messages in arrival order; the numbered rows carry no message bytes."""
+    unique = unique_messages(spark, root).select("seq", "received_at", "msg_type")
+    return D.assign_message_ids(unique).select("id", "seq", "received_at", "msg_type")
 
 
 def feed_ingest_counters(spark: SparkSession, root: str) -> DataFrame:
