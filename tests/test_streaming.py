@@ -64,3 +64,59 @@ def test_archive_stream_holds_every_unique_message(spark, root, tmp_path):
     unique = PF.unique_messages(spark, root)
     assert files.agg(F.sum("messages")).first()[0] == unique.count()
     assert files.count() == files.select("file").distinct().count()
+
+
+def test_several_micro_batches_equal_one_batch(spark, root, tmp_path):
+    """The feed split into three files, read one file per trigger: three micro-batches."""
+    feed_dir = tmp_path / "feed"
+    raw = spark.read.parquet(f"{root}/gossip_feed.parquet")
+    cuts = raw.agg(F.percentile_approx("received_at", [0.33, 0.66])).first()[0]
+    parts = [raw.filter(F.col("received_at") < cuts[0]),
+             raw.filter((F.col("received_at") >= cuts[0]) & (F.col("received_at") < cuts[1])),
+             raw.filter(F.col("received_at") >= cuts[1])]
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(str(feed_dir / f"part{i}"))
+    # One folder of files, named so that they are listed in time order.
+    import glob
+    import shutil
+    flat = tmp_path / "flat"
+    flat.mkdir()
+    import os
+    for i in range(3):
+        for f in glob.glob(str(feed_dir / f"part{i}" / "*.parquet")):
+            target = flat / f"feed-{i}.parquet"
+            shutil.copy(f, target)
+            os.utime(target, (1_700_000_000 + 100 * i, 1_700_000_000 + 100 * i))  # oldest file first
+    out = str(tmp_path / "out")
+    query = SP.run_pipeline(SP.ingest_stream(spark, str(flat), max_files_per_trigger=1), out)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 2
+    SP.seal_open_archives(spark, out, 3)
+    files = spark.read.parquet(f"{out}/{SP.FILES}")
+    assert sorted((r.path, r.messages, r.size) for r in files.collect()) == _hourly(spark, root)
+    assert files.select("batch_id").distinct().count() > 1
+
+
+def test_late_rows_go_to_the_open_bucket(spark, root, tmp_path):
+    """Files arriving newest first: nothing is lost, nothing is archived twice, no file is sealed twice."""
+    import os
+    raw = spark.read.parquet(f"{root}/gossip_feed.parquet")
+    cut = raw.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    flat = tmp_path / "flat"
+    for i, part in enumerate([raw.filter(F.col("received_at") >= cut), raw.filter(F.col("received_at") < cut)]):
+        part.coalesce(1).write.parquet(str(tmp_path / f"p{i}"))
+        for name in os.listdir(tmp_path / f"p{i}"):
+            if name.endswith(".parquet"):
+                flat.mkdir(exist_ok=True)
+                target = flat / f"feed-{i}.parquet"
+                os.replace(tmp_path / f"p{i}" / name, target)
+                os.utime(target, (1_700_000_000 + 100 * i, 1_700_000_000 + 100 * i))
+    out = str(tmp_path / "out")
+    query = SP.run_pipeline(SP.ingest_stream(spark, str(flat), max_files_per_trigger=1), out)
+    query.awaitTermination()
+    SP.seal_open_archives(spark, out, query.lastProgress["batchId"] + 1)
+    files = spark.read.parquet(f"{out}/{SP.FILES}")
+    assert files.count() == files.select("path").distinct().count()
+    assert files.agg(F.sum("messages")).first()[0] == PF.unique_messages(spark, root).count()
+    history = spark.read.parquet(f"{out}/{SP.HISTORY}")
+    assert history.count() == history.select("digest").distinct().count() == PF.unique_messages(spark, root).count()
