@@ -56,3 +56,44 @@ def test_unreadable_manifest_fails(spark, tmp_path):
     from pyspark.errors import AnalysisException
     with pytest.raises(AnalysisException):
         J.parse_manifest_lines(spark, str(tmp_path)).collect()
+
+
+@pytest.fixture(scope="module")
+def small_listing(spark):
+    """A made-up listing: sizes around the registration floor, one tracked object."""
+    import datetime as dt
+    t = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    objects = spark.createDataFrame([
+        ("s1/daily/gossip-202602010000.gsp.bz2", 1023, t, "a"),
+        ("s1/daily/gossip-202602010100.gsp.bz2", 1024, t, "b"),
+        ("s1/daily/gossip-202602010200.gsp.bz2", 5000, t, "c"),
+        ("s1/daily/gossip-202602010300.gsp.bz2", 7000, t, "d"),
+    ], "name string, size long, updated timestamp, md5_hash string")
+    paths = spark.createDataFrame([("s1/daily/gossip-202602010300.gsp.bz2",)], "path string")
+    return objects, paths
+
+
+def test_registration_floor_and_limits(small_listing):
+    from msglake.operators import catalog as C
+    objects, paths = small_listing
+    missing = [r.name[-20:] for r in C.list_missing(objects, paths).orderBy("position").collect()]
+    assert missing == ["202602010200.gsp.bz2", "202602010100.gsp.bz2", "202602010000.gsp.bz2"]
+    plan = [(r.position, r.size) for r in C.plan_registration(objects, paths, "u/").collect()]
+    assert sorted(plan) == [(1, 5000), (2, 1024)]
+    assert C.list_missing(objects, paths, limit=0).count() == 0
+    assert C.list_missing(objects, paths, limit=2).count() == 2
+    assert C.plan_registration(objects, paths, "u/", limit=0).count() == 2
+    assert [r.size for r in C.plan_registration(objects, paths, "u/", limit=1).collect()] == [5000]
+    assert C.latest_objects(objects, limit=0).count() == 0
+    top = C.latest_objects(objects, limit=2).orderBy("position").collect()
+    assert [r.position for r in top] == [1, 2] and {r.total_files for r in top} == {4}
+    assert {r.total_bytes for r in top} == {1023 + 1024 + 5000 + 7000}
+
+
+def test_history_size_is_an_exact_count(spark):
+    from msglake.operators import dedup as D
+    empty = spark.createDataFrame([], "seq long, msg binary")
+    assert D.history_size(empty).first().messages == 0
+    three = spark.createDataFrame([(1, bytearray(b"a")), (2, bytearray(b"b")), (3, bytearray(b"c"))],
+                                  "seq long, msg binary")
+    assert D.history_size(three).first().messages == 3
