@@ -48,6 +48,7 @@ def message_type(msg: Column | str) -> Column:
 
 
 def is_known_type(payload: Column | str) -> Column:
+    """True when the first two bytes name channel_announcement, node_announcement or channel_update."""
     return type_code(payload).isin(*MESSAGE_TYPES)
 
 

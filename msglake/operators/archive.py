@@ -23,11 +23,13 @@ def _unit(rotation: str) -> str:
 
 
 def bucket_start(ts: Column | str, rotation: str) -> Column:
+    """The UTC hour or day a time falls in."""
     t = F.col(ts) if isinstance(ts, str) else ts
     return F.date_trunc(_unit(rotation), t)
 
 
 def bucket_end(start: Column, rotation: str) -> Column:
+    """The end of a bucket: its start plus one hour or one day."""
     return start + (F.expr("INTERVAL 1 HOUR") if rotation == "hourly" else F.expr("INTERVAL 1 DAY"))
 
 

@@ -18,54 +18,67 @@ DEFAULT_BASE_URL = "https://objects.invalid/gossip-archive/"
 
 
 def store_listing(spark: SparkSession, root: str) -> DataFrame:
+    """The archive objects of every site's daily folder, with defaults for missing metadata."""
     return S.list_store_objects(tables.load(spark, root, "store_objects", "name", "size", "updated", "md5_hash"))
 
 
 def manifest_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct paths the manifest tracks."""
     return S.parse_manifest_lines(tables.load(spark, root, "manifest_lines", "value"))
 
 
 def list_store_objects(spark: SparkSession, root: str) -> DataFrame:
+    """The archive objects of every site's daily folder in the store, with defaults for missing metadata."""
     return store_listing(spark, root)
 
 
 def parse_manifest_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The manifest tool's raw output turned into the set of tracked paths."""
     return manifest_paths(spark, root)
 
 
 def describe_objects(spark: SparkSession, root: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Listed objects with file name, readable size, public URL, display time and short hash."""
     return C.describe_objects(store_listing(spark, root), base_url)
 
 
 def year_layout_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Each listed object with the year-folder path bulk registration files it under."""
     return C.year_layout_paths(store_listing(spark, root))
 
 
 def flag_tracked_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Each listed object marked tracked when a manifest path equals its name."""
     return C.flag_tracked(store_listing(spark, root).select("name", "size"), manifest_paths(spark, root))
 
 
 def reconcile_store_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Store names and manifest paths as sets: store only, manifest only, or both."""
     return C.reconcile_sets(store_listing(spark, root), manifest_paths(spark, root))
 
 
 def store_sync_status(spark: SparkSession, root: str) -> DataFrame:
+    """One row: objects, tracked, synced, missing and orphaned counts, sizes and the sync percentage."""
     return C.sync_status(store_listing(spark, root), manifest_paths(spark, root))
 
 
 def sync_status_by_filename(spark: SparkSession, root: str) -> DataFrame:
+    """The sync status with objects and paths matched by site and file name."""
     return C.sync_status_by_filename(store_listing(spark, root), manifest_paths(spark, root))
 
 
 def list_missing_objects(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
+    """Store objects the manifest does not track, newest name first, numbered."""
     return C.list_missing(store_listing(spark, root), manifest_paths(spark, root), limit)
 
 
 def latest_store_objects(spark: SparkSession, root: str, limit: int = 50) -> DataFrame:
+    """The first objects by name descending, with totals over the whole listing."""
     return C.latest_objects(store_listing(spark, root), limit)
 
 
 def store_files_view(spark: SparkSession, root: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Every listed object with display columns and whether the manifest tracks it."""
     flagged = C.flag_tracked(store_listing(spark, root), manifest_paths(spark, root))
     described = C.describe_objects(flagged, base_url, "size", "is_tracked")
     return described.select("name", "filename", "size", "size_human", "url", "updated_text", "short_hash",
@@ -74,15 +87,18 @@ def store_files_view(spark: SparkSession, root: str, base_url: str = DEFAULT_BAS
 
 def plan_registration(spark: SparkSession, root: str, base_url: str = DEFAULT_BASE_URL,
                       limit: int | None = None) -> DataFrame:
+    """Untracked objects of at least 1,024 bytes, newest name first, with their year path and URL."""
     return C.plan_registration(store_listing(spark, root), manifest_paths(spark, root), base_url, limit)
 
 
 def resolve_requested_names(spark: SparkSession, root: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Operator-requested file names looked up in the listing, with the folder prefix added where missing."""
     requests = tables.load(spark, root, "register_requests", "request_id", "site", "requested")
     return C.resolve_requested(requests, store_listing(spark, root), base_url)
 
 
 def annex_storage_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Total, local and remote file counts of the manifest and their total size parsed from text."""
     return C.storage_stats(tables.load(spark, root, "annex_files", "size_text", "present", "is_symlink"))
 
 

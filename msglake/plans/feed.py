@@ -20,6 +20,7 @@ FEED_COLUMNS = ("seq", "shard", "received_at", "payload")
 
 
 def raw_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The raw feed: record number, shard, receive time and payload."""
     return tables.load(spark, root, "gossip_feed", *FEED_COLUMNS)
 
 
@@ -29,18 +30,22 @@ def unique_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def admitted_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Feed records with payloads of two bytes or more."""
     return P.admit_messages(raw_feed(spark, root))
 
 
 def filtered_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Feed records that start with a gossip type or an envelope tag."""
     return P.filter_messages(raw_feed(spark, root))
 
 
 def unwrapped_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The filtered feed with one valid envelope removed, its message type and flag."""
     return P.clean_messages(raw_feed(spark, root))
 
 
 def first_seen_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The first arrival of each distinct message, with its number of copies."""
     return unique_messages(spark, root)
 
 
@@ -50,15 +55,18 @@ def hourly_archive_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_archive_stats(spark: SparkSession, root: str) -> DataFrame:
+    """How many unique messages and bytes go into each daily archive file."""
     return A.archive_stats(unique_messages(spark, root), "daily")
 
 
 def hourly_archive_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly bucket and archive file name of each unique message."""
     return A.assign_archive(unique_messages(spark, root), "hourly").select(
         "seq", "received_at", "msg_type", "bucket_start", "bucket_end", "archive_name")
 
 
 def running_hourly_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Message count and file size of the open hourly file after each message."""
     bucketed = A.assign_archive(unique_messages(spark, root), "hourly")
     return A.running_archive_totals(bucketed).select(
         "archive_name", "seq", "received_at", "file_messages", "file_bytes")
@@ -78,14 +86,17 @@ def message_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_ingest_counters(spark: SparkSession, root: str) -> DataFrame:
+    """Incoming, invalid and published records, bytes received and the last receive time."""
     return MT.ingest_counters(raw_feed(spark, root))
 
 
 def feed_dedup_counters(spark: SparkSession, root: str) -> DataFrame:
+    """Incoming, invalid, unwrapped, unique and duplicate counts of the admitted feed."""
     return MT.dedup_counters(P.admit_messages(raw_feed(spark, root)))
 
 
 def feed_history_size(spark: SparkSession, root: str) -> DataFrame:
+    """How many distinct messages the feed holds."""
     return D.history_size(unique_messages(spark, root))
 
 

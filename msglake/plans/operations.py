@@ -19,55 +19,68 @@ DEFAULT_HANDLER = "dedup"
 
 
 def archive_listing(spark: SparkSession, root: str) -> DataFrame:
+    """The files table of the archive folders without content."""
     return tables.load(spark, root, "archive_files", "path", "size", "modified", "is_symlink")
 
 
 def pending_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Sealed archive files waiting to be published: plain ones first, then compressed, by path."""
     return U.pending_archives(archive_listing(spark, root))
 
 
 def plan_uploads(spark: SparkSession, root: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """The store target, URL and action of each pending file; nothing is written."""
     return U.plan_uploads(pending_uploads(spark, root), base_url)
 
 
 def upload_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """The publish log: one row per file per publish run."""
     return tables.load(spark, root, "upload_attempts", "attempt_id", "run_id", "site", "name", "started_at",
                        "ok", "error")
 
 
 def upload_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per publish run: pending, succeeded and failed files, the failed names and the status."""
     return U.run_summary(upload_attempts(spark, root))
 
 
 def failed_uploads_to_retry(spark: SparkSession, root: str) -> DataFrame:
+    """Files whose latest publish attempt failed, with attempt count and last error."""
     return U.failed_to_retry(upload_attempts(spark, root))
 
 
 def metric_events(spark: SparkSession, root: str) -> DataFrame:
+    """The counter event log."""
     return tables.load(spark, root, "metric_events", "seq", "ts", "site", "key", "op", "num", "text")
 
 
 def current_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The current value of every counter per site, folded from the counter log."""
     return MT.fold_metrics(metric_events(spark, root))
 
 
 def stage_metrics(spark: SparkSession, root: str, handler: str = DEFAULT_HANDLER) -> DataFrame:
+    """The current counters of one stage (``handler``) per site."""
     return MT.fold_metrics(metric_events(spark, root), prefix=f"{handler}.")
 
 
 def hourly_metric_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Each counter's value per site at the end of every UTC hour in which it changed."""
     return MT.hourly_metric_snapshots(metric_events(spark, root))
 
 
 def service_events(spark: SparkSession, root: str) -> DataFrame:
+    """The service status log."""
     return tables.load(spark, root, "service_events", "seq", "ts", "site", "service", "kind", "status", "error")
 
 
 def service_states(spark: SparkSession, root: str) -> DataFrame:
+    """The latest state of each registered service per site, with message counts and times."""
     return SV.service_states(service_events(spark, root))
 
 
 def service_error_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """The periods each registered service spent in error, per site."""
     return SV.error_episodes(service_events(spark, root))
 
 

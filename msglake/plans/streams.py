@@ -17,6 +17,7 @@ FEED_FILES = "gossip_feed.parquet"
 
 
 def feed_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The deployment folder's feed table read as a stream."""
     return SP.ingest_stream(spark, root, pattern=FEED_FILES)
 
 

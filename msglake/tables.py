@@ -20,6 +20,7 @@ TABLES = (
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` lives in a deployment folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
