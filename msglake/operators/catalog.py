@@ -160,16 +160,19 @@ def plan_registration(objects: DataFrame, paths: DataFrame, base_url: str,
                          FM.year_layout_path("name").alias("path"))
 
 
-def requested_name(site: str, requested: str) -> F.Column:
-    """``<site>/daily/<requested>`` unless the request already starts ``daily/``."""
+def requested_name(site: str, requested: str, prefix: str = "daily/") -> F.Column:
+    """``<site>/<prefix><requested>`` unless the request already starts with ``prefix``."""
     r = F.col(requested)
     return F.concat(F.col(site), F.lit("/"),
-                    F.when(r.startswith("daily/"), r).otherwise(F.concat(F.lit("daily/"), r)))
+                    F.when(r.startswith(prefix), r).otherwise(F.concat(F.lit(prefix), r)))
 
 
-def resolve_requested(requests: DataFrame, objects: DataFrame, base_url: str) -> DataFrame:
-    """Each request (repeats kept) with the object of exactly that name, if any."""
-    req = requests.select("request_id", requested_name("site", "requested").alias("name"))
+def resolve_requested(requests: DataFrame, objects: DataFrame, base_url: str, prefix: str = "daily/") -> DataFrame:
+    """Each request (repeats kept) with the object of exactly that name, if any.
+
+    Requests are taken as typed: no trimming or case folding.
+    """
+    req = requests.select("request_id", requested_name("site", "requested", prefix).alias("name"))
     obj = objects.select(F.col("name").alias("_n"), "size")
     joined = req.join(obj, req["name"] == obj["_n"], "left")
     found = F.col("_n").isNotNull()

@@ -97,3 +97,15 @@ def test_history_size_is_an_exact_count(spark):
     three = spark.createDataFrame([(1, bytearray(b"a")), (2, bytearray(b"b")), (3, bytearray(b"c"))],
                                   "seq long, msg binary")
     assert D.history_size(three).first().messages == 3
+
+
+def test_resolve_with_another_folder_prefix(spark):
+    """Requests made up for the test; the folder prefix is a parameter."""
+    import datetime as dt
+    from msglake.operators import catalog as C
+    t = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    objects = spark.createDataFrame([("s1/hourly/a.gsp.bz2", 10, t, "")], "name string, size long, updated timestamp, md5_hash string")
+    requests = spark.createDataFrame([(1, "s1", "a.gsp.bz2"), (2, "s1", "hourly/a.gsp.bz2"), (3, "s1", " a.gsp.bz2")],
+                                     "request_id long, site string, requested string")
+    got = {r.request_id: r.found for r in C.resolve_requested(requests, objects, "u/", prefix="hourly/").collect()}
+    assert got == {1: True, 2: True, 3: False}
