@@ -10,7 +10,7 @@ Every step is a built-in expression, window or partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Order values per block. Blocks are ranges of the order column (a sequence
@@ -38,16 +38,31 @@ def last_before(df: DataFrame, keys: list[str], order: str, value: str, out: str
     return joined.withColumn(out, F.coalesce("_local", "_carried")).drop(blk, "_local", "_carried")
 
 
-def running_sum(df: DataFrame, keys: list[str], order: str, value: str, out: str,
-                block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over rows up to and including this one, within ``keys``."""
+def running_sums(df: DataFrame, keys: list[str], order: str, values: dict[str, Column],
+                 block=DEFAULT_BLOCK) -> DataFrame:
+    """Add one running total per entry of ``values`` (name to column), over rows up to this one.
+
+    ``order`` must be unique within each key; ``block`` is in its units.
+    """
     blk = "_blk"
-    staged = df.withColumn(blk, F.floor(F.col(order) / block))
+    staged = df.withColumn(blk, F.floor(F.col(order) / F.lit(block)))
+    for name, col in values.items():
+        staged = staged.withColumn(f"_v_{name}", col)
     w_local = Window.partitionBy(*keys, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    local = staged.withColumn("_local", F.sum(value).over(w_local))
-    per_block = staged.groupBy(*keys, blk).agg(F.sum(value).alias("_blk_sum"))
+    local = staged
+    for name in values:
+        local = local.withColumn(f"_l_{name}", F.sum(f"_v_{name}").over(w_local))
+    per_block = staged.groupBy(*keys, blk).agg(*[F.sum(f"_v_{n}").alias(f"_b_{n}") for n in values])
     w_blocks = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_block.select(*keys, blk, F.sum("_blk_sum").over(w_blocks).alias("_carried"))
+    carried = per_block.select(*keys, blk, *[F.sum(f"_b_{n}").over(w_blocks).alias(f"_c_{n}") for n in values])
     joined = local.join(carried, [*keys, blk], "left")
-    total = F.coalesce("_local", F.lit(0)) + F.coalesce("_carried", F.lit(0))
-    return joined.withColumn(out, total).drop(blk, "_local", "_carried")
+    for name in values:
+        joined = joined.withColumn(name, F.coalesce(f"_l_{name}", F.lit(0)) + F.coalesce(f"_c_{name}", F.lit(0)))
+    drop = [blk] + [f"_{k}_{n}" for n in values for k in ("v", "l", "c")]
+    return joined.drop(*drop)
+
+
+def running_sum(df: DataFrame, keys: list[str], order: str, value: str, out: str,
+                block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows up to and including this one, within ``keys``."""
+    return running_sums(df, keys, order, {out: F.col(value)}, block)

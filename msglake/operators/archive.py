@@ -7,11 +7,15 @@ Only buckets that received a message get a file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from msglake.functions import formats as FM
 from msglake.functions import messages as M
+from msglake.functions import scans
+from msglake.operators.dedup import arrival_key
 
 ROTATIONS = ("hourly", "daily")
 
@@ -68,16 +72,21 @@ def archive_stats(unique: DataFrame, rotation: str = "hourly") -> DataFrame:
             .select("archive_name", "bucket_start", "messages", "payload_bytes", "file_bytes"))
 
 
+# One minute of arrival-key units (microseconds shifted past the sequence number).
+_MINUTE_OF_ARRIVAL = Decimal(60_000_000) * Decimal(2 ** 64)
+
+
 def running_archive_totals(bucketed: DataFrame) -> DataFrame:
     """Count and size of the open file after each message, restarting at rotation.
 
-    One window partition per archive file, which is also the unit a file
-    writer handles: a file cannot be split across tasks anyway.
+    The running totals are block scans over minutes of arrival within each
+    file, so the busiest hour is spread over many tasks instead of one.
     """
-    w = (Window.partitionBy("archive_name").orderBy("received_at", "seq")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (bucketed.withColumn("file_messages", F.count(F.lit(1)).over(w))
-            .withColumn("file_bytes", (F.sum(M.frame_bytes("msg")).over(w) + 4).cast("long")))
+    keyed = bucketed.withColumn("_arrival", arrival_key())
+    out = scans.running_sums(keyed, ["archive_name"], "_arrival",
+                             {"file_messages": F.lit(1).cast("long"), "_frames": M.frame_bytes("msg")},
+                             block=_MINUTE_OF_ARRIVAL)
+    return out.withColumn("file_bytes", (F.col("_frames") + 4).cast("long")).drop("_frames", "_arrival")
 
 
 def open_archive_status(unique: DataFrame, rotation: str, as_of) -> DataFrame:

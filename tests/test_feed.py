@@ -125,3 +125,15 @@ def test_open_archive_status(spark):
     assert r.seconds_to_rotation == 3600 and r.time_to_rotation == "1h 0m"
     r = A.open_archive_status(df, "daily", "2026-02-01 00:00:00").first()
     assert r.next_rotation.day == 2
+
+
+def test_running_totals_equal_a_plain_window(spark, root):
+    from pyspark.sql import Window
+    from msglake.functions import messages as M
+    bucketed = A.assign_archive(J.unique_messages(spark, root), "hourly")
+    w = Window.partitionBy("archive_name").orderBy("received_at", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    plain = bucketed.select("seq", F.count(F.lit(1)).over(w).alias("m"),
+                            (F.sum(M.frame_bytes("msg")).over(w) + 4).alias("b"))
+    scanned = A.running_archive_totals(bucketed).select("seq", F.col("file_messages").alias("m"),
+                                                        F.col("file_bytes").alias("b"))
+    assert spark_rows(scanned)[1] == spark_rows(plain)[1]
