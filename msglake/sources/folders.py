@@ -14,7 +14,9 @@ its files on the executors. Three modes (option ``mode``):
 
 Files are packed into read partitions of about ``maxPartitionBytes``
 (default 128 MB); a file is never split. Paths are relative to the folder,
-with ``/`` separators.
+with ``/`` separators. The data source lists the tree on the driver;
+``list_folder`` and ``folder_files`` list each top-level entry (a site) on
+the executors instead, for folders too large to list in one place.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from msglake.sources.archives import AUDIT_SCHEMA, RECORD_SCHEMA, audit_file, record_batches
@@ -146,3 +148,71 @@ def read_folder(spark: SparkSession, folder: str, mode: str = "files", **options
     register(spark)
     return spark.read.format("gsp").options(mode=mode, **options).load(folder)
 
+
+
+_LISTING = pa.schema([("path", pa.string()), ("size", pa.int64()), ("modified", pa.timestamp("us", tz="UTC")),
+                      ("is_symlink", pa.bool_())])
+
+
+def _lister(root: str):
+    def list_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for top in batch.column("top").to_pylist():
+                rows = []
+                base = os.path.join(root, top)
+                entries = [(top, os.lstat(base).st_size)] if not os.path.isdir(base) or os.path.islink(base) else [
+                    (f"{top}/{rel}", n) for rel, n in _list(base)]
+                for rel, _ in entries:
+                    full = os.path.join(root, *rel.split("/"))
+                    st = os.lstat(full)
+                    link = os.path.islink(full)
+                    rows.append({"path": rel, "size": len(os.readlink(full)) if link else st.st_size,
+                                 "modified": dt.datetime.fromtimestamp(st.st_mtime, tz=dt.timezone.utc),
+                                 "is_symlink": link})
+                    if len(rows) >= 4096:
+                        yield pa.RecordBatch.from_pylist(rows, schema=_LISTING)
+                        rows = []
+                if rows:
+                    yield pa.RecordBatch.from_pylist(rows, schema=_LISTING)
+    return list_subtrees
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file and symlink under ``folder``, listed on the executors.
+
+    The driver reads only the folder's top level (one entry per site); each
+    entry's subtree is listed by its own task. Zero-byte files and symlinks
+    are included, symlinks with the length of their target as size.
+    """
+    tops = sorted(os.listdir(folder))
+    names = spark.createDataFrame([(t,) for t in tops], "top string")
+    if tops:
+        names = names.repartition(min(len(tops), spark.sparkContext.defaultParallelism), "top")
+    return names.mapInArrow(_lister(folder), "path string, size long, modified timestamp, is_symlink boolean")
+
+
+def _reader(root: str):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([*_LISTING, ("content", pa.binary())])
+        for batch in batches:
+            rows = batch.to_pylist()
+            out, size = [], 0
+            for r in rows:
+                data = None
+                if not r["is_symlink"]:
+                    with open(os.path.join(root, *r["path"].split("/")), "rb") as fh:
+                        data = fh.read()
+                    size += len(data)
+                out.append({**r, "content": data})
+                if size >= 64 << 20:
+                    yield pa.RecordBatch.from_pylist(out, schema=schema)
+                    out, size = [], 0
+            if out:
+                yield pa.RecordBatch.from_pylist(out, schema=schema)
+    return read
+
+
+def folder_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files table of ``folder`` (content included), listed and read on the executors."""
+    listing = list_folder(spark, folder)
+    return listing.mapInArrow(_reader(folder), FILES_SCHEMA)

@@ -76,3 +76,14 @@ def test_streaming_gsp_writer_round_trip(spark, root, tmp_path):
     assert on_disk == {r.path.split("/")[-1]: r.size for r in report}
     back = read_folder(spark, str(tmp_path), "records")
     assert back.count() == sum(r.messages for r in report)
+
+
+def test_listing_on_executors_matches_the_source(spark, folder):
+    from msglake.sources.folders import folder_files, list_folder
+    path, _ = folder
+    listed = list_folder(spark, path)
+    source = read_folder(spark, path, "files")
+    assert spark_rows(listed.select("path", "size", "is_symlink"))[1] == \
+        spark_rows(source.select("path", "size", "is_symlink"))[1]
+    assert spark_rows(folder_files(spark, path).select("path", "content"))[1] == \
+        spark_rows(source.select("path", "content"))[1]
