@@ -8,6 +8,7 @@ Re-running a job against its own output adds nothing twice.
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from msglake.session import run_folder
 from msglake.sinks.tables import write_table
 from msglake.sources import catalog as S
 
+LOG = logging.getLogger("msglake.registration")
+
 
 def current_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Tracked paths with the URL the manifest tool knows for each."""
@@ -66,7 +69,13 @@ def register_requested_objects(spark: SparkSession, root: str, dest: str | None
     present = merged.select("path", F.lit(True).alias("_in"))
     out = planned.join(present, "path", "left")
     registered = F.when(F.col("found"), F.coalesce(F.col("_in"), F.lit(False)))
-    return out.select("request_id", "name", "found", "path", registered.alias("registered"))
+    result = write_table(out.select("request_id", "name", "found", "path", registered.alias("registered")),
+                         folder, "requests")
+    missing = result.filter(~F.col("found"))
+    count = missing.count()
+    if count:
+        LOG.warning("%d requested file(s) not found in the store listing; see rows with found = false", count)
+    return result
 
 
 def publish_pending_archives(spark: SparkSession, root: str, dest: str | None = None, dry_run: bool = False,

@@ -98,3 +98,14 @@ def test_publish_dry_run_writes_nothing(spark, root, tmp_path):
     out = J.publish_pending_archives(spark, root, dest=str(dest), dry_run=True).collect()
     assert out and all(r.ok is None and r.error is None for r in out)
     assert not dest.exists()
+
+
+def test_requests_not_found_are_warned(spark, root, tmp_path, caplog):
+    import logging
+    with caplog.at_level(logging.WARNING, logger="msglake.registration"):
+        out = J.register_requested_objects(spark, root, dest=str(tmp_path / "w")).collect()
+    missing = [r for r in out if not r.found]
+    if missing:
+        assert any("not found" in rec.message for rec in caplog.records)
+    else:
+        assert not caplog.records
