@@ -89,8 +89,9 @@ def error_episodes(events: DataFrame, services=REGISTERED_SERVICES,
         *KEYS, F.col("g_seq").alias("prev_status_seq"), F.col("g_status").alias("prev_status"),
         F.col("r_seq").alias("prev_r_seq"))
     st = status_ev.join(prev, [*KEYS, "prev_status_seq"], "left")
-    was_error = (F.col("prev_status") == "error") & F.col("prev_r_seq").isNull()
-    is_err = F.col("status") == "error"
+    # A status that is not ``error`` (a null one included) ends an episode.
+    was_error = F.coalesce(F.col("prev_status") == "error", F.lit(False)) & F.col("prev_r_seq").isNull()
+    is_err = F.coalesce(F.col("status") == "error", F.lit(False))
     st = st.withColumn("_start", F.when(is_err & ~F.coalesce(was_error, F.lit(False)), 1).otherwise(0))
     st = scans.running_sum(st, KEYS, "seq", "_start", "episode", block)
     st = st.filter(F.col("episode") > 0)

@@ -199,7 +199,7 @@ p AS (SELECT *, lag(after) OVER (PARTITION BY site, service ORDER BY seq) AS bef
 s AS (SELECT *, CASE WHEN after = 'error' AND coalesce(before, '') <> 'error' THEN 1 ELSE 0 END AS start FROM p),
 e AS (SELECT *, sum(start) OVER (PARTITION BY site, service ORDER BY seq) AS episode FROM s),
 b AS (SELECT site, service, episode,
-             min(seq) FILTER (WHERE after <> 'error') AS end_seq
+             min(seq) FILTER (WHERE coalesce(after, '') <> 'error') AS end_seq
       FROM e WHERE episode > 0 GROUP BY site, service, episode)
 SELECT e.site, e.service,
        min(e.ts) FILTER (WHERE e.start = 1) AS started_at,
