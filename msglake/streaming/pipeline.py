@@ -10,6 +10,10 @@ is the whole flow, one micro-batch at a time in ``foreachBatch``:
 4. stage them by archive bucket and seal every bucket older than the newest
    one seen, writing one GSP file per sealed bucket.
 
+Step 2 scans the digest column of the whole history each batch, which keeps
+first arrival exact but grows with the history; ``dedup_stream`` and
+``archive_stream`` keep the digests in the state store instead.
+
 Every write replaces only the partitions of its own batch id, and batch *n*
 reads only what batches before *n* wrote, so a replayed batch (after a
 crash, with the checkpoint) rewrites the same rows instead of adding or
