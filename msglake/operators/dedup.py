@@ -95,3 +95,20 @@ def assign_message_ids(unique: DataFrame, start: int = 0) -> DataFrame:
 def history_size(history: DataFrame) -> DataFrame:
     """Messages ever kept: an exact count, 0 for an empty history."""
     return history.agg(F.count(F.lit(1)).alias("messages"))
+
+
+def duplicate_rates(messages: DataFrame) -> DataFrame:
+    """Per UTC day and message type: records, distinct messages, duplicates and their share.
+
+    A message is counted once per day it arrived on. Two partial
+    aggregations (per message, then per day and type), so a message that
+    makes up a large share of a day is collapsed before it moves.
+    """
+    day = F.date_trunc("day", "received_at").alias("day")
+    per_msg = messages.groupBy(day, "msg_type", "msg").agg(F.count(F.lit(1)).alias("n"))
+    rates = per_msg.groupBy("day", "msg_type").agg(F.sum("n").alias("records"),
+                                                   F.count(F.lit(1)).alias("unique"))
+    duplicates = F.col("records") - F.col("unique")
+    return rates.select("day", "msg_type", F.col("records").cast("long").alias("records"), "unique",
+                        duplicates.cast("long").alias("duplicates"),
+                        (duplicates / F.col("records").cast("double")).alias("duplicate_share"))

@@ -114,6 +114,11 @@ def new_messages_last_day(spark: SparkSession, root: str) -> DataFrame:
         "seq", "received_at", "msg", "msg_type", "unwrapped", "shard", "copies", "digest")
 
 
+def duplicate_rate_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day and message type: records, distinct messages and the share of duplicates."""
+    return D.duplicate_rates(P.clean_messages(raw_feed(spark, root)))
+
+
 # --- The same results in SQL -------------------------------------------------
 #
 # The envelope is decoded on the hex text of the payload: a ten-byte varint
@@ -186,3 +191,11 @@ FEED_DEDUP_COUNTERS_SQL = (
 
 FEED_HISTORY_SIZE_SQL = (f"WITH clean AS ({CLEAN_MESSAGES_SQL})\n"
                          "SELECT count(DISTINCT mh) AS messages FROM clean")
+
+DUPLICATE_RATE_BY_TYPE_SQL = (
+    f"WITH clean AS ({CLEAN_MESSAGES_SQL})\n"
+    f"SELECT date_trunc('day', received_at AT TIME ZONE 'UTC') AS day, {_TYPE} AS msg_type,\n"
+    "       count(*) AS records, count(DISTINCT mh) AS \"unique\",\n"
+    "       count(*) - count(DISTINCT mh) AS duplicates,\n"
+    "       (count(*) - count(DISTINCT mh)) / CAST(count(*) AS DOUBLE) AS duplicate_share\n"
+    "FROM clean GROUP BY 1, 2")

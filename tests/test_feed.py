@@ -74,6 +74,7 @@ CASES = [
     (J.feed_ingest_counters, J.FEED_INGEST_COUNTERS_SQL),
     (J.feed_dedup_counters, J.FEED_DEDUP_COUNTERS_SQL),
     (J.feed_history_size, J.FEED_HISTORY_SIZE_SQL),
+    (J.duplicate_rate_by_type, J.DUPLICATE_RATE_BY_TYPE_SQL),
 ]
 
 
