@@ -65,17 +65,23 @@ def duration_text(seconds: Column | str) -> Column:
             .otherwise(F.format_string("%dh %dm", F.floor(s / 3600), F.floor((s % 3600) / 60))))
 
 
-def age_text(when_text: Column | str, as_of: Column) -> Column:
-    """``Never``, ``Unknown``, or the truncated age ``Ns``/``Nm``/``Nh``/``Nd ago``."""
-    w = _col(when_text)
-    ts = F.try_to_timestamp(w)
-    secs = (F.unix_micros(as_of) - F.unix_micros(ts)) / 1_000_000
+def age_since(ts: Column | str, as_of: Column) -> Column:
+    """The truncated age of a time: ``Ns``, ``Nm``, ``Nh`` or ``Nd ago``; ``Never`` when null."""
+    t = _col(ts)
+    secs = (F.unix_micros(as_of) - F.unix_micros(t)) / 1_000_000
     age = (F.when(secs < 60, F.format_string("%ds ago", F.floor(secs)))
            .when(secs < 3600, F.format_string("%dm ago", F.floor(secs / 60)))
            .when(secs < 86400, F.format_string("%dh ago", F.floor(secs / 3600)))
            .otherwise(F.format_string("%dd ago", F.floor(secs / 86400))))
+    return F.when(t.isNull(), F.lit("Never")).otherwise(age)
+
+
+def age_text(when_text: Column | str, as_of: Column) -> Column:
+    """``Never`` for no text, ``Unknown`` for text that is no time, else its age as ``age_since``."""
+    w = _col(when_text)
+    ts = F.try_to_timestamp(w)
     return (F.when(w.isNull() | (w == ""), F.lit("Never"))
-            .when(ts.isNull(), F.lit("Unknown")).otherwise(age))
+            .when(ts.isNull(), F.lit("Unknown")).otherwise(age_since(ts, as_of)))
 
 
 def basename(path: Column | str) -> Column:

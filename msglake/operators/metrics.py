@@ -211,8 +211,7 @@ def pipeline_report(events: DataFrame, as_of=None) -> DataFrame:
             (F.coalesce(secs, F.lit(0)) if is_arch else F.lit(None).cast("long")).alias("seconds_since_rotation"),
             (FM.duration_text(F.coalesce(secs, F.lit(0))) if is_arch else F.lit(None).cast("string"))
             .alias("time_since_rotation"),
-            (FM.age_text(F.date_format("last_rotation_ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"), now) if is_arch
-             else F.lit(None).cast("string")).alias("last_rotation"),
+            (FM.age_since("last_rotation_ts", now) if is_arch else F.lit(None).cast("string")).alias("last_rotation"),
             FM.age_text(last_raw, now).alias("last_processed"),
             last_raw.alias("last_processed_raw")))
     out = rows[0]
