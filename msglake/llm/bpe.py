@@ -24,11 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from msglake.llm.text import documents, made_once, share, utf8
+from msglake.llm.text import documents, made_once, portions, share, utf8
 
 _END = "</w>"
 _RAISED = 0x1000
-_CACHE = 300_000  # words a task keeps encoded before it starts afresh
+_CACHE = 150_000  # words, pieces and pairs that a process keeps before it starts afresh
 
 
 def symbols(token: str) -> str:
@@ -187,9 +187,9 @@ class Codec:
 
     def encode(self, text: bytes) -> np.ndarray:
         """Ids of a text in UTF-8. Special tokens written out in it count as themselves."""
-        if len(self.words) > _CACHE:
-            self.words.clear()
-            self.pieces.clear()
+        for kept in (self.words, self.pieces, self.encoder.pairs):
+            if len(kept) > _CACHE:
+                kept.clear()
         words, known = text.split(), self.words
         for word in set(words).difference(known):
             known[word] = self._encode_word(word)
@@ -218,7 +218,8 @@ def encode(path: str, text: Column) -> Column:
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = made_once(shared, Codec)
         for texts in batches:
-            yield pd.Series([codec.encode(text) for text in texts], dtype=object)
+            for part in portions(texts):
+                yield pd.Series([codec.encode(text) for text in part], dtype=object)
 
     return encoded(utf8(text))
 

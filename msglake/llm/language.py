@@ -27,7 +27,7 @@ UNDETERMINED = "und"
 _MARK = "▁"  # stands before the first letter of every word in the vocabulary
 _RUN = re.compile(r"[^\W\d_]{1,40}")  # longer runs of letters are cut every 40 letters
 _ANY_CHARACTER = 1e-5  # an unknown piece may be any of so many characters
-_CACHE = 300_000  # words a task keeps scored before it starts afresh
+_CACHE = 200_000  # words a task keeps scored before it starts afresh
 
 
 def load_pieces(path: str) -> list[str]:
@@ -218,7 +218,7 @@ def predict(model: LanguageModel, text: Column) -> Column:
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         score = made_once(shared, lambda parts: LanguageModel(*parts).scorer())
         for texts in batches:
-            yield pd.concat([score(part) for part in portions(texts)], ignore_index=True)
+            yield from map(score, portions(texts))
 
     return scored(text)
 

@@ -48,7 +48,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def portions(texts: Sequence, most: int = 1_000_000) -> Iterator[list]:
-    """``texts`` in lists of about ``most`` characters, so that the words of one list fit in memory; at least one list."""
+    """``texts`` in lists of about ``most`` characters, so that the words of one list fit in memory."""
     part, size = [], 0
     for text in texts:
         if part and size + len(text or "") > most:
@@ -56,7 +56,8 @@ def portions(texts: Sequence, most: int = 1_000_000) -> Iterator[list]:
             part, size = [], 0
         part.append(text)
         size += len(text or "")
-    yield part
+    if part:
+        yield part
 
 
 def share(spark: SparkSession, value: Any) -> Broadcast:
