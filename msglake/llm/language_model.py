@@ -119,6 +119,19 @@ def parent_of(prob: list[np.ndarray], order: int) -> np.ndarray:
     return np.repeat(prob[order - 1], _CLASSES, axis=0) if order else np.full((1, _SYMBOLS), 1 / _SYMBOLS)
 
 
+def pack(prob: list[np.ndarray], seen: np.ndarray) -> tuple:
+    """Spelling probabilities without the contexts that have no customers of their own, which equal their parents'."""
+    return prob[-2], seen, prob[-1][seen]
+
+
+def unpack(packed: tuple) -> np.ndarray:
+    """Probabilities of every (context, symbol) cell, from ``pack``."""
+    parent, seen, own = packed
+    prob = np.repeat(parent, _CLASSES, axis=0)
+    prob[seen] = own
+    return prob.ravel()
+
+
 @dataclass
 class Model:
     """A trained model: its word table (key, n, tables), token and word totals, and spelling probabilities."""
@@ -127,7 +140,7 @@ class Model:
     tokens: int
     types: int
     tables: float
-    spelling: np.ndarray
+    spelling: tuple
 
     @property
     def new_share(self) -> float:
@@ -162,22 +175,23 @@ def train(texts: DataFrame, sweeps: int = 4, keep: int = 2, seed: int = 7) -> Mo
     context = words.sparkSession.sparkContext
     prob = [np.full((_CLASSES ** order, _SYMBOLS), 1 / _SYMBOLS, np.float32) for order in range(ORDER + 1)]
     taken = [np.zeros(len(p)) for p in prob]
-    mean, tables, rng = np.zeros(prob[-1].size, np.float32), float(types), np.random.default_rng(seed)
+    mean, tables, rng = [np.zeros_like(p) for p in prob], float(types), np.random.default_rng(seed)
+    seen = np.zeros(0, np.int64)
 
-    def seated(batch: pa.RecordBatch, shared, rng: np.random.Generator):
-        prob, tables = shared.value
+    def seated(batch: pa.RecordBatch, prob: np.ndarray, tables: float, rng: np.random.Generator):
         spelled = [w.as_py() for w in batch.column(0)]
         weight = (WORD_STRENGTH + WORD_DISCOUNT * tables) * spell(prob, spelled)
         return spelled, seat(batch.column(1).to_numpy(), weight, WORD_DISCOUNT, rng)
 
     for sweep in range(sweeps):
-        shared = context.broadcast((prob[-1].ravel(), tables))
+        shared = context.broadcast((pack(prob, seen), tables))
 
         def customers(batches: Iterator[pa.RecordBatch], sweep=sweep, shared=shared) -> Iterator[pa.RecordBatch]:
+            prob, tables = unpack(shared.value[0]), shared.value[1]
             rng = np.random.default_rng((seed, sweep, TaskContext.get().partitionId()))
             for batch in batches:
                 if batch.num_rows:
-                    spelled, own = seated(batch, shared, rng)
+                    spelled, own = seated(batch, prob, tables, rng)
                     cells, first = spelling_cells(spelled)
                     cell, at = np.unique(cells, return_inverse=True)
                     n = np.bincount(at, np.repeat(own, np.diff(np.append(first, len(cells))))).astype(np.int64)
@@ -187,24 +201,29 @@ def train(texts: DataFrame, sweeps: int = 4, keep: int = 2, seed: int = 7) -> Mo
         sums = words.mapInArrow(customers, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
         letters = sums[sums["cell"] >= 0]
         tables = float(sums["n"][sums["cell"] < 0].sum())
-        dense = np.zeros(len(mean), np.int64)
+        dense = np.zeros(prob[-1].size, np.int64)
         dense[letters["cell"]] = letters["n"]
+        shared.destroy()
         prob, taken = seat_spelling(dense, prob, taken, rng)
         if sweep >= sweeps - keep:
-            mean += prob[-1].ravel() / keep
-    shared = context.broadcast((mean, tables))
+            mean = [m + p / keep for m, p in zip(mean, prob)]
+        seen = np.flatnonzero(dense.reshape(-1, _SYMBOLS).any(axis=1))
+    spelling = pack(mean, seen)
+    shared = context.broadcast((spelling, tables))
 
     def final(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        prob, tables = unpack(shared.value[0]), shared.value[1]
         rng = np.random.default_rng((seed, sweeps, TaskContext.get().partitionId()))
         for batch in batches:
             if batch.num_rows:
-                draws = [seated(batch, shared, rng) for _ in range(keep)]
+                draws = [seated(batch, prob, tables, rng) for _ in range(keep)]
                 mean_tables = np.mean([t for _, t in draws], axis=0)
                 yield pa.RecordBatch.from_arrays([pa.array(map(word_key, draws[0][0]), pa.int64()), batch.column(1),
                                                   pa.array(mean_tables)], ["key", "n", "tables"])
 
     table = words.mapInArrow(final, "key long, n long, tables double").checkpoint()
-    return Model(table, total, types, table.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0], mean)
+    shared.destroy()
+    return Model(table, total, types, table.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0], spelling)
 
 
 def score_texts(docs: DataFrame, model: Model, frequent: int = 2_000_000) -> DataFrame:
@@ -231,7 +250,8 @@ def score_texts(docs: DataFrame, model: Model, frequent: int = 2_000_000) -> Dat
     names = ["row", "doc_id", "is_word", "key", "spelled", "n_tokens", "n_known", "base_score", "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, tables, prob = shared.value
+        keys, counts, tables, packed = shared.value
+        prob = unpack(packed)
         known: dict[bytes, int] = {}
         table = np.zeros((0, 4))  # base, score, whether frequent, spelling probability
         word_keys = np.zeros(0, np.int64)
@@ -253,7 +273,7 @@ def score_texts(docs: DataFrame, model: Model, frequent: int = 2_000_000) -> Dat
                     word_keys = np.concatenate([word_keys, key])
                 size = [len(r) for r in runs]
                 index = np.fromiter(map(known.__getitem__, chain.from_iterable(runs)), np.int64, sum(size))
-                sums = np.add.reduceat(table[index, :3], np.cumsum(size) - size) if runs else np.zeros((0, 3))
+                sums = np.add.reduceat(table[index, :3], np.cumsum(size) - size)
                 owner = np.repeat(np.arange(len(runs)), size)
                 rare = table[index, 2] == 0
                 pair, n = np.unique(owner[rare] * len(table) + index[rare], return_counts=True)
