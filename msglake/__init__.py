@@ -1,4 +1,4 @@
-"""msglake: a Spark engine for a gossip message archive.
+"""msglake: a Spark engine for a network message archive.
 
 It filters and unwraps a noisy feed of binary network messages, removes exact
 duplicates against all history, groups the survivors into hourly or daily

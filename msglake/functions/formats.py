@@ -43,18 +43,20 @@ def size_from_text(text: Column | str) -> Column:
 
     Exactly two white-space separated parts are needed, the first a finite
     number. Units compare in upper case; an unknown unit multiplies by 1.
-    The product is truncated toward zero.
+    The product is truncated toward zero; one too large for a long is null.
     """
     t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
     parts = F.split(t, r"\s+")
-    value = F.get(parts, 0).try_cast("double")
+    number = F.get(parts, 0)
+    value = F.when(number.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), number.try_cast("double"))
     unit = F.upper(F.get(parts, 1))
     factor = F.lit(1.0)
     for name, mult in SIZE_UNITS.items():
         factor = F.when(unit == name, float(mult)).otherwise(factor)
     product = value * factor
-    ok = (F.size(parts) == 2) & value.isNotNull() & ~F.isnan(value) & (F.abs(product) < 9.2e18)
-    return F.when(ok & t.isNotNull(), product.cast("long")).otherwise(F.lit(0).cast("long"))
+    ok = (F.size(parts) == 2) & value.isNotNull()
+    return (F.when(ok & (F.abs(product) >= 9.2e18), F.lit(None).cast("long"))
+            .when(ok, product.cast("long")).otherwise(F.lit(0).cast("long")))
 
 
 def duration_text(seconds: Column | str) -> Column:

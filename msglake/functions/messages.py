@@ -1,4 +1,4 @@
-"""Column expressions over binary gossip messages.
+"""Column expressions over binary network messages.
 
 All of them are built-in Spark expressions, so they stay inside whole-stage
 code generation; no Python runs per message.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The first two bytes of a bare gossip message and the type they name.
+# The first two bytes of a bare message and the type they name.
 MESSAGE_TYPES = {
     "0100": "channel_announcement",
     "0101": "node_announcement",
@@ -52,7 +52,7 @@ def is_known_type(payload: Column | str) -> Column:
     return type_code(payload).isin(*MESSAGE_TYPES)
 
 
-def is_gossip_candidate(payload: Column | str) -> Column:
+def is_message_candidate(payload: Column | str) -> Column:
     """Two bytes or more, starting with a known type or an envelope tag."""
     p = _col(payload)
     return (F.length(p) >= 2) & (is_known_type(p) | (F.hex(F.substring(p, 1, 1)) == ENVELOPE_TAG))

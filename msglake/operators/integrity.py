@@ -21,7 +21,7 @@ TEMP_FILE = r"^([^/]+)/temp/" + _UNIT + r"(\.bz2)?$"
 SEALED_FILE = r"^([^/]+)/annex/daily/" + _UNIT + r"(\.bz2)?$"
 STORE_FILE = r"^([^/]+)/daily/" + _UNIT + r"\.bz2$"
 MANIFEST_FILE = r"^([^/]+)/daily/(?:[0-9]{4}/)?" + _UNIT + r"\.bz2$"
-STORE_ARCHIVE = r"^([^/]+)/daily/gossip-([0-9]{12})\.gsp\.bz2$"
+STORE_ARCHIVE = r"^([^/]+)/daily/gossip-([0-9]{12})\.gsp\.bz2\z"
 
 # Local states of an archive file, weakest first: a later one wins.
 LOCAL_STATES = ("none", "open", "sealed", "compressed", "linked")
@@ -44,7 +44,7 @@ def duplicate_audit(records: DataFrame) -> DataFrame:
 
 def verify_checksums(files: DataFrame, objects: DataFrame) -> DataFrame:
     """Local compressed archives against the MD5 the store lists for their uploads."""
-    local = files.filter(~F.col("is_symlink") & F.col("path").rlike(r"^[^/]+/annex/daily/[^/]+\.gsp\.bz2$"))
+    local = files.filter(~F.col("is_symlink") & F.col("path").rlike(r"^[^/]+/annex/daily/[^/]+\.gsp\.bz2\z"))
     local = local.select("path",
                          F.concat(FM.first_segment("path"), F.lit("/daily/"), FM.basename("path")).alias("name"),
                          F.base64(F.unhex(F.md5("content"))).alias("local_md5"))

@@ -23,7 +23,7 @@ def admit_messages(raw: DataFrame, payload: str = "payload") -> DataFrame:
 
 def filter_messages(raw: DataFrame, payload: str = "payload") -> DataFrame:
     """Keep payloads of two bytes or more that start ``0100``, ``0101``, ``0102`` or ``0A``."""
-    return raw.filter(M.is_gossip_candidate(payload))
+    return raw.filter(M.is_message_candidate(payload))
 
 
 def unwrap_envelopes(raw: DataFrame, payload: str = "payload") -> DataFrame:

@@ -36,7 +36,7 @@ def dedup_counters(admitted: DataFrame, payload: str = "payload") -> DataFrame:
     ``incoming = invalid + unique + duplicates``.
     """
     staged = M.with_unwrapped(admitted.select(payload, "received_at"), payload)
-    valid = M.is_gossip_candidate(payload)
+    valid = M.is_message_candidate(payload)
     staged = staged.select(valid.alias("valid"), F.when(valid, F.col("msg")).alias("msg"),
                            (valid & F.col("unwrapped")).alias("stripped"), "received_at")
     # Distinct messages are counted by a grouped partial aggregation rather

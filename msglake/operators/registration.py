@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from msglake.operators.uploads import upload_target
 from msglake.sinks.archives import BZIP2_LEVEL
 
 
@@ -74,15 +73,12 @@ def _publish_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_pydict(out, schema=_PUBLISH_ARROW)
 
 
-def prepare_uploads(pending: DataFrame, files: DataFrame) -> DataFrame:
-    """Compress pending plain files and compute store targets and hashes, one row per file.
+def prepare_uploads(pending: DataFrame) -> DataFrame:
+    """Compress pending plain files (``path, target, needs_compression, content``) and hash them, one row per file.
 
     Output: ``path, target, ok, error, size, md5_hash, content``; a file that
     cannot be read or compressed has ``ok`` false and an error.
     """
-    staged = pending.join(files.select("path", "content"), "path").select(
-        "path", upload_target(F.col("site"), F.col("path"), F.col("needs_compression")).alias("target"),
-        "needs_compression", "content")
-    return staged.mapInArrow(
+    return pending.select("path", "target", "needs_compression", "content").mapInArrow(
         _publish_batches,
         "path string, target string, ok boolean, error string, size long, md5_hash string, content binary")

@@ -14,21 +14,22 @@ from msglake.functions.ordering import with_position
 
 # Sealed archive files sit directly in <site>/annex/daily/.
 SEALED_DIR = r"^[^/]+/annex/daily/[^/]+$"
-PLAIN_NAME = r"^gossip-.*\.gsp$"
-COMPRESSED_NAME = r"^gossip-.*\.gsp\.bz2$"
+PLAIN_NAME = r"^gossip-.*\.gsp\z"
+COMPRESSED_NAME = r"^gossip-.*\.gsp\.bz2\z"
 
 
-def pending_archives(files: DataFrame) -> DataFrame:
-    """Regular sealed files named ``gossip-*.gsp`` (to compress) or ``gossip-*.gsp.bz2``.
-
-    Content is not checked. Plain files come first, then by path.
-    """
+def pending_files(files: DataFrame) -> DataFrame:
+    """Regular sealed files named like archives, plain (to compress) or compressed, with all their columns."""
     name = FM.basename("path")
     plain = name.rlike(PLAIN_NAME)
-    pending = files.filter(~F.col("is_symlink") & F.col("path").rlike(SEALED_DIR)
-                           & (plain | name.rlike(COMPRESSED_NAME)))
-    pending = pending.select("path", FM.first_segment("path").alias("site"), "size",
-                             plain.alias("needs_compression"))
+    return (files.filter(~F.col("is_symlink") & F.col("path").rlike(SEALED_DIR)
+                         & (plain | name.rlike(COMPRESSED_NAME)))
+            .withColumns({"site": FM.first_segment("path"), "needs_compression": plain}))
+
+
+def pending_archives(files: DataFrame) -> DataFrame:
+    """Archive files waiting to be published. Content is not checked. Plain files come first, then by path."""
+    pending = pending_files(files).select("path", "site", "size", "needs_compression")
     return with_position(pending, [F.col("needs_compression").desc(), F.col("path")])
 
 

@@ -1,4 +1,4 @@
-"""Jobs over the raw gossip feed of a deployment folder.
+"""Jobs over the raw feed of a deployment folder.
 
 Each job takes a session and the folder holding the input tables and returns
 a DataFrame; nothing is collected to the driver. The feed is read once per
@@ -35,7 +35,7 @@ def admitted_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filtered_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Feed records that start with a gossip type or an envelope tag."""
+    """Feed records that start with a message type or an envelope tag."""
     return P.filter_messages(raw_feed(spark, root))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from msglake import tables
@@ -20,7 +20,7 @@ from msglake.operators import registration as R
 from msglake.operators import uploads as U
 from msglake.plans import catalog as PC
 from msglake.session import run_folder
-from msglake.sinks.tables import write_table
+from msglake.sinks.tables import exists, write_table
 from msglake.sources import catalog as S
 
 LOG = logging.getLogger("msglake.registration")
@@ -33,8 +33,16 @@ def current_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _merge_and_write(manifest: DataFrame, plan: DataFrame, folder: str) -> DataFrame:
+    """Merge ``plan`` into the manifest kept in ``folder`` and return it.
+
+    A stored manifest is only added to: its paths keep their rows, so merging
+    the same plan again changes nothing.
+    """
     merged = R.merge_manifest(manifest, plan.select("path", "url"))
-    return write_table(merged, folder, "manifest")
+    if exists(manifest.sparkSession, f"{folder}/manifest"):
+        stored = manifest.sparkSession.read.parquet(f"{folder}/manifest")
+        merged = merged.join(stored.select("path"), "path", "left_anti")
+    return write_table(merged, folder, "manifest", mode="append")
 
 
 def merge_manifest_entries(spark: SparkSession, root: str, dest: str | None = None,
@@ -70,7 +78,7 @@ def register_requested_objects(spark: SparkSession, root: str, dest: str | None
     out = planned.join(present, "path", "left")
     registered = F.when(F.col("found"), F.coalesce(F.col("_in"), F.lit(False)))
     result = write_table(out.select("request_id", "name", "found", "path", registered.alias("registered")),
-                         folder, "requests")
+                         run_folder(spark, "requests"), "requests")
     missing = result.filter(~F.col("found"))
     count = missing.count()
     if count:
@@ -82,39 +90,48 @@ def publish_pending_archives(spark: SparkSession, root: str, dest: str | None =
                              base_url: str = PC.DEFAULT_BASE_URL) -> DataFrame:
     """Compress pending archives, copy them to the store, register them, and log the run.
 
-    Writes ``store`` (the published objects, in the listing's layout plus
-    content), ``manifest`` (the merged manifest), ``upload_attempts`` (one
-    attempt per file) and ``runs`` (the run summary). With ``dry_run``
-    nothing is written and ``ok`` and ``error`` are null.
+    Keeps four tables in ``dest``: ``store`` (the published objects, in the
+    listing's layout plus content), ``manifest``, ``upload_attempts`` (one
+    attempt per file and run) and ``runs`` (a summary per site and run). A later
+    run on the same ``dest`` leaves out what is published already, so it takes
+    new files and those that failed. With ``dry_run`` nothing is written and
+    ``ok`` and ``error`` are null.
     """
     files = tables.load(spark, root, "archive_files", "path", "size", "modified", "is_symlink", "content")
-    pending = U.pending_archives(files.drop("content"))
     if dry_run:
-        plan = U.plan_uploads(pending, base_url)
+        plan = U.plan_uploads(U.pending_archives(files.drop("content")), base_url)
         return plan.select("path", "target", F.lit(None).cast("boolean").alias("ok"),
                            F.lit(None).cast("string").alias("error"))
     folder = dest or run_folder(spark, "publish_pending_archives")
-    started = F.current_timestamp()
-    prepared = write_table(R.prepare_uploads(pending, files).withColumn("updated", started), folder, "prepared")
+    target = U.upload_target(F.col("site"), F.col("path"), F.col("needs_compression"))
+    pending, first_attempt = U.pending_files(files).withColumn("target", target), 0
+    if exists(spark, f"{folder}/upload_attempts"):
+        earlier = spark.read.parquet(f"{folder}/upload_attempts")
+        done = earlier.filter("ok").select(F.concat_ws("/daily/", "site", "name").alias("target")).distinct()
+        pending = pending.join(done, "target", "left_anti")
+        first_attempt = earlier.agg(F.coalesce(F.max("attempt_id") + 1, F.lit(0))).first()[0]
+    run = run_folder(spark, "publishing")
+    prepared = write_table(R.prepare_uploads(pending).withColumn("updated", F.current_timestamp()), run, "prepared")
     store = prepared.filter("ok").select(F.col("target").alias("name"), "size", "updated", "md5_hash", "content")
-    write_table(store, folder, "store")
+    write_table(store, folder, "store", mode="append")
     plan = prepared.filter("ok").select(F.col("target").alias("path"),
                                         F.concat(F.lit(base_url), F.col("target")).alias("url"))
     merged = _merge_and_write(current_manifest(spark, root), plan, folder)
     registered = merged.select(F.col("path").alias("target"), F.lit(True).alias("_in"))
-    outcome = prepared.join(registered, "target", "left").select(
-        "path", "target",
+    outcome = prepared.drop("content").join(registered, "target", "left").select(
+        "path", "target", F.substring_index("path", "/", 1).alias("site"),
         (F.col("ok") & F.coalesce(F.col("_in"), F.lit(False))).alias("ok"),
         F.when(~F.col("ok"), F.col("error"))
         .when(F.col("_in").isNull(), F.lit("registration failed: target not in the manifest")).alias("error"),
         "updated")
-    outcome = write_table(outcome, folder, "outcome")
-    run_id = int(time.time() * 1000)
-    attempts = outcome.select(
-        F.monotonically_increasing_id().alias("attempt_id"), F.lit(run_id).alias("run_id"),
-        F.substring_index("path", "/", 1).alias("site"), F.substring_index("target", "/", -1).alias("name"),
-        F.col("updated").alias("started_at"), "ok", "error")
-    attempts = write_table(attempts, folder, "upload_attempts")
-    write_table(U.run_summary(attempts.withColumn("run_id", F.concat_ws("-", F.lit(run_id), "site"))),
-                folder, "runs")
+    outcome = write_table(outcome, run, "outcome")
+    # One run per site: the start time in milliseconds, then the site's place among this run's sites.
+    sites = outcome.select("site").distinct().withColumn("place", F.row_number().over(Window.orderBy("site")))
+    run_id = F.lit(int(time.time() * 1000)) * 1_000_000 + F.col("place")
+    attempts = outcome.join(sites, "site").select(
+        (F.monotonically_increasing_id() + first_attempt).alias("attempt_id"), run_id.alias("run_id"), "site",
+        F.substring_index("target", "/", -1).alias("name"), F.col("updated").alias("started_at"), "ok", "error")
+    attempts = write_table(attempts, run, "attempts")
+    write_table(attempts, folder, "upload_attempts", mode="append")
+    write_table(U.run_summary(attempts), folder, "runs", mode="append")
     return outcome.select("path", "target", "ok", "error")

@@ -8,17 +8,17 @@ The same functions run continuously with a processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from msglake.session import run_folder
 from msglake.streaming import pipeline as SP
 
-FEED_FILES = "gossip_feed.parquet"
+# A pattern rather than a path: it also matches a table stored as one file.
+FEED_FILES = "gossip_feed.parque[t]"
 
 
 def feed_stream(spark: SparkSession, root: str) -> DataFrame:
     """The deployment folder's feed table read as a stream."""
-    return SP.ingest_stream(spark, root, pattern=FEED_FILES)
+    return SP.ingest_stream(spark, f"{root.rstrip('/')}/{FEED_FILES}")
 
 
 def dedup_stream(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
@@ -40,10 +40,8 @@ def run_pipeline(spark: SparkSession, root: str, dest: str | None = None, rotati
     out = dest or run_folder(spark, "run_pipeline")
     query = SP.run_pipeline(feed_stream(spark, root), out, rotation)
     query.awaitTermination()
-    last = query.lastProgress["batchId"] if query.lastProgress else -1
-    SP.seal_open_archives(spark, out, last + 1)
-    files = spark.read.parquet(f"{out}/{SP.FILES}")
-    return files.select(F.col("path").alias("file"), "messages", F.col("size").alias("file_bytes"), "batch_id")
+    SP.seal_open_archives(spark, out)
+    return SP.written_files(spark, out)
 
 
 def pipeline_counters(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
@@ -72,7 +70,5 @@ def archive_stream(spark: SparkSession, root: str, dest: str | None = None, rota
     stream = spark.readStream.schema(unique.schema).parquet(f"{out}/dedup/unique")
     query = SP.archive_stream(stream, f"{out}/archive", rotation)
     query.awaitTermination()
-    last = query.lastProgress["batchId"] if query.lastProgress else -1
-    SP.seal_open_archives(spark, f"{out}/archive", last + 1)
-    files = spark.read.parquet(f"{out}/archive/{SP.FILES}")
-    return files.select(F.col("path").alias("file"), "messages", F.col("size").alias("file_bytes"), "batch_id")
+    SP.seal_open_archives(spark, f"{out}/archive")
+    return SP.written_files(spark, f"{out}/archive")

@@ -7,7 +7,13 @@ and the lineage ends at the written table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, in whatever store Spark reads it from."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
 def write_table(df: DataFrame, folder: str, name: str, mode: str = "errorifexists") -> DataFrame:

@@ -7,8 +7,8 @@ is the whole flow, one micro-batch at a time in ``foreachBatch``:
 1. clean the batch (admit, filter, unwrap) and count it;
 2. keep only messages no earlier batch kept (history probe, first arrival);
 3. append them to ``history``, partitioned by ``batch_id``;
-4. stage them by archive bucket and seal every bucket older than the newest
-   one seen, writing one GSP file per sealed bucket.
+4. stage them by archive bucket and write the GSP file of every bucket older
+   than the newest one seen.
 
 Step 2 scans the digest column of the whole history each batch, which keeps
 first arrival exact but grows with the history; ``dedup_stream`` and
@@ -17,8 +17,8 @@ first arrival exact but grows with the history; ``dedup_stream`` and
 Every write replaces only the partitions of its own batch id, and batch *n*
 reads only what batches before *n* wrote, so a replayed batch (after a
 crash, with the checkpoint) rewrites the same rows instead of adding or
-losing any. A row that arrives for a bucket already sealed goes to the open
-bucket, as a collector writing by its clock would.
+losing any. Rows that arrive for a bucket already written are appended to its
+file, also after a shutdown within the same hour.
 """
 
 from __future__ import annotations
@@ -29,13 +29,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from msglake.functions import formats as FM
 from msglake.operators import archive as A
 from msglake.operators import dedup as D
 from msglake.operators import messages as P
 from msglake.operators import metrics as MT
 from msglake.session import use_utc
 from msglake.sinks.archives import frame_archives
+from msglake.sinks.tables import exists
 
 FEED_SCHEMA = "seq long, shard int, received_at timestamp, sent_at timestamp, payload binary"
 
@@ -45,6 +45,10 @@ FILES = "files"
 BUCKETS = "buckets"
 COUNTERS = "counters"
 
+# Parts of archive files; ``through`` is the last batch in a part. ``seal`` names the write and stays text.
+FILES_SCHEMA = ("path string, part long, messages long, size long, modified timestamp, content binary, through long, "
+                "seal string")
+
 
 def ingest_stream(spark: SparkSession, folder: str, pattern: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
@@ -68,19 +72,13 @@ def dedup_stream(raw: DataFrame) -> DataFrame:
     return D.with_digest(P.clean_messages(raw)).dropDuplicates(["digest"])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
-
-
 def _overwrite_partitions(df: DataFrame, path: str, *partitions: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).parquet(path))
 
 
 def _read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return None
     return spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
 
@@ -88,7 +86,7 @@ def _read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | N
 def process_batch(raw: DataFrame, batch_id: int, out: str, rotation: str = "hourly") -> None:
     """One micro-batch of the pipeline; safe to run again with the same ``batch_id``."""
     spark = raw.sparkSession
-    paths = {name: f"{out.rstrip('/')}/{name}" for name in (HISTORY, BUCKETS, FILES, COUNTERS)}
+    paths = {name: f"{out.rstrip('/')}/{name}" for name in (HISTORY, COUNTERS)}
     raw = raw.persist()
     try:
         dedup = MT.dedup_counters(P.admit_messages(raw)).select(
@@ -103,26 +101,8 @@ def process_batch(raw: DataFrame, batch_id: int, out: str, rotation: str = "hour
         _overwrite_partitions(unique.withColumn("batch_id", F.lit(batch_id)), paths[HISTORY], "batch_id")
         new = spark.read.parquet(paths[HISTORY]).filter(F.col("batch_id") == batch_id)
 
-        sealed = _read_before(spark, paths[FILES], batch_id)
-        staged_before = _read_before(spark, paths[BUCKETS], batch_id)
-        bucketed = A.assign_archive(new, rotation)
-        newest = bucketed.select("bucket_start")
-        if staged_before is not None:
-            newest = newest.unionByName(staged_before.select("bucket_start"))
-        open_start = newest.agg(F.max("bucket_start")).scalar()
-        # Late rows for an already sealed bucket move to the open bucket.
-        if sealed is not None:
-            late = sealed.select(F.col("archive_name").alias("_sealed")).distinct()
-            bucketed = bucketed.join(late, bucketed["archive_name"] == late["_sealed"], "left")
-        else:
-            bucketed = bucketed.withColumn("_sealed", F.lit(None).cast("string"))
-        moved = F.col("_sealed").isNotNull()
-        bucketed = (bucketed
-                    .withColumn("bucket_start", F.when(moved, open_start).otherwise(F.col("bucket_start")))
-                    .withColumn("archive_name", F.when(moved, FM.archive_name(F.col("bucket_start")))
-                                .otherwise(F.col("archive_name"))))
-        _stage(bucketed, out, batch_id)
-        _seal(spark, out, batch_id, keep_open=True)
+        _stage(A.assign_archive(new, rotation), out, batch_id)
+        _seal(spark, out, batch_id)
     finally:
         raw.unpersist()
 
@@ -137,38 +117,52 @@ def _stage(bucketed: DataFrame, out: str, batch_id: int) -> None:
     _overwrite_partitions(index.withColumn("batch_id", F.lit(batch_id)), f"{out.rstrip('/')}/{BUCKETS}", "batch_id")
 
 
-def _seal(spark: SparkSession, out: str, batch_id: int, keep_open: bool) -> None:
-    """Write one GSP file per staged bucket not sealed yet, as part of batch ``batch_id``.
+def _seal(spark: SparkSession, out: str, batch_id: int, closing: bool = False) -> None:
+    """Write the staged rows of closed buckets that are in no file yet, as part of batch ``batch_id``.
 
-    With ``keep_open`` the newest bucket stays open. The bucket index says
-    which buckets are unsealed and on which days they are staged, so only
-    those day partitions of the staging table are read.
+    A bucket is closed once a newer one exists, or at the end (``closing``).
+    Each written part records the last batch it covers, so rows that come for a
+    bucket later on are appended to its file as further parts. A seal at the
+    end has a name of its own, which no micro-batch replaces. Only the days
+    with rows to write are read from the staging table.
     """
     root = out.rstrip("/")
-    if not _exists(spark, f"{root}/{BUCKETS}"):
-        return
+    seal = f"{batch_id:012d}" + ("-end" if closing else "")
     index = spark.read.parquet(f"{root}/{BUCKETS}").filter(F.col("batch_id") <= batch_id)
-    candidates = index.select("archive_name", "bucket_start", "bucket_day").distinct()
-    if keep_open:
-        candidates = candidates.filter(F.col("bucket_start") < index.agg(F.max("bucket_start")).scalar())
-    sealed = _read_before(spark, f"{root}/{FILES}", batch_id)
-    if sealed is not None:
-        candidates = candidates.join(sealed.select("archive_name").distinct(), "archive_name", "left_anti")
-    # The days holding unsealed buckets: at most the days since the last seal.
-    days = [r.bucket_day for r in candidates.select("bucket_day").distinct().collect()]
+    pending = index.select("archive_name", "bucket_start", "bucket_day", "batch_id")
+    if not closing:
+        pending = pending.filter(F.col("bucket_start") < index.agg(F.max("bucket_start")).scalar())
+    if exists(spark, f"{root}/{FILES}"):
+        written = (spark.read.schema(FILES_SCHEMA).parquet(f"{root}/{FILES}").filter(F.col("seal") < seal)
+                   .groupBy(F.col("path").alias("archive_name"))
+                   .agg(F.max("through").alias("through"), (F.max("part") + 1).alias("parts_before")))
+        pending = pending.join(written, "archive_name", "left")
+    else:
+        pending = pending.withColumns({"through": F.lit(-1), "parts_before": F.lit(0)})
+    pending = pending.filter(F.col("batch_id") > F.coalesce("through", F.lit(-1))).select(
+        "archive_name", "bucket_day", "batch_id", F.coalesce("parts_before", F.lit(0)).alias("parts_before"))
+    days = [r.bucket_day for r in pending.select("bucket_day").distinct().collect()]
     if not days:
         return
-    staged = (spark.read.parquet(f"{root}/{STAGING}")
-              .filter(F.col("bucket_day").isin(days) & (F.col("batch_id") <= batch_id)))
-    closed = staged.join(candidates.select("archive_name"), "archive_name", "left_semi")
-    files = frame_archives(closed.select("seq", "received_at", "msg", "archive_name"))
-    files = files.withColumn("archive_name", F.col("path")).withColumn("batch_id", F.lit(batch_id))
-    _overwrite_partitions(files, f"{root}/{FILES}", "batch_id")
+    staged = spark.read.parquet(f"{root}/{STAGING}").filter(F.col("bucket_day").isin(days))
+    rows = staged.join(pending.drop("bucket_day"), ["archive_name", "batch_id"])
+    parts = frame_archives(rows).withColumns({"through": F.lit(batch_id).cast("long"), "seal": F.lit(seal)})
+    _overwrite_partitions(parts, f"{root}/{FILES}", "seal")
+
+
+def seal_open_archives(spark: SparkSession, out: str) -> None:
+    """Write all staged rows that are in no file yet (on shutdown). The stream may go on afterwards."""
+    if exists(spark, f"{out.rstrip('/')}/{BUCKETS}"):
+        last = spark.read.parquet(f"{out.rstrip('/')}/{BUCKETS}").agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            _seal(spark, out, last, closing=True)
 
 
-def seal_open_archives(spark: SparkSession, out: str, batch_id: int) -> None:
-    """Seal every staged bucket not sealed yet (on shutdown), as batch ``batch_id``."""
-    _seal(spark, out, batch_id, keep_open=False)
+def written_files(spark: SparkSession, out: str) -> DataFrame:
+    """The archive files written so far: ``file, messages, file_bytes, batch_id`` (the last batch in each)."""
+    parts = spark.read.schema(FILES_SCHEMA).parquet(f"{out.rstrip('/')}/{FILES}")
+    return parts.groupBy(F.col("path").alias("file")).agg(
+        F.sum("messages").alias("messages"), F.sum("size").alias("file_bytes"), F.max("through").alias("batch_id"))
 
 
 def run_pipeline(raw_stream: DataFrame, out: str, rotation: str = "hourly", checkpoint: str | None = None,
@@ -196,7 +190,7 @@ def archive_stream(unique_stream: DataFrame, out: str, rotation: str = "hourly",
     def step(df: DataFrame, batch_id: int) -> None:
         bucketed = A.assign_archive(df.select("seq", "received_at", "msg"), rotation)
         _stage(bucketed, out, batch_id)
-        _seal(df.sparkSession, out, batch_id, keep_open=True)
+        _seal(df.sparkSession, out, batch_id)
 
     return (unique_stream.writeStream.foreachBatch(step)
             .option("checkpointLocation", checkpoint or os.path.join(out, "_checkpoint"))

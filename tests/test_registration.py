@@ -109,3 +109,25 @@ def test_requests_not_found_are_warned(spark, root, tmp_path, caplog):
         assert any("not found" in rec.message for rec in caplog.records)
     else:
         assert not caplog.records
+
+
+def test_reruns_add_nothing_to_one_manifest(spark, root, tmp_path):
+    for job in (J.merge_manifest_entries, J.register_missing_objects, J.register_requested_objects):
+        dest = str(tmp_path / job.__name__)
+        first = job(spark, root, dest=dest).count()
+        before = spark.read.parquet(f"{dest}/manifest").count()
+        assert job(spark, root, dest=dest).count() == first
+        after = spark.read.parquet(f"{dest}/manifest")
+        assert after.count() == before == after.select("path").distinct().count()
+
+
+def test_second_publish_takes_only_failed_files(spark, broken_root, tmp_path):
+    folder, victim = broken_root
+    dest = str(tmp_path / "kept")
+    J.publish_pending_archives(spark, folder, dest=dest)
+    assert [r.path for r in J.publish_pending_archives(spark, folder, dest=dest).collect()] == [victim]
+    attempts = spark.read.parquet(f"{dest}/upload_attempts")
+    assert attempts.count() == attempts.select("attempt_id").distinct().count()
+    runs = spark.read.parquet(f"{dest}/runs")
+    assert {r.run_id for r in runs.collect()} == {r.run_id for r in attempts.collect()}
+    assert dict(runs.dtypes)["run_id"] == "bigint"

@@ -1,5 +1,7 @@
 """Streaming flow: equal to the batch jobs, and exact under restarts and replays."""
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from msglake.operators import archive as A
@@ -30,8 +32,8 @@ def test_pipeline_equals_batch_and_restart_adds_nothing(spark, root, tmp_path):
     # A second run on the same checkpoint finds no new input.
     query = SP.run_pipeline(J.feed_stream(spark, root), str(tmp_path))
     query.awaitTermination()
-    again = spark.read.parquet(str(tmp_path / SP.FILES))
-    assert sorted((r.path, r.messages, r.size) for r in again.collect()) == got
+    again = SP.written_files(spark, str(tmp_path))
+    assert sorted((r.file, r.messages, r.file_bytes) for r in again.collect()) == got
 
 
 def test_batches_and_replay_equal_one_batch(spark, root, tmp_path):
@@ -42,9 +44,9 @@ def test_batches_and_replay_equal_one_batch(spark, root, tmp_path):
     SP.process_batch(early, 0, out)
     SP.process_batch(late, 1, out)
     SP.process_batch(late, 1, out)  # a replay of batch 1 after a crash
-    SP.seal_open_archives(spark, out, 2)
-    files = spark.read.parquet(f"{out}/{SP.FILES}")
-    assert sorted((r.path, r.messages, r.size) for r in files.collect()) == _hourly(spark, root)
+    SP.seal_open_archives(spark, out)
+    files = SP.written_files(spark, out)
+    assert sorted((r.file, r.messages, r.file_bytes) for r in files.collect()) == _hourly(spark, root)
     history = spark.read.parquet(f"{out}/{SP.HISTORY}")
     assert history.count() == PF.unique_messages(spark, root).count()
     counters = spark.read.parquet(f"{out}/{SP.COUNTERS}").collect()
@@ -91,14 +93,14 @@ def test_several_micro_batches_equal_one_batch(spark, root, tmp_path):
     query = SP.run_pipeline(SP.ingest_stream(spark, str(flat), max_files_per_trigger=1), out)
     query.awaitTermination()
     assert query.lastProgress["batchId"] == 2
-    SP.seal_open_archives(spark, out, 3)
-    files = spark.read.parquet(f"{out}/{SP.FILES}")
-    assert sorted((r.path, r.messages, r.size) for r in files.collect()) == _hourly(spark, root)
+    SP.seal_open_archives(spark, out)
+    files = SP.written_files(spark, out)
+    assert sorted((r.file, r.messages, r.file_bytes) for r in files.collect()) == _hourly(spark, root)
     assert files.select("batch_id").distinct().count() > 1
 
 
-def test_late_rows_go_to_the_open_bucket(spark, root, tmp_path):
-    """Files arriving newest first: nothing is lost, nothing is archived twice, no file is sealed twice."""
+def test_late_rows_are_appended_to_their_files(spark, root, tmp_path):
+    """Files arriving newest first: nothing is lost, nothing is archived twice."""
     import os
     raw = spark.read.parquet(f"{root}/gossip_feed.parquet")
     cut = raw.agg(F.percentile_approx("received_at", 0.5)).first()[0]
@@ -114,9 +116,52 @@ def test_late_rows_go_to_the_open_bucket(spark, root, tmp_path):
     out = str(tmp_path / "out")
     query = SP.run_pipeline(SP.ingest_stream(spark, str(flat), max_files_per_trigger=1), out)
     query.awaitTermination()
-    SP.seal_open_archives(spark, out, query.lastProgress["batchId"] + 1)
-    files = spark.read.parquet(f"{out}/{SP.FILES}")
-    assert files.count() == files.select("path").distinct().count()
+    SP.seal_open_archives(spark, out)
+    files = SP.written_files(spark, out)
     assert files.agg(F.sum("messages")).first()[0] == PF.unique_messages(spark, root).count()
     history = spark.read.parquet(f"{out}/{SP.HISTORY}")
     assert history.count() == history.select("digest").distinct().count() == PF.unique_messages(spark, root).count()
+
+
+def _messages(spark, out):
+    """All archived messages, read back from each file's joined parts."""
+    from msglake.sources.archives import walk_frames
+    parts = spark.read.parquet(f"{out}/{SP.FILES}").orderBy("path", "part").collect()
+    contents = {}
+    for p in parts:
+        contents[p.path] = contents.get(p.path, b"") + bytes(p.content)
+    found = []
+    for content in contents.values():
+        status, frames, _ = walk_frames(content)
+        assert status == "ok"
+        found += [content[at:at + size] for _, at, size in frames]
+    return sorted(found)
+
+
+def _unique(spark, rows):
+    schema = "seq long, received_at timestamp, msg binary"
+    return spark.createDataFrame([(i, datetime(2026, 2, 1, h, m), msg) for i, h, m, msg in rows], schema)
+
+
+def test_archive_stream_keeps_late_rows_and_resumes_after_a_shutdown(spark, tmp_path):
+    """Three micro-batches with a late row, a shutdown, and more rows for the same hour. Messages are made up."""
+    out, feed = str(tmp_path / "out"), str(tmp_path / "feed")
+    batches = [[(1, 1, 0, b"one"), (2, 2, 0, b"two")], [(3, 3, 0, b"three")], [(4, 1, 5, b"late"), (5, 3, 1, b"five")]]
+    schema = "seq long, received_at timestamp, msg binary"
+    for batch in batches:
+        _unique(spark, batch).coalesce(1).write.mode("append").parquet(feed)
+        SP.archive_stream(spark.readStream.schema(schema).parquet(feed), out).awaitTermination()
+    SP.seal_open_archives(spark, out)
+    want = sorted(row[3] for batch in batches for row in batch)
+    assert _messages(spark, out) == want
+    _unique(spark, [(6, 3, 30, b"six"), (7, 4, 0, b"seven")]).coalesce(1).write.mode("append").parquet(feed)
+    SP.archive_stream(spark.readStream.schema(schema).parquet(feed), out).awaitTermination()
+    SP.seal_open_archives(spark, out)
+    SP.seal_open_archives(spark, out)
+    assert _messages(spark, out) == sorted([*want, b"six", b"seven"])
+
+
+def test_feed_stored_as_a_folder(spark, root, tmp_path):
+    feed = spark.read.parquet(f"{root}/gossip_feed.parquet")
+    feed.repartition(3).write.parquet(str(tmp_path / "gossip_feed.parquet"))
+    assert J.ingest_stream(spark, str(tmp_path), dest=str(tmp_path / "out")).count() == feed.count()
