@@ -28,7 +28,7 @@ from msglake.llm.text import documents, made_once, portions, share, utf8
 
 _END = "</w>"
 _RAISED = 0x1000
-_CACHE = 150_000  # words, pieces and pairs that a process keeps before it starts afresh
+_CACHE = 100_000  # words, pieces and pairs that a process keeps before it starts afresh
 
 
 def symbols(token: str) -> str:
