@@ -41,7 +41,7 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id and the token ids of each document."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return docs.select("doc_id", bpe.encode(vocabulary, F.col("text")).alias("ids"))
+    return bpe.encode(vocabulary, docs)
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

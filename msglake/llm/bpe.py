@@ -18,17 +18,17 @@ from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from msglake.llm.text import documents, made_once, portions, share, utf8
+from msglake.llm.text import documents, made_once, share, utf8
 
 _END = "</w>"
 _RAISED = 0x1000
 _CACHE = 100_000  # words, pieces and pairs that a process keeps before it starts afresh
+_SENT = 1_000_000  # ids that leave a process together
 
 
 def symbols(token: str) -> str:
@@ -210,18 +210,25 @@ def read_file(path: str) -> str:
         return file.read()
 
 
-def encode(path: str, text: Column) -> Column:
-    """A column of token ids (array of int) for a text column; null counts as an empty text."""
-    shared = share(SparkSession.active(), read_file(path))
+def encode(path: str, docs: DataFrame) -> DataFrame:
+    """Token ids of each row's ``text``: doc_id, ids (array of int). A null text counts as empty and has no ids."""
+    shared = share(docs.sparkSession, read_file(path))
 
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = made_once(shared, Codec)
-        for texts in batches:
-            for part in portions(texts):
-                yield pd.Series([codec.encode(text) for text in part], dtype=object)
+        for batch in batches:
+            start, size, encoded = 0, 0, []
+            for row, text in enumerate(batch.column(1), 1):
+                encoded.append(codec.encode(text.as_py()))
+                size += len(encoded[-1])
+                if size > _SENT or row == batch.num_rows:
+                    ends = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
+                    ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(encoded)))
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, row - start), ids], ["doc_id", "ids"])
+                    start, size, encoded = row, 0, []
 
-    return encoded(utf8(text))
+    kind = dict(docs.dtypes)["doc_id"]
+    return docs.select("doc_id", utf8(F.col("text"))).mapInArrow(run, f"doc_id {kind}, ids array<int>")
 
 
 def round_trip(path: str, docs: DataFrame) -> DataFrame:
