@@ -107,36 +107,39 @@ def fold_metrics(events: DataFrame, prefix: str | None = None) -> DataFrame:
 def hourly_metric_snapshots(events: DataFrame) -> DataFrame:
     """Each counter's value at the end of every UTC hour in which it changed.
 
-    The value at hour H folds the key's events with ``ts`` before H's end,
-    in seq order. The anchor at H is the running maximum of the hours'
-    anchor seqs. An increment counts from its own hour until the first hour
-    whose anchor seq passes it; that hour is looked up in the key's list of
-    (hour, running anchor) pairs, whose length is bounded by the hours in
-    the log, not by its rows.
+    The value at hour H folds the key's events with ``ts`` before H's end, in
+    seq order. Its anchor is the greatest anchor seq up to H, so a key's hours
+    fall into runs that share an anchor. An increment after its own run's
+    anchor counts from its hour to the end of the run. It counts in a later
+    run too if it stands after that run's anchor as well, which only
+    increments logged out of order do. Nothing is ever subtracted.
     """
     ev = distinct_events(events.select("seq", "ts", "site", "key", "op", "num", "text"))
     ev = ev.withColumn("hour", F.date_trunc("hour", "ts"))
     is_anchor = F.col("op").isin(*ANCHOR_OPS)
-    is_inc = F.col("op") == "increment"
-    step = F.coalesce("num", F.lit(1.0))
-    hours = ev.groupBy(*METRIC_KEYS, "hour").agg(
-        F.max(F.when(is_anchor, F.col("seq"))).alias("m"),
-        F.coalesce(F.sum(F.when(is_inc, step)), F.lit(0.0)).alias("inc_h"))
-    w = Window.partitionBy(*METRIC_KEYS).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
-    hours = hours.withColumn("aseq", F.max("m").over(w)).withColumn("inc_total", F.sum("inc_h").over(w))
-    steps = hours.groupBy(*METRIC_KEYS).agg(F.sort_array(F.collect_list(F.struct("hour", "aseq"))).alias("steps"))
-    incs = ev.filter(is_inc).select(*METRIC_KEYS, "seq", "hour", step.alias("step"))
-    passed = F.try_element_at(F.filter("steps", lambda s: s["aseq"] > F.col("seq")), F.lit(1))["hour"]
-    stop = F.when(passed.isNotNull(), F.greatest(F.col("hour"), passed))
-    stops = (incs.join(steps, METRIC_KEYS).withColumn("stop", stop)
-             .filter(F.col("stop").isNotNull())
-             .groupBy(*METRIC_KEYS, F.col("stop").alias("hour")).agg(F.sum("step").alias("dropped_h")))
-    hours = hours.join(stops, [*METRIC_KEYS, "hour"], "left")
-    hours = hours.withColumn("dropped", F.sum(F.coalesce("dropped_h", F.lit(0.0))).over(w))
-    anchor_rows = ev.filter(is_anchor).select(
+    by_hour = Window.partitionBy(*METRIC_KEYS).orderBy("hour")
+    hours = ev.groupBy(*METRIC_KEYS, "hour").agg(F.max(F.when(is_anchor, F.col("seq"))).alias("m"))
+    # Hours before a key's first anchor form a run whose anchor lies before every event.
+    hours = hours.select(*METRIC_KEYS, "hour", F.coalesce(F.max("m").over(by_hour), F.lit(-(2 ** 63))).alias("aseq"))
+    runs = hours.select(*METRIC_KEYS, "aseq").distinct().withColumn(
+        "next_aseq", F.lead("aseq").over(Window.partitionBy(*METRIC_KEYS).orderBy("aseq")))
+
+    steps = (ev.where(F.col("op") == "increment")
+             .select(*METRIC_KEYS, "hour", "seq", F.coalesce("num", F.lit(1.0)).alias("step"))
+             .join(hours.join(runs, [*METRIC_KEYS, "aseq"]), [*METRIC_KEYS, "hour"]))
+    own = (steps.where(F.col("seq") >= F.col("aseq")).groupBy(*METRIC_KEYS, "hour").agg(F.sum("step").alias("own")))
+    later = runs.select(*METRIC_KEYS, F.col("aseq").alias("run"))
+    carried = (steps.where(F.col("seq") > F.col("next_aseq")).join(later, METRIC_KEYS)
+               .where((F.col("run") > F.col("aseq")) & (F.col("run") < F.col("seq")))
+               .groupBy(*METRIC_KEYS, F.col("run").alias("aseq")).agg(F.sum("step").alias("carried")))
+
+    in_run = Window.partitionBy(*METRIC_KEYS, "aseq").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    anchor_rows = ev.where(is_anchor).select(
         *METRIC_KEYS, F.col("seq").alias("aseq"), "op", F.col("num").alias("a_num"), F.col("text").alias("a_text"))
-    snap = hours.join(anchor_rows, [*METRIC_KEYS, "aseq"], "left")
-    num, text = _value(F.col("op"), F.col("a_num"), F.col("a_text"), F.col("inc_total") - F.col("dropped"))
+    snap = (hours.join(own, [*METRIC_KEYS, "hour"], "left").withColumn("own", F.sum("own").over(in_run))
+            .join(carried, [*METRIC_KEYS, "aseq"], "left").join(anchor_rows, [*METRIC_KEYS, "aseq"], "left"))
+    added = F.coalesce("own", F.lit(0.0)) + F.coalesce("carried", F.lit(0.0))
+    num, text = _value(F.col("op"), F.col("a_num"), F.col("a_text"), added)
     return snap.select(*METRIC_KEYS, "hour", num.alias("num"), text.alias("text"))
 
 

@@ -5,6 +5,7 @@ import datetime as dt
 import pyarrow.parquet as pq
 import pytest
 
+from msglake.operators.metrics import hourly_metric_snapshots
 from msglake.plans import operations as J
 
 
@@ -63,3 +64,15 @@ def test_hourly_snapshots(spark, request, which):
     for k, (num, text) in want.items():
         assert got[k][1] == text, k
         assert (got[k][0] is None and num is None) or abs(got[k][0] - num) < 1e-6 * max(1.0, abs(num)), k
+
+
+def test_snapshots_keep_small_steps_after_large_ones(spark):
+    """A reset forgets a large value exactly, and a late-logged step counts in the hours after it."""
+    hour = lambda h: dt.datetime(2026, 2, 1, h, 30, tzinfo=dt.timezone.utc)
+    rows = [(1, hour(1), "increment", 1e17), (2, hour(1), "reset", None), (3, hour(1), "increment", 1.0),
+            (9, hour(2), "increment", 5.0), (5, hour(3), "reset", None), (6, hour(3), "increment", 2.0),
+            (8, hour(4), "set", 10.0)]
+    log = spark.createDataFrame([(s, t, "a", "k", op, n, None) for s, t, op, n in rows],
+                                "seq long, ts timestamp, site string, key string, op string, num double, text string")
+    got = {r.hour.hour: r.num for r in hourly_metric_snapshots(log).collect()}
+    assert got == {1: 1.0, 2: 6.0, 3: 7.0, 4: 15.0}
