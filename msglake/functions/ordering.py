@@ -26,7 +26,7 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 3
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
                   start: int = 0, partitions: int | None = None) -> DataFrame:
     """Add ``name`` = start + 1, start + 2, ... following ``order`` (which must be total)."""
-    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
     tagged = (tagged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
