@@ -2,8 +2,8 @@
 
 A deployment keeps each input as a Parquet table in one folder:
 ``gossip_feed``, ``archive_files``, ``store_objects``, ``manifest_lines``,
-``annex_files``, ``metric_events``, ``service_events``, ``upload_attempts``
-and ``register_requests``. Jobs select only the columns they use, so the
+``annex_files``, ``metric_events``, ``service_events``, ``upload_attempts``,
+``register_requests``, ``site_settings`` and ``site_feed``. Jobs select only the columns they use, so the
 Parquet scan reads no other column.
 """
 
@@ -16,6 +16,7 @@ from msglake.session import use_utc
 TABLES = (
     "gossip_feed", "archive_files", "store_objects", "manifest_lines", "annex_files",
     "metric_events", "service_events", "upload_attempts", "register_requests",
+    "site_settings", "site_feed",
 )
 
 
