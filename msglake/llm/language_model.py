@@ -14,6 +14,7 @@ the spelling restaurants, whose number is fixed.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -63,9 +64,9 @@ def spelling_cells(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def spell(prob: np.ndarray, words: list[bytes]) -> np.ndarray:
-    """Probability of each word's bytes and stop. Words too long for a double get the least positive one."""
+    """log10 probability of each word's bytes and stop; that of a long word is beyond a double."""
     cells, first = spelling_cells(words)
-    return np.maximum(np.exp(np.add.reduceat(np.log(prob[cells]), first)), np.finfo(float).tiny)
+    return np.add.reduceat(np.log10(prob[cells]), first, dtype=float)
 
 
 def seat(customers: np.ndarray, weight: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -180,7 +181,7 @@ def train(texts: DataFrame, sweeps: int = 4, keep: int = 2, seed: int = 7) -> Mo
 
     def seated(batch: pa.RecordBatch, prob: np.ndarray, tables: float, rng: np.random.Generator):
         spelled = [w.as_py() for w in batch.column(0)]
-        weight = (WORD_STRENGTH + WORD_DISCOUNT * tables) * spell(prob, spelled)
+        weight = (WORD_STRENGTH + WORD_DISCOUNT * tables) * 10.0 ** spell(prob, spelled)
         return spelled, seat(batch.column(1).to_numpy(), weight, WORD_DISCOUNT, rng)
 
     for sweep in range(sweeps):
@@ -244,7 +245,8 @@ def score_texts(docs: DataFrame, model: Model, frequent: int = 2_000_000) -> Dat
 
     def logs(n, tables, spelled):
         base = np.log10((n + 1) / (every + vocabulary + 1))
-        return base, np.log10(np.maximum(n - WORD_DISCOUNT * tables, 0) / (WORD_STRENGTH + every) + new_share * spelled)
+        return base, np.log10(np.maximum(n - WORD_DISCOUNT * tables, 0) / (WORD_STRENGTH + every)
+                              + new_share * 10.0 ** spelled)
 
     kind = dict(docs.dtypes)["doc_id"]
     names = ["row", "doc_id", "is_word", "key", "spelled", "n_tokens", "n_known", "base_score", "score"]
@@ -253,7 +255,7 @@ def score_texts(docs: DataFrame, model: Model, frequent: int = 2_000_000) -> Dat
         keys, counts, tables, packed = shared.value
         prob = unpack(packed)
         known: dict[bytes, int] = {}
-        table = np.zeros((0, 4))  # base, score, whether frequent, spelling probability
+        table = np.zeros((0, 4))  # base, score, whether frequent, log10 of the spelling probability
         word_keys = np.zeros(0, np.int64)
         for batch in batches:
             done = 0
@@ -296,15 +298,17 @@ def score_texts(docs: DataFrame, model: Model, frequent: int = 2_000_000) -> Dat
              "base_score double, score double")
     words = model.words.select("key", F.lit(True).alias("is_word"), "n", "tables")
     n, times = F.coalesce("n", F.lit(0)), F.when(F.col("is_word"), F.col("n_tokens")).otherwise(0)
-    seen = F.greatest(n - WORD_DISCOUNT * F.coalesce("tables", F.lit(0.0)), F.lit(0.0)) / (WORD_STRENGTH + every)
+    seen = (n - WORD_DISCOUNT * F.col("tables")) / (WORD_STRENGTH + every)
+    # A new word has only its spelling, which stays a logarithm; beside a known word's own share a tiny one is nothing.
+    chance = F.when(n > 0, F.log10(seen + new_share * F.pow(F.lit(10.0), "spelled"))).otherwise(
+        F.col("spelled") + math.log10(new_share))
     return (rows.join(words, ["is_word", "key"], "left")
             .groupBy("row").agg(
                 F.max("doc_id").alias("doc_id"),
                 F.sum(F.when(~F.col("is_word"), F.col("n_tokens"))).alias("n_tokens"),
                 F.sum(F.col("n_known") + F.when(n > 0, times).otherwise(0)).alias("n_known"),
                 F.sum(F.col("base_score") + times * F.log10((n + 1) / (every + vocabulary + 1))).alias("base_score"),
-                F.sum(F.col("score") + F.when(F.col("is_word"), times * F.log10(seen + new_share * F.col("spelled")))
-                      .otherwise(0.0)).alias("score"))
+                F.sum(F.col("score") + F.when(F.col("is_word"), times * chance).otherwise(0.0)).alias("score"))
             .drop("row"))
 
 
@@ -312,7 +316,8 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of all documents by a model trained on six sevenths of them.
 
     Returns doc_id, held_out (true for the seventh left out of training),
-    n_tokens, n_known, train_tokens, base_score, score and perplexity (per token).
+    n_tokens, n_known, train_tokens, base_score, score and perplexity (per token;
+    infinite where it is beyond a double).
     """
     docs = documents(spark, folder)
     held_out = doc_remainder(F.col("doc_id"), 7) == 2
