@@ -1,7 +1,8 @@
 """Finding benchmark passages in documents.
 
 For every benchmark item, each window of a document with as many words as the
-item has gets a SimHash fingerprint of its five-word shingles. Fingerprints are
+item has gets a SimHash fingerprint of its five-word shingles; a document
+shorter than the item is one window. Fingerprints are
 matched through a multi-index: they are cut into eight blocks of eight bits,
 and two fingerprints within the radius agree in some block up to two bits, so
 looking up every block finds all of them. Candidates are then checked exactly,
@@ -102,11 +103,12 @@ class BenchmarkIndex:
         held = np.cumsum(np.bincount(known + 1, minlength=len(shingles) + 1))  # benchmark shingles before each place
         for size, group, prints, near in self.sizes if len(known) else []:
             # A window similar to an item has at least this share of its shingles from the benchmark; others need no fingerprint.
-            windows = np.flatnonzero(held[size:] - held[:-size] >= SIMILARITY * size)
+            width = min(size, len(shingles))
+            windows = np.flatnonzero(held[width:] - held[:-width] >= SIMILARITY * size)
             best: dict[int, tuple] = {}
             for i in range(0, len(windows), _WINDOWS):
                 starts = windows[i:i + _WINDOWS]
-                own = window_fingerprints(shingles, starts, size)
+                own = window_fingerprints(shingles, starts, width)
                 parts = own.view(np.uint8).reshape(-1, _BLOCKS)
                 candidate = np.zeros((len(starts), len(group)), bool)
                 for block in range(_BLOCKS):
@@ -114,10 +116,10 @@ class BenchmarkIndex:
                 row, item = np.nonzero(candidate)
                 bits = np.bitwise_count(own[row] ^ prints[item])
                 for start, k, distance in zip(*(x[bits <= RADIUS].tolist() for x in (starts[row], item, bits))):
-                    score = similarity(shingles[start:start + size], group[k][1])
+                    score = similarity(shingles[start:start + width], group[k][1])
                     if score >= SIMILARITY:
                         best[k] = min(best.get(k, (0.0,)), (-score, start, distance))
-            found += [(group[k][0], start, size + SHINGLE - 1, distance, -score)
+            found += [(group[k][0], start, width + SHINGLE - 1, distance, -score)
                       for k, (score, start, distance) in best.items()]
         return found
 
