@@ -45,6 +45,7 @@ FREEDOM = {
 UNKNOWN_FREEDOM = 0.5
 
 _EXPRESSION = re.compile(rb"spdx-license-identifier[ \t]*:[ \t]*([a-z0-9.+() \t-]*)")
+_TOKEN = re.compile(r"\s*([()]|[a-z0-9.+-]*[a-z0-9+])")
 _BINDS = {"or": 1, "and": 2, "with": 3}
 
 
@@ -54,6 +55,19 @@ def freedom(identifier: str) -> float:
     return FREEDOM[max(known, key=len)] if known else UNKNOWN_FREEDOM
 
 
+def leading_expression(line: str) -> str:
+    """A lower-case line up to the first token that cannot continue a complete expression, such as a comment's end."""
+    end = depth = 0
+    operand = True  # whether a licence or an opening bracket must come next
+    while token := _TOKEN.match(line, end):
+        if not operand and token[1] not in _BINDS and not (token[1] == ")" and depth):
+            break
+        depth += (token[1] == "(") - (token[1] == ")")
+        operand = token[1] == "(" or token[1] in _BINDS
+        end = token.end()
+    return line[:end]
+
+
 def evaluate(expression: str) -> tuple[set[str], float] | None:
     """Licences named in an expression and the freedom it grants; None if it is malformed.
 
@@ -116,7 +130,7 @@ def scanner():
         grants = [freedom(label) for label in base | more]
         if any(phrase == TAG for _, phrase in found):
             for match in _EXPRESSION.finditer(text.lower()):
-                value = evaluate(match[1].decode())
+                value = evaluate(leading_expression(match[1].decode()))
                 if value:
                     more |= value[0]
                     grants.append(value[1])
@@ -134,8 +148,8 @@ def scan_licenses(text: Column) -> Column:
     one starts (null if none); base_labels: their labels; labels: these and
     those of the other notices and of tag expressions, sorted and joined by
     commas; score: the least freedom that any notice or expression grants, 0
-    if there is none. Null counts as an empty text. A malformed expression
-    adds nothing.
+    if there is none. Null counts as an empty text. An expression ends where the
+    text cannot continue it; a malformed one adds nothing.
     """
 
     @F.pandas_udf("n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
