@@ -1,7 +1,8 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-Tokens sit in a restaurant whose dishes are words. A new table orders its word
-from the restaurants below, which spell it byte by byte: each context of up to
+Tokens sit in the restaurant of the word before them, whose dishes are words. A
+new table orders its word from the restaurant of all words, and a new table
+there from the restaurants that spell it byte by byte: each context of up to
 three bytes is a restaurant, and its parent is the context without its first
 byte. Seats are sampled by Gibbs sweeps: every word's customers are seated
 anew given the spelling probabilities, and their tables become the customers
@@ -23,11 +24,13 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msglake.llm.text import LOWER_ASCII, doc_remainder, documents, portions, utf8
+from msglake.llm.word_contexts import (BLOCK_TOKENS, CONTEXT_DISCOUNT, CONTEXT_STRENGTH, Chances, codes, count_tables, deal,
+                                       gather, merge, packed, pair_ids, unsqueeze, with_chances)
 
 ORDER = 3  # bytes of context
 _STOP = 256  # the symbol after a word's last byte
@@ -35,6 +38,7 @@ _SYMBOLS = 257
 _CLASSES = 32  # a context byte counts by its low five bits: a to z differ, other bytes share restaurants with them
 WORD_DISCOUNT, WORD_STRENGTH = 0.7, 1.0
 BYTE_DISCOUNT, BYTE_STRENGTH = 0.5, 1.0
+FREQUENT = 1_000_000  # words that every process knows by number
 _CACHE = 300_000
 
 
@@ -135,18 +139,31 @@ def unpack(packed: tuple) -> np.ndarray:
 
 @dataclass
 class Model:
-    """A trained model: its word table (key, n, tables), token and word totals, and spelling probabilities."""
+    """A trained model.
+
+    words has key, code, n, pull and chance of every word, pairs the seats in
+    each word's context, frequent the keys of the most frequent words; tokens
+    and types are totals, served and tables those of the restaurant of all words.
+    """
 
     words: DataFrame
+    pairs: DataFrame
+    frequent: np.ndarray
+    blocks: int
     tokens: int
     types: int
+    served: int
     tables: float
     spelling: tuple
 
     @property
     def new_share(self) -> float:
-        """Probability that a token comes from the spelling restaurants."""
-        return (WORD_STRENGTH + WORD_DISCOUNT * self.tables) / (WORD_STRENGTH + self.tokens)
+        """Probability that the restaurant of all words takes a word from the spelling restaurants."""
+        return new_share(self.served, self.tables)
+
+
+def new_share(served: int, tables: float) -> float:
+    return (WORD_STRENGTH + WORD_DISCOUNT * tables) / (WORD_STRENGTH + served)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -169,11 +186,87 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_keys(words: DataFrame) -> np.ndarray:
+    """The sorted keys of the most frequent words, ``FREQUENT`` at most."""
+    sizes = words.groupBy("n").agg(F.count("*").alias("types")).toArrow().to_pandas().sort_values("n", ascending=False)
+    rest = sizes["n"][sizes["types"].cumsum() > FREQUENT]
+    chosen = words.where(F.col("n") > int(rest.max() if len(rest) else 0)).select("key").toArrow().to_pandas()
+    return np.sort(chosen["key"].to_numpy(np.int64))
+
+
+def count_pairs(texts: DataFrame, frequent: Broadcast, blocks: int) -> DataFrame:
+    """The pairs of neighbours in the column ``text`` (UTF-8), by block."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[bytes, int] = {}
+        for batch in batches:
+            for part in portions(batch.column(0).to_pylist(), 4_000_000):
+                flat = list(chain.from_iterable(map(tokens, part)))
+                if len(known) > _CACHE:
+                    known.clear()
+                new = list(set(flat).difference(known))
+                known.update(zip(new, codes(np.array([word_key(w) for w in new], np.int64), frequent.value).tolist()))
+                word = np.fromiter(map(known.__getitem__, flat), np.int64, len(flat))
+                block, data = zip(*deal(word, np.zeros_like(word), blocks))
+                yield pa.RecordBatch.from_arrays([pa.array(block, pa.int32()), pa.array(data, pa.binary())], ["block", "data"])
+
+    return merge(texts.select("text").mapInArrow(run, "block int, data binary"))
+
+
+def frequent_chances(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """pull and chance of the frequent words, by code."""
+    table = words.where("code >= 0").select("code", "pull", "chance").toArrow().to_pandas().sort_values("code")
+    return table["pull"].to_numpy(), table["chance"].to_numpy()
+
+
+def seat_pairs(pairs: DataFrame, words: DataFrame, seed: int) -> DataFrame:
+    """Seat every context's customers anew, given what ``words`` says of its words."""
+    shared = words.sparkSession.sparkContext.broadcast(frequent_chances(words))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chances = Chances(shared.value)
+        for batch in batches:
+            for block, kind, data, rare in zip(*(batch.column(k).to_pylist() for k in (0, 1)), batch.column(2), batch.column(3)):
+                if kind == 0:
+                    chances.learn(block, rare)
+                    continue
+                before, word, n, _ = unsqueeze(data.as_py(), 4)
+                pull = chances.new_table(block, before, word)
+                yield packed(block, before, word, n, seat(n, pull, CONTEXT_DISCOUNT, np.random.default_rng((seed, block))))
+
+    return gather(with_chances(pairs, words), "kind").mapInArrow(run, "block int, data binary")
+
+
 def train(texts: DataFrame, sweeps: int = 4, keep: int = 2, seed: int = 7) -> Model:
-    """Fit the model on every row of ``texts`` (column ``text``, UTF-8), averaging the last ``keep`` sweeps."""
-    words = count_words(texts).checkpoint()
+    """Fit the model on every row of ``texts`` (column ``text``, UTF-8), averaging the last ``keep`` sweeps.
+
+    Contexts start with one table for each word and are seated anew halfway.
+    """
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("key", pa.array([word_key(w.as_py()) for w in batch.column(0)], pa.int64()))
+
+    words = count_words(texts).mapInArrow(keyed, "word binary, n long, key long").checkpoint()
     total, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     context = words.sparkSession.sparkContext
+    frequent = frequent_keys(words)
+    listed = context.broadcast(frequent)
+    parts = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = parts * (1 + total // (parts * BLOCK_TOKENS))
+    pairs = count_pairs(texts, listed, blocks).checkpoint()
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("code", pa.array(codes(batch.column(2).to_numpy(), listed.value)))
+
+    def with_tables(pairs: DataFrame) -> tuple[DataFrame, int]:
+        """The words as customers of the restaurant of all words, and the number of these."""
+        customers = (words.mapInArrow(coded, "word binary, n long, key long, code long").join(count_tables(pairs), "code")
+                     .select("word", "served", "key", "code", "n", "opened").checkpoint())
+        return customers, customers.agg(F.coalesce(F.sum("served"), F.lit(0))).first()[0]
+
+    customers, served = with_tables(pairs)
     prob = [np.full((_CLASSES ** order, _SYMBOLS), 1 / _SYMBOLS, np.float32) for order in range(ORDER + 1)]
     taken = [np.zeros(len(p)) for p in prob]
     mean, tables, rng = [np.zeros_like(p) for p in prob], float(types), np.random.default_rng(seed)
@@ -181,25 +274,52 @@ def train(texts: DataFrame, sweeps: int = 4, keep: int = 2, seed: int = 7) -> Mo
 
     def seated(batch: pa.RecordBatch, prob: np.ndarray, tables: float, rng: np.random.Generator):
         spelled = [w.as_py() for w in batch.column(0)]
-        weight = (WORD_STRENGTH + WORD_DISCOUNT * tables) * 10.0 ** spell(prob, spelled)
-        return spelled, seat(batch.column(1).to_numpy(), weight, WORD_DISCOUNT, rng)
+        chance = 10.0 ** spell(prob, spelled)
+        return spelled, chance, seat(batch.column(1).to_numpy(), (WORD_STRENGTH + WORD_DISCOUNT * tables) * chance, WORD_DISCOUNT, rng)
+
+    def known_words(sweep: int, spelling: tuple) -> tuple[DataFrame, float]:
+        """What the model says of every word, from ``keep`` seatings, and the tables of all words."""
+        shared = context.broadcast((spelling, tables))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            prob, tables = unpack(shared.value[0]), shared.value[1]
+            rng = np.random.default_rng((seed, sweep, TaskContext.get().partitionId()))
+            for batch in batches:
+                if batch.num_rows:
+                    draws = [seated(batch, prob, tables, rng) for _ in range(keep)]
+                    yield pa.RecordBatch.from_arrays(
+                        [*batch.columns[1:], pa.array(np.mean([t for _, _, t in draws], axis=0)), pa.array(draws[0][1])],
+                        ["served", "key", "code", "n", "opened", "tables", "spelled"])
+
+        table = customers.mapInArrow(run, "served long, key long, code long, n long, opened long, tables double, "
+                                          "spelled double").checkpoint()
+        shared.destroy()
+        opened = table.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
+        return table.select(
+            "key", "code", "n", (CONTEXT_STRENGTH + CONTEXT_DISCOUNT * F.col("opened")).alias("pull"),
+            ((F.col("served") - WORD_DISCOUNT * F.col("tables")) / (WORD_STRENGTH + served)
+             + new_share(served, opened) * F.col("spelled")).alias("chance")), opened
 
     for sweep in range(sweeps):
+        if sweep and sweep == sweeps // 2:
+            pairs = seat_pairs(pairs, known_words(sweeps + 1, pack(prob, seen))[0], seed).checkpoint()
+            customers, served = with_tables(pairs)
         shared = context.broadcast((pack(prob, seen), tables))
 
-        def customers(batches: Iterator[pa.RecordBatch], sweep=sweep, shared=shared) -> Iterator[pa.RecordBatch]:
+        def cells_served(batches: Iterator[pa.RecordBatch], sweep=sweep, shared=shared) -> Iterator[pa.RecordBatch]:
             prob, tables = unpack(shared.value[0]), shared.value[1]
             rng = np.random.default_rng((seed, sweep, TaskContext.get().partitionId()))
             for batch in batches:
                 if batch.num_rows:
-                    spelled, own = seated(batch, prob, tables, rng)
+                    spelled, _, own = seated(batch, prob, tables, rng)
                     cells, first = spelling_cells(spelled)
                     cell, at = np.unique(cells, return_inverse=True)
                     n = np.bincount(at, np.repeat(own, np.diff(np.append(first, len(cells))))).astype(np.int64)
                     yield pa.RecordBatch.from_arrays([pa.array(np.append(cell, -1)), pa.array(np.append(n, own.sum()))],
                                                      ["cell", "n"])
 
-        sums = words.mapInArrow(customers, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+        sums = (customers.mapInArrow(cells_served, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+                .toArrow().to_pandas())
         letters = sums[sums["cell"] >= 0]
         tables = float(sums["n"][sums["cell"] < 0].sum())
         dense = np.zeros(prob[-1].size, np.int64)
@@ -210,21 +330,8 @@ def train(texts: DataFrame, sweeps: int = 4, keep: int = 2, seed: int = 7) -> Mo
             mean = [m + p / keep for m, p in zip(mean, prob)]
         seen = np.flatnonzero(dense.reshape(-1, _SYMBOLS).any(axis=1))
     spelling = pack(mean, seen)
-    shared = context.broadcast((spelling, tables))
-
-    def final(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prob, tables = unpack(shared.value[0]), shared.value[1]
-        rng = np.random.default_rng((seed, sweeps, TaskContext.get().partitionId()))
-        for batch in batches:
-            if batch.num_rows:
-                draws = [seated(batch, prob, tables, rng) for _ in range(keep)]
-                mean_tables = np.mean([t for _, t in draws], axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(map(word_key, draws[0][0]), pa.int64()), batch.column(1),
-                                                  pa.array(mean_tables)], ["key", "n", "tables"])
-
-    table = words.mapInArrow(final, "key long, n long, tables double").checkpoint()
-    shared.destroy()
-    return Model(table, total, types, table.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0], spelling)
+    table, tables = known_words(sweeps, spelling)
+    return Model(table, pairs, frequent, blocks, total, types, served, tables, spelling)
 
 
 def score_texts(docs: DataFrame, model: Model, frequent: int = 2_000_000) -> DataFrame:
@@ -232,37 +339,41 @@ def score_texts(docs: DataFrame, model: Model, frequent: int = 2_000_000) -> Dat
 
     Returns doc_id, n_tokens, n_known (tokens seen in training), base_score
     (log10 probability under add-one word counts) and score (the model's log10
-    probability of the text).
-
-    Words with more than one ``frequent``-th of all training tokens, which are
-    fewer than ``frequent``, are broadcast and scored where the text is read.
-    The others are joined with the word table.
+    probability of the text, each word given the one before).
+
+    A word that never followed the one before has the product of what that
+    one leaves to new tables and the word's own chance, so the score is a sum
+    over words, and a gain for each pair seen in training. Words with more than
+    one ``frequent``-th of all training tokens, which are fewer than
+    ``frequent``, are broadcast and scored where the text is read. The others
+    are joined with the word table, and pairs are sent to the blocks that have
+    their seats.
     """
     spark = docs.sparkSession
-    head = model.words.where(F.col("n") * frequent > model.tokens).toPandas().sort_values("key")
-    shared = spark.sparkContext.broadcast((*(head[c].to_numpy() for c in ("key", "n", "tables")), model.spelling))
-    every, vocabulary, new_share = model.tokens, model.types, model.new_share
-
-    def logs(n, tables, spelled):
-        base = np.log10((n + 1) / (every + vocabulary + 1))
-        return base, np.log10(np.maximum(n - WORD_DISCOUNT * tables, 0) / (WORD_STRENGTH + every)
-                              + new_share * 10.0 ** spelled)
+    every, vocabulary, blocks = model.tokens, model.types, model.blocks
+    words = model.words.select("key", F.lit(True).alias("is_word"), "n", F.log10((F.col("n") + 1) / (every + vocabulary + 1)).alias("base"), (
+        F.log10(F.col("pull") / (CONTEXT_STRENGTH + F.col("n"))) + F.log10("chance")).alias("own"))
+    head = words.where(F.col("n") * frequent > every).toArrow().to_pandas().sort_values("key")
+    shared = spark.sparkContext.broadcast((*(head[c].to_numpy() for c in ("key", "base", "own")), model.spelling, model.frequent))
+    chances = spark.sparkContext.broadcast(frequent_chances(model.words))
 
     kind = dict(docs.dtypes)["doc_id"]
     names = ["row", "doc_id", "is_word", "key", "spelled", "n_tokens", "n_known", "base_score", "score"]
+    plain = (f"row long, doc_id {kind}, is_word boolean, key long, spelled double, n_tokens long, n_known long, "
+             "base_score double, score double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, tables, packed = shared.value
-        prob = unpack(packed)
+        keys, bases, owns, packed_spelling, listed = shared.value
+        prob = unpack(packed_spelling)
         known: dict[bytes, int] = {}
         table = np.zeros((0, 4))  # base, score, whether frequent, log10 of the spelling probability
-        word_keys = np.zeros(0, np.int64)
+        word_keys = word_codes = np.zeros(0, np.int64)
         for batch in batches:
             done = 0
             for part in portions(batch.column(2).to_pylist()):
                 if len(known) > _CACHE:
                     known.clear()
-                    table, word_keys = table[:0], word_keys[:0]
+                    table, word_keys, word_codes = table[:0], word_keys[:0], word_codes[:0]
                 runs = [tokens(text) for text in part]
                 new = sorted(set(chain.from_iterable(runs)).difference(known))
                 if new:
@@ -270,9 +381,10 @@ def score_texts(docs: DataFrame, model: Model, frequent: int = 2_000_000) -> Dat
                     key, spelled = np.array([word_key(w) for w in new], np.int64), spell(prob, new)
                     at = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
                     found = keys[at] == key if len(keys) else np.zeros(len(key), bool)
-                    base, score = logs(counts[at], tables[at], spelled) if len(keys) else (spelled, spelled)
+                    base, score = (bases[at], owns[at]) if len(keys) else (spelled, spelled)
                     table = np.concatenate([table, np.stack([base * found, score * found, found, spelled], axis=1)])
                     word_keys = np.concatenate([word_keys, key])
+                    word_codes = np.concatenate([word_codes, codes(key, listed)])
                 size = [len(r) for r in runs]
                 index = np.fromiter(map(known.__getitem__, chain.from_iterable(runs)), np.int64, sum(size))
                 sums = np.add.reduceat(table[index, :3], np.cumsum(size) - size)
@@ -283,32 +395,66 @@ def score_texts(docs: DataFrame, model: Model, frequent: int = 2_000_000) -> Dat
                 own, rows = len(runs), len(runs) + len(pair)
                 fill = np.zeros(len(pair))
                 ids = batch.column(0).take(pa.array(doc + done))
+                first = ids[0].as_py()
                 yield pa.RecordBatch.from_arrays([
                     ids, batch.column(1).take(pa.array(doc + done)), pa.array(np.arange(rows) >= own),
                     pa.array(np.concatenate([ids.to_numpy()[:own], word_keys[word]])),
                     pa.array(np.concatenate([np.zeros(own), table[word, 3]])),
                     pa.array(np.concatenate([size, n]).astype(np.int64)),
                     pa.array(np.concatenate([sums[:, 2], fill]).astype(np.int64)),
-                    pa.array(np.concatenate([sums[:, 0], fill])), pa.array(np.concatenate([sums[:, 1], fill]))], names)
+                    pa.array(np.concatenate([sums[:, 0], fill])), pa.array(np.concatenate([sums[:, 1], fill])),
+                    pa.array((np.arange(rows) % blocks).astype(np.int32)), pa.array(np.full(rows, 3, np.int32)),
+                    pa.nulls(rows, pa.binary())], [*names, "block", "kind", "data"])
+                block, data = zip(*deal(word_codes[index], owner, blocks))
+                k = len(block)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(k, first)), pa.nulls(k, batch.column(1).type), pa.array(np.zeros(k, bool)),
+                    pa.array(np.full(k, first)), *(pa.nulls(k, t) for t in (pa.float64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())),
+                    pa.array(block, pa.int32()), pa.array(np.full(k, 2, np.int32)), pa.array(data, pa.binary())],
+                    [*names, "block", "kind", "data"])
                 done += len(runs)
 
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace each portion's pairs by the gains of its texts; a row of kind 3 stays as it is."""
+        given, held, ids, gain = Chances(chances.value), -1, np.zeros(0, np.uint64), np.zeros(0)
+        for batch in batches:
+            kinds, blocks = (batch.column(name).to_numpy() for name in ("kind", "block"))
+            data, gains = batch.column("data"), [None] * batch.num_rows
+            for i in np.flatnonzero(kinds < 3).tolist():
+                if kinds[i] == 0:
+                    given.learn(blocks[i], batch.column("rare")[i])
+                elif kinds[i] == 1:
+                    before, word, n, tables = unsqueeze(data[i].as_py(), 4)
+                    ids, held = pair_ids(before, word), blocks[i]
+                    order = np.argsort(ids)
+                    ids, gain = ids[order], np.log10(1 + (n - CONTEXT_DISCOUNT * tables) / given.new_table(held, before, word))[order]
+                elif held == blocks[i]:
+                    before, word, owner, n = unsqueeze(data[i].as_py(), 4)
+                    own = pair_ids(before, word)
+                    at = np.minimum(np.searchsorted(ids, own), len(ids) - 1)
+                    gains[i] = np.bincount(owner, np.where(ids[at] == own, gain[at] * n, 0)).astype(np.float32)
+            kept = pa.array(np.flatnonzero((kinds == 3) | [g is not None for g in gains]))
+            out = batch.select(names).append_column("gains", pa.array(gains, pa.list_(pa.float32())))
+            yield out.take(kept)
+
     # A document's own row rides along under its row number, which joins with no word.
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", utf8(F.col("text"))).mapInArrow(
-        run, f"row long, doc_id {kind}, is_word boolean, key long, spelled double, n_tokens long, n_known long, "
-             "base_score double, score double")
-    words = model.words.select("key", F.lit(True).alias("is_word"), "n", "tables")
+        run, f"{plain}, block int, kind int, data binary")
+    rows = gather(rows.unionByName(with_chances(model.pairs, model.words), allowMissingColumns=True), "kind").mapInArrow(
+        answer, f"{plain}, gains array<float>")
     n, times = F.coalesce("n", F.lit(0)), F.when(F.col("is_word"), F.col("n_tokens")).otherwise(0)
-    seen = (n - WORD_DISCOUNT * F.col("tables")) / (WORD_STRENGTH + every)
-    # A new word has only its spelling, which stays a logarithm; beside a known word's own share a tiny one is nothing.
-    chance = F.when(n > 0, F.log10(seen + new_share * F.pow(F.lit(10.0), "spelled"))).otherwise(
-        F.col("spelled") + math.log10(new_share))
+    # A new word has only its spelling, which stays a logarithm.
+    chance = F.coalesce("own", F.col("spelled") + math.log10(model.new_share))
+    # All gains of a portion lie together under its first row, so they are added up before they move again.
     return (rows.join(words, ["is_word", "key"], "left")
-            .groupBy("row").agg(
+            .select("*", F.posexplode_outer("gains").alias("place", "gain"))
+            .groupBy((F.col("row") + F.coalesce("place", F.lit(0))).alias("row")).agg(
                 F.max("doc_id").alias("doc_id"),
                 F.sum(F.when(~F.col("is_word"), F.col("n_tokens"))).alias("n_tokens"),
                 F.sum(F.col("n_known") + F.when(n > 0, times).otherwise(0)).alias("n_known"),
-                F.sum(F.col("base_score") + times * F.log10((n + 1) / (every + vocabulary + 1))).alias("base_score"),
-                F.sum(F.col("score") + F.when(F.col("is_word"), times * chance).otherwise(0.0)).alias("score"))
+                F.sum(F.col("base_score") + times * F.coalesce("base", F.lit(-math.log10(every + vocabulary + 1)))).alias("base_score"),
+                F.sum(F.coalesce("gain", F.lit(0.0)) + F.coalesce("score", F.lit(0.0))
+                      + F.when(F.col("is_word"), times * chance).otherwise(0.0)).alias("score"))
             .drop("row"))
 
 
