@@ -9,7 +9,6 @@ merges one by one, in time linear in the word's length.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 import re
@@ -165,7 +164,6 @@ class Codec:
         self.mark = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         top = max(vocabulary.text_of) + 1
         self.tokens = Table([vocabulary.text_of.get(i, b"") + b" " for i in range(top)])
-        self.numbers = Table([b"%d " % i for i in range(top)])
         # Ids as packed 32-bit numbers: small, and quick to join.
         self.words: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
@@ -199,10 +197,6 @@ class Codec:
         """UTF-8 text of the ids: their tokens, joined by one space."""
         return self.tokens.join(ids)[:-1]
 
-    def numerals(self, ids: np.ndarray) -> bytes:
-        """The ids in decimal, joined by one space."""
-        return self.numbers.join(ids)[:-1]
-
 
 def read_file(path: str) -> str:
     """The text of a tokenizer file."""
@@ -231,26 +225,34 @@ def encode(path: str, docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", utf8(F.col("text"))).mapInArrow(run, f"doc_id {kind}, ids array<int>")
 
 
-def round_trip(path: str, docs: DataFrame) -> DataFrame:
-    """Encode and decode each row's ``text``: doc_id, n_tokens, and SHA-256 digests of the ids and the decoded text."""
-    shared = share(docs.sparkSession, read_file(path))
+def decode(path: str, rows: DataFrame) -> DataFrame:
+    """The text of each row's ``ids``, as ``encode`` gives them: doc_id, text. Null ids count as none."""
+    shared = share(rows.sparkSession, read_file(path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = made_once(shared, Codec)
         for batch in batches:
-            counts, ids_digests, text_digests = [], [], []
-            for text in batch.column(1):
-                ids = codec.encode(text.as_py())
-                counts.append(len(ids))
-                ids_digests.append(hashlib.sha256(codec.numerals(ids)).hexdigest())
-                text_digests.append(hashlib.sha256(codec.decode(ids)).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()),
-                 pa.array(text_digests, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            start, size, texts = 0, 0, []
+            for row, ids in enumerate(batch.column(1), 1):
+                texts.append(codec.decode(ids.values.to_numpy()))
+                size += len(ids)
+                if size > _SENT or row == batch.num_rows:
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).slice(start, row - start), pa.array(texts, pa.string())], ["doc_id", "text"])
+                    start, size, texts = row, 0, []
 
-    kind = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", utf8(F.col("text"))).mapInArrow(
-        run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    kind = dict(rows.dtypes)["doc_id"]
+    ids = F.coalesce(F.col("ids"), F.array().cast("array<int>")).alias("ids")
+    return rows.select("doc_id", ids).mapInArrow(run, f"doc_id {kind}, text string")
+
+
+def round_trip(path: str, docs: DataFrame) -> DataFrame:
+    """Encode and decode each row's ``text``: doc_id, n_tokens, and SHA-256 digests of the ids and the decoded text."""
+    numerals = F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary")
+    # What is known of the ids rides along in the place of the row's id.
+    known = F.struct("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(numerals, 256).alias("ids_sha256"))
+    return decode(path, encode(path, docs).select(known.alias("doc_id"), "ids")).select(
+        "doc_id.*", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def bpe_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
