@@ -69,7 +69,7 @@ def _publish_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             out["error"].append(error)
             out["size"].append(None if data is None else len(data))
             out["md5_hash"].append(None if data is None else base64.b64encode(hashlib.md5(data).digest()).decode())
-            out["content"].append(data)
+            out["content"].append(r["content"] if data is None else data)
         yield pa.RecordBatch.from_pydict(out, schema=_PUBLISH_ARROW)
 
 
@@ -77,7 +77,7 @@ def prepare_uploads(pending: DataFrame) -> DataFrame:
     """Compress pending plain files (``path, target, needs_compression, content``) and hash them, one row per file.
 
     Output: ``path, target, ok, error, size, md5_hash, content``; a file that
-    cannot be read or compressed has ``ok`` false and an error.
+    cannot be read or compressed has ``ok`` false, an error and its content as it was.
     """
     return pending.select("path", "target", "needs_compression", "content").mapInArrow(
         _publish_batches,

@@ -9,11 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from msglake import tables
+from msglake.plans import catalog as PC
 from msglake.session import run_folder
 from msglake.streaming import pipeline as SP
+from msglake.streaming import publishing as PB
 
 # A pattern rather than a path: it also matches a table stored as one file.
 FEED_FILES = "gossip_feed.parque[t]"
+ARCHIVE_FILES = "archive_files.parque[t]"
 
 
 def feed_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -72,3 +76,31 @@ def archive_stream(spark: SparkSession, root: str, dest: str | None = None, rota
     query.awaitTermination()
     SP.seal_open_archives(spark, f"{out}/archive")
     return SP.written_files(spark, f"{out}/archive")
+
+
+def publish_continuously(spark: SparkSession, root: str, dest: str | None = None,
+                         base_url: str = PC.DEFAULT_BASE_URL) -> DataFrame:
+    """Publish archive files as they appear in the folders, and report where each one stands.
+
+    Store, manifest and cycle summaries stay in ``dest``; a further run there
+    takes only new files and those that failed.
+    """
+    out = dest or run_folder(spark, "publish_continuously")
+    files = tables.load(spark, root, "archive_files", "path", "size", "modified", "is_symlink", "content")
+    arriving = spark.readStream.schema(files.schema).parquet(f"{root.rstrip('/')}/{ARCHIVE_FILES}")
+    PB.publish_stream(arriving, PC.manifest_paths(spark, root), out, base_url).awaitTermination()
+    return PB.publishing_state(files.drop("content"), out)
+
+
+# --- The same result in SQL --------------------------------------------------
+
+PUBLISH_CONTINUOUSLY_SQL = r"""
+WITH tracked AS (""" + PC.MANIFEST_PATHS_SQL + r"""),
+pending AS (
+  SELECT path, content, split_part(path, '/', 1) || '/daily/' || regexp_extract(path, '[^/]*$')
+         || CASE WHEN ends_with(path, '.gsp') THEN '.bz2' ELSE '' END AS target
+  FROM archive_files
+  WHERE NOT is_symlink AND regexp_matches(path, '^[^/]+/annex/daily/gossip-[^/]*\.gsp(\.bz2)?$'))
+SELECT path, target, content IS NOT NULL AS published, target IN (SELECT path FROM tracked) AS already_tracked,
+       CASE WHEN content IS NULL THEN 'OSError: file is unreadable: no content' END AS error
+FROM pending"""

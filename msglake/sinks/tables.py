@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def replace_partitions(df: DataFrame, path: str, *partitions: str) -> None:
+    """Write ``df`` to the table at ``path``; of what is there, only partitions that ``df`` has rows for are replaced."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partitions).parquet(path))
+
+
 def write_table(df: DataFrame, folder: str, name: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` to ``<folder>/<name>`` and return the table as read back."""
     path = f"{folder.rstrip('/')}/{name}"

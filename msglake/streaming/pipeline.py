@@ -35,7 +35,7 @@ from msglake.operators import messages as P
 from msglake.operators import metrics as MT
 from msglake.session import use_utc
 from msglake.sinks.archives import frame_archives
-from msglake.sinks.tables import exists
+from msglake.sinks.tables import exists, replace_partitions
 
 FEED_SCHEMA = "seq long, shard int, received_at timestamp, sent_at timestamp, payload binary"
 
@@ -72,11 +72,6 @@ def dedup_stream(raw: DataFrame) -> DataFrame:
     return D.with_digest(P.clean_messages(raw)).dropDuplicates(["digest"])
 
 
-def _overwrite_partitions(df: DataFrame, path: str, *partitions: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions).parquet(path))
-
-
 def _read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     if not exists(spark, path):
         return None
@@ -93,12 +88,12 @@ def process_batch(raw: DataFrame, batch_id: int, out: str, rotation: str = "hour
             F.struct(F.col("incoming").alias("dedup_incoming"), F.col("invalid").alias("dedup_invalid"),
                      "protobuf_stripped", "unique", "duplicates").alias("d")).scalar()
         counters = MT.ingest_counters(raw).select("*", dedup.alias("d")).select("*", "d.*").drop("d")
-        _overwrite_partitions(counters.withColumn("batch_id", F.lit(batch_id)), paths[COUNTERS], "batch_id")
+        replace_partitions(counters.withColumn("batch_id", F.lit(batch_id)), paths[COUNTERS], "batch_id")
 
         history = _read_before(spark, paths[HISTORY], batch_id)
         unique = D.dedup_against_history(P.clean_messages(raw), history)
         unique = unique.select(*[c for c in D.HISTORY_COLUMNS if c != "batch_id"], "shard")
-        _overwrite_partitions(unique.withColumn("batch_id", F.lit(batch_id)), paths[HISTORY], "batch_id")
+        replace_partitions(unique.withColumn("batch_id", F.lit(batch_id)), paths[HISTORY], "batch_id")
         new = spark.read.parquet(paths[HISTORY]).filter(F.col("batch_id") == batch_id)
 
         _stage(A.assign_archive(new, rotation), out, batch_id)
@@ -112,9 +107,9 @@ def _stage(bucketed: DataFrame, out: str, batch_id: int) -> None:
     day = F.date_format("bucket_start", "yyyy-MM-dd")
     staged = bucketed.select("seq", "received_at", "msg", "bucket_start", "archive_name",
                              day.alias("bucket_day"), F.lit(batch_id).alias("batch_id"))
-    _overwrite_partitions(staged, f"{out.rstrip('/')}/{STAGING}", "bucket_day", "batch_id")
+    replace_partitions(staged, f"{out.rstrip('/')}/{STAGING}", "bucket_day", "batch_id")
     index = bucketed.select("archive_name", "bucket_start", day.alias("bucket_day")).distinct()
-    _overwrite_partitions(index.withColumn("batch_id", F.lit(batch_id)), f"{out.rstrip('/')}/{BUCKETS}", "batch_id")
+    replace_partitions(index.withColumn("batch_id", F.lit(batch_id)), f"{out.rstrip('/')}/{BUCKETS}", "batch_id")
 
 
 def _seal(spark: SparkSession, out: str, batch_id: int, closing: bool = False) -> None:
@@ -147,7 +142,7 @@ def _seal(spark: SparkSession, out: str, batch_id: int, closing: bool = False) -
     staged = spark.read.parquet(f"{root}/{STAGING}").filter(F.col("bucket_day").isin(days))
     rows = staged.join(pending.drop("bucket_day"), ["archive_name", "batch_id"])
     parts = frame_archives(rows).withColumns({"through": F.lit(batch_id).cast("long"), "seal": F.lit(seal)})
-    _overwrite_partitions(parts, f"{root}/{FILES}", "seal")
+    replace_partitions(parts, f"{root}/{FILES}", "seal")
 
 
 def seal_open_archives(spark: SparkSession, out: str) -> None:
