@@ -118,8 +118,9 @@ def _seal(spark: SparkSession, out: str, batch_id: int, closing: bool = False) -
     A bucket is closed once a newer one exists, or at the end (``closing``).
     Each written part records the last batch it covers, so rows that come for a
     bucket later on are appended to its file as further parts. A seal at the
-    end has a name of its own, which no micro-batch replaces. Only the days
-    with rows to write are read from the staging table.
+    end has a name of its own, which no micro-batch replaces; a batch that is
+    replayed after it leaves out the rows it covers. Only the days with rows to
+    write are read from the staging table.
     """
     root = out.rstrip("/")
     seal = f"{batch_id:012d}" + ("-end" if closing else "")
@@ -128,7 +129,7 @@ def _seal(spark: SparkSession, out: str, batch_id: int, closing: bool = False) -
     if not closing:
         pending = pending.filter(F.col("bucket_start") < index.agg(F.max("bucket_start")).scalar())
     if exists(spark, f"{root}/{FILES}"):
-        written = (spark.read.schema(FILES_SCHEMA).parquet(f"{root}/{FILES}").filter(F.col("seal") < seal)
+        written = (spark.read.schema(FILES_SCHEMA).parquet(f"{root}/{FILES}").filter(F.col("seal") != seal)
                    .groupBy(F.col("path").alias("archive_name"))
                    .agg(F.max("through").alias("through"), (F.max("part") + 1).alias("parts_before")))
         pending = pending.join(written, "archive_name", "left")

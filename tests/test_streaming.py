@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from msglake.operators import archive as A
@@ -165,3 +166,36 @@ def test_feed_stored_as_a_folder(spark, root, tmp_path):
     feed = spark.read.parquet(f"{root}/gossip_feed.parquet")
     feed.repartition(3).write.parquet(str(tmp_path / "gossip_feed.parquet"))
     assert J.ingest_stream(spark, str(tmp_path), dest=str(tmp_path / "out")).count() == feed.count()
+
+
+def test_replay_after_a_shutdown_archives_once(spark, tmp_path, monkeypatch):
+    """A batch stops after staging, the open files are sealed, then the batch is replayed. Messages are made up."""
+    out, feed = str(tmp_path / "out"), str(tmp_path / "feed")
+    schema = "seq long, received_at timestamp, msg binary"
+
+    def run():
+        SP.archive_stream(spark.readStream.schema(schema).parquet(feed), out).awaitTermination()
+
+    _unique(spark, [(1, 1, 0, b"one"), (2, 2, 0, b"two"), (3, 2, 1, b"three")]).coalesce(1).write.parquet(feed)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(SP, "_seal", lambda *args: 1 / 0)
+        with pytest.raises(Exception, match="division by zero"):
+            run()
+    SP.seal_open_archives(spark, out)
+    assert _messages(spark, out) == [b"one", b"three", b"two"]
+    run()
+    _unique(spark, [(4, 2, 5, b"four"), (5, 3, 0, b"five")]).coalesce(1).write.mode("append").parquet(feed)
+    run()
+    SP.seal_open_archives(spark, out)
+    assert _messages(spark, out) == sorted([b"one", b"two", b"three", b"four", b"five"])
+
+
+def test_message_bytes_move_once(spark, tmp_path):
+    """Between the staged rows and the parts of a file stands one shuffle."""
+    from msglake.sinks.archives import frame_archives
+    rows = A.assign_archive(_unique(spark, [(i, 1, i % 60, bytes([i]) * 50) for i in range(200)]))
+    rows.write.parquet(str(tmp_path / "rows"))
+    parts = frame_archives(spark.read.parquet(str(tmp_path / "rows")), part_bytes=1_000)
+    plan = parts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert parts.count() > 5 and parts.agg(F.sum("messages")).first()[0] == 200
