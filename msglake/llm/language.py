@@ -25,7 +25,8 @@ from msglake.llm.text import doc_remainder, documents, made_once, portions, shar
 
 UNDETERMINED = "und"
 _MARK = "▁"  # stands before the first letter of every word in the vocabulary
-_RUN = re.compile(r"[^\W\d_]{1,40}")  # longer runs of letters are cut every 40 letters
+_RUN = re.compile(r"[^\W\d_]{1,30}")  # longer runs of letters are cut every 30 letters
+_LIFT = 1e9  # factor per character that keeps the probability of 30 rare letters within a double
 _ANY_CHARACTER = 1e-5  # an unknown piece may be any of so many characters
 _CACHE = 200_000  # words a task keeps scored before it starts afresh
 
@@ -81,8 +82,16 @@ def _sum_over(order: np.ndarray, depth: np.ndarray, target: np.ndarray):
         yield edge, at[runs], runs
 
 
+def _lifted(lattice: Lattice, prob: np.ndarray) -> np.ndarray:
+    """Piece probabilities times ``_LIFT`` per character.
+
+    All segmentations of a word have the same characters, so they are lifted alike.
+    """
+    return prob * _LIFT ** np.minimum(lattice.length, 31)[:, None]  # no longer piece fits into a word
+
+
 def forward(lattice: Lattice, words: list[str], prob: np.ndarray):
-    """Per boundary and language, the probability of everything before it, summed over segmentations."""
+    """Per boundary and language, the lifted probability of everything before it, summed over segmentations."""
     start, to, piece, depth, first, size = lattice.edges(words)
     total = np.zeros((int(size.sum()) + len(words), prob.shape[1]))
     total[first] = 1
@@ -91,8 +100,23 @@ def forward(lattice: Lattice, words: list[str], prob: np.ndarray):
     return total, (start, to, piece, depth, first, size)
 
 
+def word_logs(lattice: Lattice, words: list[str], lifted: np.ndarray) -> np.ndarray:
+    """Log probability of each word in each language, from lifted piece probabilities."""
+    total, (*_, first, size) = forward(lattice, words, lifted)
+    return np.log(total[first + size]) - size[:, None] * np.log(_LIFT)
+
+
+def letter_runs(word: str) -> list[str]:
+    """The runs of letters in what white space separates."""
+    found = _RUN.findall(word)
+    if not all(map(str.isalpha, found)):  # signs such as a raised two count as letters only for the pattern
+        found = "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
+    return found
+
+
 def expected_counts(lattice: Lattice, words: list[str], weight: np.ndarray, prob: np.ndarray) -> np.ndarray:
     """Expected uses of each piece per language over all segmentations; ``weight`` counts each word per language."""
+    prob = _lifted(lattice, prob)
     before, (start, to, piece, depth, first, size) = forward(lattice, words, prob)
     after = np.zeros_like(before)
     after[first + size] = 1
@@ -116,6 +140,7 @@ class LanguageModel:
         It keeps the words it has scored, up to a bound, for later texts and tasks.
         """
         lattice, names = Lattice(self.pieces), np.array([*self.languages, UNDETERMINED], object)
+        lifted, at_once = _lifted(lattice, self.prob), max(500, 80_000 // max(4, len(self.languages)))
         known: dict[str, int] = {}
         table = np.zeros((0, len(self.languages)))
 
@@ -123,11 +148,10 @@ class LanguageModel:
             """Score what white space separates: the sum over the runs of letters in it."""
             nonlocal table
             rows = [table]
-            for i in range(0, len(words), 20_000):
-                runs = [[r for r in _RUN.findall(word) if r.isalpha()] for word in words[i:i + 20_000]]
+            for i in range(0, len(words), at_once):
+                runs = [letter_runs(word) for word in words[i:i + at_once]]
                 flat = sorted(set(chain.from_iterable(runs)))
-                total, (*_, first, size) = forward(lattice, flat, self.prob)
-                logs, at = np.log(total[first + size]), {run: k for k, run in enumerate(flat)}
+                logs, at = word_logs(lattice, flat, lifted), {run: k for k, run in enumerate(flat)}
                 rows.append(np.zeros((len(runs), table.shape[1])))
                 of = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
                 np.add.at(rows[-1], of, logs[[at[run] for run in chain.from_iterable(runs)]])
@@ -152,18 +176,17 @@ class LanguageModel:
         return score
 
 
-def train(labelled: DataFrame, pieces: list[str], sample_per_language: int = 2_000, max_languages: int = 200,
-          rounds: int = 3) -> LanguageModel:
+def train(labelled: DataFrame, pieces: list[str], sample_per_language: int = 2_000, at_once: int = 200, rounds: int = 3) -> LanguageModel:
     """Fit piece probabilities on the columns ``text``, ``lang`` and ``doc_id`` of ``labelled``.
 
     Rows without text or language are left out. The fit reads about
     ``sample_per_language`` documents of each language, chosen by a hash of
-    ``doc_id`` (all, if there are fewer), and at most ``max_languages``
-    languages, the most frequent ones. Without any labelled row the model
-    knows no language and every prediction is ``und``.
+    ``doc_id`` (all, if there are fewer). Every labelled language is learned,
+    ``at_once`` of them in one pass. Without any labelled row the model knows no
+    language and every prediction is ``und``.
     """
     rows = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    sizes = rows.groupBy("lang").count().collect()
     languages = sorted(r["lang"] for r in sizes)
     if not languages:
         return LanguageModel([], pieces, np.zeros((len(pieces) + 1, 0)))
@@ -172,11 +195,17 @@ def train(labelled: DataFrame, pieces: list[str], sample_per_language: int = 2_0
                                   "lang string, share double")
     picked = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)), F.lit(0)) < F.col("share") * 1_000_000
     words = (rows.join(F.broadcast(share), "lang").where(picked)
-             .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{1,40})"), 1)).alias("word"))
+             .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{1,30})"), 1)).alias("word"))
              .groupBy("word", "lang").count()
              .groupBy("word").agg(F.collect_list(F.struct("lang", "count")).alias("uses"))
              .repartition(48)).checkpoint()  # the sample is bounded, and its words take long to cut up
-    index = {name: k for k, name in enumerate(languages)}
+    blocks = [languages[i:i + at_once] for i in range(0, len(languages), at_once)]
+    return LanguageModel(languages, pieces, np.concatenate([_fit(words, pieces, block, rounds) for block in blocks], axis=1))
+
+
+def _fit(words: DataFrame, pieces: list[str], languages: list[str], rounds: int) -> np.ndarray:
+    """Piece probabilities of some languages from ``words`` (word, uses per language)."""
+    spark, index = words.sparkSession, {name: k for k, name in enumerate(languages)}
     prob = np.full((len(pieces) + 1, len(languages)), 1 / (len(pieces) + 1))
     for _ in range(rounds):
         shared = spark.sparkContext.broadcast((pieces, prob))
@@ -189,7 +218,8 @@ def train(labelled: DataFrame, pieces: list[str], sample_per_language: int = 2_0
                 weight = np.zeros((len(words), prob.shape[1]))
                 for i, pairs in enumerate(uses):
                     for use in pairs:
-                        weight[i, index[use["lang"]]] = use["count"]
+                        if use["lang"] in index:
+                            weight[i, index[use["lang"]]] = use["count"]
                 for i in range(0, len(words), 20_000):
                     total += expected_counts(lattice, words[i:i + 20_000], weight[i:i + 20_000], prob)
             piece, lang = np.nonzero(total)
@@ -203,7 +233,7 @@ def train(labelled: DataFrame, pieces: list[str], sample_per_language: int = 2_0
         prob = (found + 0.1) / (found.sum(axis=0) + 0.1 * len(found))
         prob[-1] *= _ANY_CHARACTER
         shared.unpersist()
-    return LanguageModel(languages, pieces, prob)
+    return prob
 
 
 def predict(model: LanguageModel, text: Column) -> Column:
