@@ -46,12 +46,13 @@ def word_hashes(text: bytes) -> np.ndarray:
 
 
 def shingle_hashes(words: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every run of ``SHINGLE`` words."""
-    if len(words) < SHINGLE:
+    """A 64-bit hash of every run of ``SHINGLE`` words, or of all words if there are fewer."""
+    size = min(SHINGLE, len(words))
+    if not size:
         return np.zeros(0, np.uint64)
-    total = np.zeros(len(words) - SHINGLE + 1, np.uint64)
-    for k in range(SHINGLE):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + words[k:len(words) - SHINGLE + 1 + k]
+    total = np.full(len(words) - size + 1, size, np.uint64)
+    for k in range(size):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + words[k:len(words) - size + 1 + k]
     return mix(total)
 
 
@@ -94,7 +95,8 @@ class BenchmarkIndex:
 
     def find(self, text: bytes) -> list[tuple[int, int, int, int, float]]:
         """The most similar window of a text for every item found: item, first word, words, differing bits, similarity."""
-        shingles = shingle_hashes(word_hashes(text))
+        words = word_hashes(text)
+        shingles = shingle_hashes(words)
         known = np.flatnonzero(self.seen[shingles & np.uint64(len(self.seen) - 1)])
         if len(known):
             place = np.searchsorted(self.shingles, shingles[known]) % len(self.shingles)
@@ -119,7 +121,7 @@ class BenchmarkIndex:
                     score = similarity(shingles[start:start + width], group[k][1])
                     if score >= SIMILARITY:
                         best[k] = min(best.get(k, (0.0,)), (-score, start, distance))
-            found += [(group[k][0], start, width + SHINGLE - 1, distance, -score)
+            found += [(group[k][0], start, min(width + SHINGLE - 1, len(words)), distance, -score)
                       for k, (score, start, distance) in best.items()]
         return found
 
@@ -129,8 +131,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int = 16_0
 
     ``benchmark`` has item_id and text. Returns doc_id, item_id, first_word and
     n_words of the most similar window (the first of equals), differing_bits of
-    the fingerprints, and similarity, 0.8 or more. Items or documents with fewer
-    than five words, or null, match nothing. Equal items count once. A
+    the fingerprints, and similarity, 0.8 or more. An item with fewer than five
+    words is found only where a document consists of just these words. Null or
+    empty ones match nothing. Equal items count once. A
     benchmark of more than ``block_bytes`` is matched in blocks of about that
     size, each in a pass of its own, so what is broadcast stays bounded.
     """

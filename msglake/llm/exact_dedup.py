@@ -77,7 +77,8 @@ def find_copies(docs: DataFrame, shares: int = 1_000) -> DataFrame:
     digests = docs.select("doc_id", text_digest(F.col("text")).alias("digest")).checkpoint()
     counted = [F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")]
     candidates = F.broadcast(frequent_candidates(digests, shares))  # at most 2 * shares rows
-    frequent = digests.join(candidates, "digest").groupBy("digest").agg(*counted).checkpoint()
+    most = digests.count() / shares
+    frequent = digests.join(candidates, "digest").groupBy("digest").agg(*counted).where(F.col("group_size") > most).checkpoint()
     hot = F.broadcast(frequent)
     rest = digests.join(hot, "digest", "left_anti")
     decided = digests.join(hot, "digest").unionByName(rest.join(rest.groupBy("digest").agg(*counted), "digest"))

@@ -55,13 +55,25 @@ def freedom(identifier: str) -> float:
     return FREEDOM[max(known, key=len)] if known else UNKNOWN_FREEDOM
 
 
+def _names_licence(word: str) -> bool:
+    """Whether a word behind an operator is an identifier and not prose: it is known, or has a digit or a hyphen."""
+    return word.startswith(tuple(FREEDOM)) or re.search("[0-9-]", word) is not None
+
+
 def leading_expression(line: str) -> str:
-    """A lower-case line up to the first token that cannot continue a complete expression, such as a comment's end."""
-    end = depth = 0
+    """A lower-case line up to the first token that cannot continue a complete expression, such as a comment's end.
+
+    An operator followed by an ordinary word belongs to that text: ``mit or later`` is ``mit``.
+    """
+    end = depth = before_operator = 0
     operand = True  # whether a licence or an opening bracket must come next
     while token := _TOKEN.match(line, end):
         if not operand and token[1] not in _BINDS and not (token[1] == ")" and depth):
             break
+        if operand and before_operator and token[1] not in {"(", *_BINDS} and not _names_licence(token[1]):
+            return line[:before_operator]
+        if token[1] in _BINDS:
+            before_operator = end
         depth += (token[1] == "(") - (token[1] == ")")
         operand = token[1] == "(" or token[1] in _BINDS
         end = token.end()
@@ -124,7 +136,11 @@ def scanner():
         # One character per byte, so ASCII phrases match and positions stay simple.
         line = f" {b' '.join(words).decode('latin-1')} "
         found = [(end - len(phrase) - 1, phrase) for end, phrase in automaton.iter(line)]
-        places = [line.count(" ", 0, at) for at, phrase in found if phrase in PHRASES]
+        places, counted, spaces = [], 0, 0
+        for at in sorted(at for at, phrase in found if phrase in PHRASES):
+            spaces += line.count(" ", counted, at)
+            counted = at
+            places.append(spaces)
         base = {PHRASES[phrase] for _, phrase in found if phrase in PHRASES}
         more = {NOTICES[phrase] for _, phrase in found if phrase in NOTICES}
         grants = [freedom(label) for label in base | more]
