@@ -14,6 +14,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import ahocorasick
 import numpy as np
@@ -26,8 +27,9 @@ from msglake.llm.text import documents, made_once, share, utf8
 
 _END = "</w>"
 _RAISED = 0x1000
-_CACHE = 100_000  # words, pieces and pairs that a process keeps before it starts afresh
+_CACHE = 250_000  # words, pieces and pairs that a process keeps before it drops the older half
 _SENT = 1_000_000  # ids that leave a process together
+_PLAIN = re.compile(r"[A-Za-z]+(?=[!-&(-/:-@\[-`{-~]|\Z)")  # letters before a sign that is no apostrophe, or the end
 
 
 def symbols(token: str) -> str:
@@ -109,18 +111,23 @@ class Encoder:
     def encode(self, piece: str) -> list[int]:
         """Token ids of one piece of text, one printable character per byte; it must not be empty."""
         text = piece[:-1] + chr(ord(piece[-1]) + _RAISED)
-        longest = [0] * len(text)
+        whole = self.vocabulary.id_of.get(text)
+        if whole is not None:
+            return [whole]  # the first choice of the loop below, which nothing before it can forbid
+        longest, size_of, pairs = [0] * len(text), self.size, self.pairs
         for end, (size, token) in self.automaton.iter(text):
             longest[end - size + 1] = token  # later ends are longer
-        out, at, closed = [], 0, set()
+        out, at, closed, last = [], 0, set(), len(text)
         token = longest[0]
-        while at < len(text):
-            end = at + self.size[token]
-            if end not in closed and (not out or self.compatible(out[-1], token)):
-                out.append(token)
-                at = end
-                token = longest[at] if at < len(text) else -1
-                continue
+        while at < last:
+            end = at + size_of[token]
+            if end not in closed:
+                fits = pairs.get((out[-1], token)) if out else True
+                if fits or fits is None and self.compatible(out[-1], token):
+                    out.append(token)
+                    at = end
+                    token = longest[at] if at < last else -1
+                    continue
             shorter = self.next_shorter(token)
             if shorter is None:  # nothing fits here: this place cannot be reached this way
                 closed.add(at)
@@ -164,13 +171,22 @@ class Codec:
         self.mark = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         top = max(vocabulary.text_of) + 1
         self.tokens = Table([vocabulary.text_of.get(i, b"") + b" " for i in range(top)])
+        self.tails: dict[str, list[str]] = {}
         # Ids as packed 32-bit numbers: small, and quick to join.
         self.words: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
     def _encode_plain(self, text: str) -> bytes:
-        # Plain letters are one piece, in lower case.
-        pieces = [text.lower()] if text.isascii() and text.isalpha() else [p for p, _ in self.cut(self.normal(text))]
+        letters = _PLAIN.match(text)
+        if letters:  # plain letters are one piece, in lower case, whatever signs follow
+            tail = text[letters.end():]
+            if tail not in self.tails:
+                if len(self.tails) > _CACHE:
+                    self.tails.clear()
+                self.tails[tail] = [p for p, _ in self.cut(self.normal("x" + tail))][1:]
+            pieces = [letters[0].lower(), *self.tails[tail]]
+        else:
+            pieces = [p for p, _ in self.cut(self.normal(text))]
         for piece in pieces:
             if piece not in self.pieces:
                 self.pieces[piece] = array("i", self.encoder.encode(piece)).tobytes()
@@ -187,7 +203,8 @@ class Codec:
         """Ids of a text in UTF-8. Special tokens written out in it count as themselves."""
         for kept in (self.words, self.pieces, self.encoder.pairs):
             if len(kept) > _CACHE:
-                kept.clear()
+                for key in list(islice(kept, len(kept) // 2)):
+                    del kept[key]
         words, known = text.split(), self.words
         for word in set(words).difference(known):
             known[word] = self._encode_word(word)
