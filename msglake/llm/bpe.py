@@ -14,6 +14,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import islice
 
 import ahocorasick
@@ -171,6 +172,7 @@ class Codec:
         self.mark = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         top = max(vocabulary.text_of) + 1
         self.tokens = Table([vocabulary.text_of.get(i, b"") + b" " for i in range(top)])
+        self.numerals = Table([b"%d " % i for i in range(top)])
         self.tails: dict[str, list[str]] = {}
         # Ids as packed 32-bit numbers: small, and quick to join.
         self.words: dict[bytes, bytes] = {}
@@ -264,12 +266,28 @@ def decode(path: str, rows: DataFrame) -> DataFrame:
 
 
 def round_trip(path: str, docs: DataFrame) -> DataFrame:
-    """Encode and decode each row's ``text``: doc_id, n_tokens, and SHA-256 digests of the ids and the decoded text."""
-    numerals = F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary")
-    # What is known of the ids rides along in the place of the row's id.
-    known = F.struct("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(numerals, 256).alias("ids_sha256"))
-    return decode(path, encode(path, docs).select(known.alias("doc_id"), "ids")).select(
-        "doc_id.*", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+    """Encode and decode each row's ``text``: doc_id, n_tokens, and SHA-256 digests of the ids and the decoded text.
+
+    Ids count in decimal, joined by a space. Both are digested where they are made, so neither leaves its task.
+    """
+    shared = share(docs.sparkSession, read_file(path))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = made_once(shared, Codec)
+        for batch in batches:
+            tokens, numbers, texts = [], [], []
+            for text in batch.column(1):
+                ids = codec.encode(text.as_py())
+                tokens.append(len(ids))
+                numbers.append(sha256(codec.numerals.join(ids)[:-1]).hexdigest())
+                texts.append(sha256(codec.decode(ids)).hexdigest())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(tokens, pa.int64()), pa.array(numbers, pa.string()), pa.array(texts, pa.string())],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = dict(docs.dtypes)["doc_id"]
+    return docs.select("doc_id", utf8(F.col("text"))).mapInArrow(
+        run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def bpe_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
