@@ -53,16 +53,16 @@ def test_envelope_vectors(envelope_frame):
 
 
 def test_malformed_length_flow(spark):
-    """Two copies of a payload whose one-byte length overruns, then another: nothing unwraps."""
+    """Two copies of a made-up payload that ends before its stated length, then another: nothing unwraps."""
     t0 = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
-    a = bytearray.fromhex("0A8A0100" + "41" * 136)
-    b = bytearray.fromhex("0A8A0101" + "42" * 136)
+    a = bytearray.fromhex("0AC8010102" + "5A" * 150)
+    b = bytearray.fromhex("0AC8010102" + "6B" * 150)
     raw = spark.createDataFrame([(1, 0, t0, a), (2, 0, t0, a), (3, 0, t0, b)],
                                 "seq long, shard int, received_at timestamp, payload binary")
     c = J.MT.dedup_counters(raw).first()
     assert (c.incoming, c.unique, c.duplicates, c.protobuf_stripped) == (3, 2, 1, 0)
     unique = D.dedup_first_seen(P.clean_messages(raw)).collect()
-    assert sorted(len(r.msg) for r in unique) == [140, 140]
+    assert sorted(len(r.msg) for r in unique) == [155, 155]
     assert {r.seq for r in unique} == {1, 3}
 
 

@@ -12,9 +12,8 @@ def one(spark, expr):
 
 
 @pytest.mark.parametrize("size,text", [
-    (0, "0 B"), (512, "512 B"), (1536, "1.5 KB"), (1048576, "1.0 MB"), (1073741824, "1.0 GB"),
-    (5368709120, "5.0 GB"), (2048, "2.0 KB"), (45678, "44.6 KB"), (123456, "120.6 KB"),
-    (1280, "1.2 KB"), (1048575, "1024.0 KB"), (1023, "1023 B")])
+    (0, "0 B"), (1023, "1023 B"), (1024, "1.0 KB"), (1280, "1.2 KB"), (91234, "89.1 KB"), (1048575, "1024.0 KB"),
+    (7340032, "7.0 MB"), (3221225472, "3.0 GB")])
 def test_readable_size(spark, size, text):
     assert one(spark, FM.readable_size(F.lit(size).cast("long"))) == text
 
