@@ -17,9 +17,9 @@ from msglake.sources import catalog as S
 DEFAULT_BASE_URL = "https://objects.invalid/gossip-archive/"
 
 
-def store_listing(spark: SparkSession, root: str) -> DataFrame:
+def store_listing(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """The archive objects of every site's daily folder, with defaults for missing metadata."""
-    return S.list_store_objects(tables.load(spark, root, "store_objects", "name", "size", "updated", "md5_hash"))
+    return S.list_store_objects(tables.load(spark, root, "store_objects", "name", "size", "updated", "md5_hash"), as_of)
 
 
 def manifest_paths(spark: SparkSession, root: str) -> DataFrame:
@@ -27,9 +27,12 @@ def manifest_paths(spark: SparkSession, root: str) -> DataFrame:
     return S.parse_manifest_lines(tables.load(spark, root, "manifest_lines", "value"))
 
 
-def list_store_objects(spark: SparkSession, root: str) -> DataFrame:
-    """The archive objects of every site's daily folder in the store, with defaults for missing metadata."""
-    return store_listing(spark, root)
+def list_store_objects(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """The archive objects of every site's daily folder in the store, with defaults for missing metadata.
+
+    A missing time becomes ``as_of``, by default the newest time in the listing.
+    """
+    return store_listing(spark, root, as_of)
 
 
 def parse_manifest_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -109,3 +109,11 @@ def test_resolve_with_another_folder_prefix(spark):
                                      "request_id long, site string, requested string")
     got = {r.request_id: r.found for r in C.resolve_requested(requests, objects, "u/", prefix="hourly/").collect()}
     assert got == {1: True, 2: True, 3: False}
+
+
+def test_missing_times_become_the_given_one(spark, odd_root):
+    objects = spark.read.parquet(f"{odd_root}/store_objects.parquet")
+    undated = {r["name"] for r in objects.where("updated is null").select("name").collect()}
+    listed = J.list_store_objects(spark, odd_root, as_of="2030-05-06 07:08:09").collect()
+    given = {r["name"] for r in listed if r["updated"].year == 2030}
+    assert given and given == undated & {r["name"] for r in listed}
