@@ -15,9 +15,10 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from msglake.functions.formats import basename, first_segment
 from msglake.sinks.archives import BZIP2_LEVEL
 
 
@@ -82,3 +83,28 @@ def prepare_uploads(pending: DataFrame) -> DataFrame:
     return pending.select("path", "target", "needs_compression", "content").mapInArrow(
         _publish_batches,
         "path string, target string, ok boolean, error string, size long, md5_hash string, content binary")
+
+
+def repair_manifest(objects: DataFrame, manifest: DataFrame, base_url: str, min_size: int = 1024) -> DataFrame:
+    """What happens to each path so that every object is tracked once, under its own name: path, url, state.
+
+    ``objects`` is the store listing and ``manifest`` the paths tracked now. An object
+    belongs in the manifest if it is tracked already, under its name or in another
+    folder of its site, or if it has ``min_size`` bytes. ``state`` is ``kept`` or
+    ``added`` for these, ``replaced`` for another path of a listed object, and
+    ``orphaned`` for a path without one. Only paths to keep have a ``url``.
+    """
+    def place(name: str) -> list[Column]:
+        return [first_segment(name).alias("site"), basename(name).alias("file")]
+
+    tracked = manifest.select("path").distinct()
+    listed = objects.select("name", "size", *place("name"))
+    by_file = tracked.select(*place("path")).distinct().withColumn("_tracked", F.lit(True))
+    wanted = listed.join(by_file, ["site", "file"], "left").where((F.col("size") >= min_size) | F.col("_tracked"))
+    files = listed.select("site", "file").distinct().withColumn("_listed", F.lit(True))
+    old = tracked.select("path", *place("path")).join(files, ["site", "file"], "left")
+    both = old.select("path", "_listed").join(wanted.select(F.col("name").alias("path"), F.lit(True).alias("_wanted")).distinct(), "path", "left")
+    gone = both.select("path", F.when(F.col("_wanted"), "kept").when(F.col("_listed"), "replaced").otherwise("orphaned").alias("state"))
+    new = wanted.select(F.col("name").alias("path")).distinct().join(tracked, "path", "left_anti").withColumn("state", F.lit("added"))
+    url = F.when(F.col("state").isin("kept", "added"), F.concat(F.lit(base_url), "path"))
+    return gone.union(new).select("path", url.alias("url"), "state")

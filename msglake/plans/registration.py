@@ -135,3 +135,38 @@ def publish_pending_archives(spark: SparkSession, root: str, dest: str | None =
     write_table(attempts, folder, "upload_attempts", mode="append")
     write_table(U.run_summary(attempts), folder, "runs", mode="append")
     return outcome.select("path", "target", "ok", "error")
+
+
+def repair_manifest(spark: SparkSession, root: str, dest: str | None = None,
+                    base_url: str = PC.DEFAULT_BASE_URL) -> DataFrame:
+    """Track each store object once, under its own name, and set entries without an object aside.
+
+    Each run adds its rows to ``repairs`` in ``dest`` under the next ``number``: the
+    repaired manifest (states ``kept`` and ``added``) and what was taken out
+    (``replaced``, ``orphaned``). A later run there repairs the latest manifest; one
+    that has nothing to change writes nothing.
+    """
+    folder, number = dest or run_folder(spark, "repair_manifest"), 0
+    manifest = PC.manifest_paths(spark, root)
+    if exists(spark, f"{folder}/repairs/_SUCCESS"):
+        repairs = spark.read.parquet(f"{folder}/repairs")
+        number = repairs.agg(F.max("number")).first()[0] + 1
+        manifest = repairs.where((F.col("number") == number - 1) & F.col("state").isin("kept", "added"))
+    repaired = R.repair_manifest(PC.store_listing(spark, root), manifest, base_url).withColumn("number", F.lit(number))
+    if not number or not repaired.where("state <> 'kept'").isEmpty():
+        repaired = write_table(repaired, folder, "repairs", mode="append").where(F.col("number") == number)
+    return repaired.select("path", "state")
+
+
+# --- The same result in SQL --------------------------------------------------
+
+REPAIR_MANIFEST_SQL = f"""
+WITH listing AS ({PC.STORE_LISTING_SQL}), paths AS ({PC.MANIFEST_PATHS_SQL}),
+objects AS (SELECT name, size, split_part(name, '/', 1) AS site, regexp_extract(name, '[^/]*$') AS file FROM listing),
+old AS (SELECT path, split_part(path, '/', 1) AS site, regexp_extract(path, '[^/]*$') AS file FROM paths),
+repaired AS (SELECT name AS path FROM objects
+             WHERE size >= 1024 OR (site, file) IN (SELECT (site, file) FROM old))
+SELECT path, CASE WHEN path IN (SELECT path FROM repaired) THEN 'kept'
+                  WHEN (site, file) IN (SELECT (site, file) FROM objects) THEN 'replaced' ELSE 'orphaned' END AS state
+FROM old
+UNION ALL SELECT path, 'added' FROM repaired WHERE path NOT IN (SELECT path FROM paths)"""

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from msglake import tables
 from msglake.functions.messages import ARCHIVE_HEADER
+from msglake.operators import coverage as V
 from msglake.operators import network as N
+from msglake.operators import routes as T
 from msglake.operators import sites as S
 from msglake.operators.messages import clean_messages
 from msglake.plans.archives import archive_folder
@@ -84,3 +86,21 @@ def node_directory(spark: SparkSession, root: str) -> DataFrame:
 def site_propagation_lag(spark: SparkSession, root: str) -> DataFrame:
     """How many messages each site heard, how often first, and how far behind the first site it was."""
     return S.propagation_lag(site_feed(spark, root))
+
+
+def rank_sites_by_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Sites in the order in which each adds the most messages that those before it did not hear."""
+    sets = V.listener_sets(site_feed(spark, root))
+    return V.rank_by_coverage(write_table(sets, run_folder(spark, "rank_sites_by_coverage"), "listener_sets"))
+
+
+def channel_policy_history(spark: SparkSession, root: str) -> DataFrame:
+    """How each payment channel's fees and availability changed over time."""
+    return N.policy_history(site_feed(spark, root))
+
+
+def cheapest_routes(spark: SparkSession, root: str, amount: int = 100_000_000) -> DataFrame:
+    """The cheapest payment route from every node to its network's best-connected node, which receives ``amount``."""
+    feed, folder = site_feed(spark, root), run_folder(spark, "cheapest_routes")
+    edges = write_table(N.channel_graph(feed).where("enabled"), folder, "edges")
+    return T.cheapest_routes(edges, T.best_connected(N.announced_channels(feed)), amount, folder)

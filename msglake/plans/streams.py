@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from msglake import tables
 from msglake.plans import catalog as PC
 from msglake.session import run_folder
+from msglake.streaming import decoding as DC
 from msglake.streaming import pipeline as SP
 from msglake.streaming import publishing as PB
+from msglake.streaming import silence as SL
 
 # A pattern rather than a path: it also matches a table stored as one file.
 FEED_FILES = "gossip_feed.parque[t]"
 ARCHIVE_FILES = "archive_files.parque[t]"
+SERVICE_EVENTS = "service_events.parque[t]"
 
 
 def feed_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -92,6 +95,32 @@ def publish_continuously(spark: SparkSession, root: str, dest: str | None = None
     return PB.publishing_state(files.drop("content"), out)
 
 
+def decode_archives(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Every archived message with its channel, node and fee fields, decoded as the files arrive.
+
+    The table stays in ``dest``, partitioned by day; a further run there decodes only new files.
+    """
+    out = dest or run_folder(spark, "decode_archives")
+    files = tables.load(spark, root, "archive_files", "path", "is_symlink", "content")
+    arriving = spark.readStream.schema(files.schema).parquet(f"{root.rstrip('/')}/{ARCHIVE_FILES}")
+    DC.decode_stream(arriving, out).awaitTermination()
+    return DC.decoded_messages(spark, out).select(
+        "path", "ordinal", "archive_day", "msg_type", "decoded", "chain", "channel", "node_1", "node_2", "direction",
+        "enabled", "fee_base", "fee_rate", "node", "alias", "color", "sent_at")
+
+
+def silent_services(spark: SparkSession, root: str, dest: str | None = None, silence: str = SL.DEFAULT_SILENCE) -> DataFrame:
+    """Periods in which a service that claims to run gave no sign of life for longer than ``silence``.
+
+    What is known of each service stays in ``dest``; a further run there goes on from it.
+    """
+    out = dest or run_folder(spark, "silent_services")
+    events = tables.load(spark, root, "service_events", "seq", "ts", "site", "service", "kind", "status")
+    arriving = spark.readStream.schema(events.schema).parquet(f"{root.rstrip('/')}/{SERVICE_EVENTS}")
+    SL.watch_stream(arriving, out, silence).awaitTermination()
+    return SL.silences(spark, out, silence)
+
+
 # --- The same result in SQL --------------------------------------------------
 
 PUBLISH_CONTINUOUSLY_SQL = r"""

@@ -9,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from msglake import tables
+from msglake.operators import catalog as C
 from msglake.operators import registration as R
 from msglake.plans import catalog as PC
 from msglake.plans import operations as PO
 from msglake.plans import registration as J
 
-from conftest import spark_rows
+from conftest import assert_same, duck, spark_rows
 
 
 def test_merge_is_an_upsert_and_rerun_changes_nothing(spark, root, tmp_path):
@@ -131,3 +132,16 @@ def test_second_publish_takes_only_failed_files(spark, broken_root, tmp_path):
     runs = spark.read.parquet(f"{dest}/runs")
     assert {r.run_id for r in runs.collect()} == {r.run_id for r in attempts.collect()}
     assert dict(runs.dtypes)["run_id"] == "bigint"
+
+
+@pytest.mark.parametrize("which", ["root", "odd_root"])
+def test_repaired_manifest(spark, request, which, tmp_path):
+    folder = request.getfixturevalue(which)
+    assert_same(J.repair_manifest(spark, folder, str(tmp_path)), duck(folder), J.REPAIR_MANIFEST_SQL)
+    repairs = spark.read.parquet(f"{tmp_path}/repairs")
+    kept = repairs.where("state in ('kept', 'added')").select("path")
+    assert C.sync_status(PC.store_listing(spark, folder), kept).first().orphaned == 0
+    assert repairs.where("(url is null) = (state in ('kept', 'added'))").isEmpty()
+    again = J.repair_manifest(spark, folder, str(tmp_path))
+    assert {r.state for r in again.collect()} == {"kept"} and again.count() == kept.count()
+    assert spark.read.parquet(f"{tmp_path}/repairs").count() == repairs.count()
