@@ -28,8 +28,10 @@ def _number(at: Column | int, n: int) -> Column:
 
 def _of_type(feed: DataFrame, code: str, least: int) -> DataFrame:
     """Clean messages of one type with at least ``least`` bytes, and their arrival order."""
-    return (clean_messages(feed).where((M.type_code("msg") == code) & (F.length("msg") >= least))
-            .select("msg", arrival_key().alias("arrival")))
+    # Filters on what a generator returns stay above it. Without it they are pushed down
+    # with the whole envelope decoding in them, and the generated code grows too large.
+    told = clean_messages(feed).select(F.explode(F.array("msg")).alias("msg"), arrival_key().alias("arrival"))
+    return told.where((M.type_code("msg") == code) & (F.length("msg") >= least))
 
 
 def announced_channels(feed: DataFrame) -> DataFrame:
