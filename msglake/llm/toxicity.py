@@ -179,7 +179,8 @@ def document_evidence(embed: Embed, bias: float) -> Callable[[list[str | None]],
     read = SentenceReader(embed, 1)
 
     def evidence(texts: list[str | None]) -> np.ndarray:
-        rows = np.full((len(texts), _WORST + 1), -1.5)
+        # A text with fewer sentences gets harmless ones, so a short text is not milder than a long one.
+        rows = np.full((len(texts), _WORST + 1), np.clip(bias, -1.5, 1.5))
         for row, sentences in zip(rows, read(texts)):
             worst = np.sort(sentences[:, 0])[::-1][:_WORST] + bias
             row[:len(worst)] = np.clip(worst, -1.5, 1.5)
@@ -284,7 +285,10 @@ def train(labelled: DataFrame, sample_per_label: int = 1_500, landmarks: int = 4
     spark = rows.sparkSession
     chance = F.when(F.col("toxic") == 1, sample_per_label / sizes[1]).otherwise(sample_per_label / sizes[0])
     picked = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)), F.lit(0)) < chance * 1_000_000
-    sample = rows.where(picked).repartition(24).checkpoint()  # bounded, and read several times
+    # The few ids are found first: where ``labelled`` is a join, texts of other documents need not move for it.
+    ids = rows.where(picked).select(F.col("doc_id").alias("picked")).distinct()
+    sample = (rows.where(picked).join(F.broadcast(ids), F.col("doc_id").eqNullSafe(F.col("picked")), "left_semi")
+              .repartition(24).checkpoint())  # bounded, and read several times
     toxic, clean = (min(sizes[label], sample_per_label) for label in (1, 0))
 
     keys, coordinates = _nystroem(_landmarks(sample, toxic, clean, landmarks))
@@ -298,7 +302,7 @@ def train(labelled: DataFrame, sample_per_label: int = 1_500, landmarks: int = 4
         for batch in batches:
             labels = iter(batch.column(1).to_pylist())
             for texts in portions(batch.column(0).to_pylist(), 100_000):
-                for label, found in zip(labels, read(texts)):
+                for found, label in zip(read(texts), labels):  # in this order, no label is taken without a text
                     like_landmarks = found.any(axis=1)
                     others = len(found) - int(like_landmarks.sum())  # all the same row of zeros
                     found = np.concatenate([found[like_landmarks], np.zeros((1, width), np.float32)])

@@ -49,6 +49,22 @@ def test_odd_texts_have_a_score(spark, model):
     assert all(0 <= s <= 1 for s in found) and found[5] >= 0.3 and max(found[:5]) < 0.3
 
 
+def test_labels_stay_with_their_texts_when_these_are_long(spark):
+    rng, rows = np.random.default_rng(7), []
+    for i in range(240):  # spaces make the texts long
+        text = [sentence(rng, [INSULTS[0]] if i % 3 == 0 and k == 2 else ()) for k in range(4)]
+        rows.append((i, (" " * 60_000).join(text), int(i % 3 == 0)))
+    model = T.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    insult, plain = T.WordValues(model.keys, model.weights[:, None])([INSULTS[0], "harbour"])[:, 0]
+    assert insult > 1 and abs(plain) < 0.2
+
+
+def test_a_single_sentence_is_enough(spark, model):
+    rng = np.random.default_rng(8)
+    assert min(scores(spark, model, [sentence(rng, [insult]) for insult in INSULTS])) >= 0.3
+    assert max(scores(spark, model, [sentence(rng) for _ in range(5)])) < 0.3
+
+
 def test_a_single_label_or_none_teaches_nothing(spark):
     rows = spark.createDataFrame([(1, "one text", 1), (2, "another", 1)], "doc_id long, text string, toxic int")
     assert scores(spark, T.train(rows), ["anything"])[0] > 0.9
