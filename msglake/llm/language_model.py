@@ -16,21 +16,21 @@ the spelling restaurants, whose number is fixed.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msglake.llm.text import LOWER_ASCII, doc_remainder, documents, portions, utf8
+from msglake.llm.text import doc_remainder, documents, portions, utf8
 from msglake.llm.word_contexts import (BLOCK_TOKENS, CONTEXT_DISCOUNT, CONTEXT_STRENGTH, Chances, codes, count_tables, deal,
-                                       gather, merge, packed, pair_ids, unsqueeze, with_chances)
+                                       gather, merge, packed, pair_ids, store, stored, unsqueeze, with_chances)
+from msglake.session import shuffles_removed
 
 ORDER = 3  # bytes of context
 _STOP = 256  # the symbol after a word's last byte
@@ -39,12 +39,22 @@ _CLASSES = 32  # a context byte counts by its low five bits: a to z differ, othe
 WORD_DISCOUNT, WORD_STRENGTH = 0.7, 1.0
 BYTE_DISCOUNT, BYTE_STRENGTH = 0.5, 1.0
 FREQUENT = 1_000_000  # words that every process knows by number
-_CACHE = 300_000
+_PORTION = 4_000_000  # characters whose words are numbered at a time
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """Words of a text in UTF-8, A-Z in lower case, and the end, which is the empty word."""
-    return [*text.translate(LOWER_ASCII).split(), b""]
+def tokens(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct tokens of texts in UTF-8, the place among them of every token, and how many each text has.
+
+    Tokens are words, with A-Z in lower case, and each text's end, which is the empty word.
+    """
+    text = pc.ascii_lower(pa.array(texts, pa.binary()).view(pa.string()))
+    # Behind the last space there is an empty word.
+    found = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(text, " ", "")))
+    flat = found.flatten().view(pa.binary()).dictionary_encode()
+    words, index, size = flat.dictionary.to_pylist(), flat.indices.to_numpy().astype(np.int64), found.value_lengths().to_numpy().astype(np.int64)
+    del text, found, flat
+    pa.default_memory_pool().release_unused()  # else a process keeps the room of its largest portion
+    return words, index, size
 
 
 def word_key(word: bytes) -> int:
@@ -67,9 +77,8 @@ def spelling_cells(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return context * _SYMBOLS + symbol, first
 
 
-def spell(prob: np.ndarray, words: list[bytes]) -> np.ndarray:
-    """log10 probability of each word's bytes and stop; that of a long word is beyond a double."""
-    cells, first = spelling_cells(words)
+def spell(prob: np.ndarray, cells: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """log10 probability of each word's bytes and stop, from ``spelling_cells``; that of a long word is beyond a double."""
     return np.add.reduceat(np.log10(prob[cells]), first, dtype=float)
 
 
@@ -115,7 +124,10 @@ def seat_spelling(customers: np.ndarray, prob: list[np.ndarray], taken: list[np.
     for order, (customers, tables) in enumerate(reversed(seats)):
         total = BYTE_STRENGTH + customers.sum(axis=1, keepdims=True)
         new = BYTE_STRENGTH + BYTE_DISCOUNT * tables.sum(axis=1, keepdims=True)
-        after.append(((customers - BYTE_DISCOUNT * tables + new * parent_of(after, order)) / total).astype(np.float32))
+        share = customers - BYTE_DISCOUNT * tables
+        share += new * parent_of(after, order)
+        share /= total
+        after.append(share.astype(np.float32))
     return after, [tables.sum(axis=1) for _, tables in reversed(seats)]
 
 
@@ -141,7 +153,7 @@ def unpack(packed: tuple) -> np.ndarray:
 class Model:
     """A trained model.
 
-    words has key, code, n, pull and chance of every word, pairs the seats in
+    words has code, n, pull and chance of every word, pairs the seats in
     each word's context, frequent the keys of the most frequent words; tokens
     and types are totals, served and tables those of the restaurant of all words.
     """
@@ -170,18 +182,10 @@ def count_words(texts: DataFrame) -> DataFrame:
     """How often each token occurs in the column ``text`` (UTF-8): word and n."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())],
-                                              ["word", "n"])
-
-        counts: Counter[bytes] = Counter()
         for batch in batches:
-            for text in batch.column(0):
-                counts.update(tokens(text.as_py()))
-                if len(counts) > _CACHE:
-                    yield flush()
-                    counts.clear()
-        yield flush()
+            for part in portions(batch.column(0).to_pylist(), 4 * _PORTION):
+                words, index, _ = tokens(part)
+                yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(np.bincount(index))], ["word", "n"])
 
     return texts.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -198,43 +202,44 @@ def count_pairs(texts: DataFrame, frequent: Broadcast, blocks: int) -> DataFrame
     """The pairs of neighbours in the column ``text`` (UTF-8), by block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
         for batch in batches:
-            for part in portions(batch.column(0).to_pylist(), 4_000_000):
-                flat = list(chain.from_iterable(map(tokens, part)))
-                if len(known) > _CACHE:
-                    known.clear()
-                new = list(set(flat).difference(known))
-                known.update(zip(new, codes(np.array([word_key(w) for w in new], np.int64), frequent.value).tolist()))
-                word = np.fromiter(map(known.__getitem__, flat), np.int64, len(flat))
-                block, data = zip(*deal(word, np.zeros_like(word), blocks))
+            for part in portions(batch.column(0).to_pylist(), _PORTION):
+                words, index, _ = tokens(part)
+                code = codes(np.array([word_key(w) for w in words], np.int64), frequent.value)
+                block, data = zip(*deal(code, index, np.zeros_like(index), blocks))
                 yield pa.RecordBatch.from_arrays([pa.array(block, pa.int32()), pa.array(data, pa.binary())], ["block", "data"])
 
     return merge(texts.select("text").mapInArrow(run, "block int, data binary"))
 
 
-def frequent_chances(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """pull and chance of the frequent words, by code."""
-    table = words.where("code >= 0").select("code", "pull", "chance").toArrow().to_pandas().sort_values("code")
-    return table["pull"].to_numpy(), table["chance"].to_numpy()
+def frequent_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """pull, chance and n of the frequent words, by code."""
+    table = words.where("code >= 0").select("code", "pull", "chance", "n").toArrow()
+    order = np.argsort(table["code"].to_numpy())
+    return tuple(table[c].to_numpy()[order] for c in ("pull", "chance", "n"))
 
 
 def seat_pairs(pairs: DataFrame, words: DataFrame, seed: int) -> DataFrame:
-    """Seat every context's customers anew, given what ``words`` says of its words."""
-    shared = words.sparkSession.sparkContext.broadcast(frequent_chances(words))
+    """Seat every context's customers anew, given what ``words`` says of its words.
+
+    A pair that occurs once has one table in any case, so only the others move.
+    """
+    shared = words.sparkSession.sparkContext.broadcast(frequent_words(words)[:2])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chances = Chances(shared.value)
+        chances = Chances(*shared.value)
         for batch in batches:
-            for block, kind, data, rare in zip(*(batch.column(k).to_pylist() for k in (0, 1)), batch.column(2), batch.column(3)):
-                if kind == 0:
-                    chances.learn(block, rare)
-                    continue
-                before, word, n, _ = unsqueeze(data.as_py(), 4)
+            chances.learn(batch)
+            for i in np.flatnonzero(batch.column("kind").to_numpy() == 1).tolist():
+                block = batch.column("block")[i].as_py()
+                before, word, n, tables = unsqueeze(batch.column("data")[i].as_py(), 4)
+                order = np.argsort(pair_ids(before, word))
                 pull = chances.new_table(block, before, word)
-                yield packed(block, before, word, n, seat(n, pull, CONTEXT_DISCOUNT, np.random.default_rng((seed, block))))
+                tables[order] = seat(n[order], pull[order], CONTEXT_DISCOUNT, np.random.default_rng((seed, block)))
+                yield packed(block, before, word, n, tables).append_column("single", pa.array([False]))
 
-    return gather(with_chances(pairs, words), "kind").mapInArrow(run, "block int, data binary")
+    several = gather(with_chances(pairs.where("not single"), words), "kind")
+    return pairs.where("single").unionByName(several.mapInArrow(run, "block int, data binary, single boolean").checkpoint())
 
 
 def train(texts: DataFrame, sweeps: int = 4, keep: int = 2, seed: int = 7) -> Model:
@@ -247,7 +252,8 @@ def train(texts: DataFrame, sweeps: int = 4, keep: int = 2, seed: int = 7) -> Mo
         for batch in batches:
             yield batch.append_column("key", pa.array([word_key(w.as_py()) for w in batch.column(0)], pa.int64()))
 
-    words = count_words(texts).mapInArrow(keyed, "word binary, n long, key long").checkpoint()
+    counted = store(count_words(texts), keyed)
+    words = counted.mapInArrow(stored, "word binary, n long, key long")
     total, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     context = words.sparkSession.sparkContext
     frequent = frequent_keys(words)
@@ -257,14 +263,19 @@ def train(texts: DataFrame, sweeps: int = 4, keep: int = 2, seed: int = 7) -> Mo
     pairs = count_pairs(texts, listed, blocks).checkpoint()
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("code", pa.array(codes(batch.column(2).to_numpy(), listed.value)))
+        for batch in stored(batches):
+            yield batch.set_column(2, "code", pa.array(codes(batch.column(2).to_numpy(), listed.value)))
 
     def with_tables(pairs: DataFrame) -> tuple[DataFrame, int]:
         """The words as customers of the restaurant of all words, and the number of these."""
-        customers = (words.mapInArrow(coded, "word binary, n long, key long, code long").join(count_tables(pairs), "code")
-                     .select("word", "served", "key", "code", "n", "opened").checkpoint())
-        return customers, customers.agg(F.coalesce(F.sum("served"), F.lit(0))).first()[0]
+        customers = store(counted.mapInArrow(coded, "word binary, n long, code long").join(count_tables(pairs), "code")
+                          .select("word", "served", "code", "n", "opened"))
+
+        def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in stored(batches):
+                yield pa.RecordBatch.from_arrays([pa.array([pc.sum(batch.column(1)).as_py()], pa.int64())], ["served"])
+
+        return customers, customers.mapInArrow(serve, "served long").agg(F.coalesce(F.sum("served"), F.lit(0))).first()[0]
 
     customers, served = with_tables(pairs)
     prob = [np.full((_CLASSES ** order, _SYMBOLS), 1 / _SYMBOLS, np.float32) for order in range(ORDER + 1)]
@@ -272,10 +283,8 @@ def train(texts: DataFrame, sweeps: int = 4, keep: int = 2, seed: int = 7) -> Mo
     mean, tables, rng = [np.zeros_like(p) for p in prob], float(types), np.random.default_rng(seed)
     seen = np.zeros(0, np.int64)
 
-    def seated(batch: pa.RecordBatch, prob: np.ndarray, tables: float, rng: np.random.Generator):
-        spelled = [w.as_py() for w in batch.column(0)]
-        chance = 10.0 ** spell(prob, spelled)
-        return spelled, chance, seat(batch.column(1).to_numpy(), (WORD_STRENGTH + WORD_DISCOUNT * tables) * chance, WORD_DISCOUNT, rng)
+    def seated(batch: pa.RecordBatch, chance: np.ndarray, tables: float, rng: np.random.Generator) -> np.ndarray:
+        return seat(batch.column(1).to_numpy(), (WORD_STRENGTH + WORD_DISCOUNT * tables) * chance, WORD_DISCOUNT, rng)
 
     def known_words(sweep: int, spelling: tuple) -> tuple[DataFrame, float]:
         """What the model says of every word, from ``keep`` seatings, and the tables of all words."""
@@ -284,39 +293,38 @@ def train(texts: DataFrame, sweeps: int = 4, keep: int = 2, seed: int = 7) -> Mo
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             prob, tables = unpack(shared.value[0]), shared.value[1]
             rng = np.random.default_rng((seed, sweep, TaskContext.get().partitionId()))
-            for batch in batches:
-                if batch.num_rows:
-                    draws = [seated(batch, prob, tables, rng) for _ in range(keep)]
-                    yield pa.RecordBatch.from_arrays(
-                        [*batch.columns[1:], pa.array(np.mean([t for _, _, t in draws], axis=0)), pa.array(draws[0][1])],
-                        ["served", "key", "code", "n", "opened", "tables", "spelled"])
-
-        table = customers.mapInArrow(run, "served long, key long, code long, n long, opened long, tables double, "
-                                          "spelled double").checkpoint()
+            for batch in stored(batches):
+                chance = 10.0 ** spell(prob, *spelling_cells(batch.column(0).to_pylist()))
+                draws = [seated(batch, chance, tables, rng) for _ in range(keep)]
+                yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(np.mean(draws, axis=0)), pa.array(chance)],
+                                                 ["served", "code", "n", "opened", "tables", "spelled"])
+
+        table = store(customers, run).mapInArrow(
+            stored, "served long, code long, n long, opened long, tables double, spelled double")
         shared.destroy()
         opened = table.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
         return table.select(
-            "key", "code", "n", (CONTEXT_STRENGTH + CONTEXT_DISCOUNT * F.col("opened")).alias("pull"),
+            "code", "n", (CONTEXT_STRENGTH + CONTEXT_DISCOUNT * F.col("opened")).alias("pull"),
             ((F.col("served") - WORD_DISCOUNT * F.col("tables")) / (WORD_STRENGTH + served)
              + new_share(served, opened) * F.col("spelled")).alias("chance")), opened
 
     for sweep in range(sweeps):
         if sweep and sweep == sweeps // 2:
-            pairs = seat_pairs(pairs, known_words(sweeps + 1, pack(prob, seen))[0], seed).checkpoint()
+            pairs = seat_pairs(pairs, known_words(sweeps + 1, pack(prob, seen))[0], seed)
             customers, served = with_tables(pairs)
         shared = context.broadcast((pack(prob, seen), tables))
 
         def cells_served(batches: Iterator[pa.RecordBatch], sweep=sweep, shared=shared) -> Iterator[pa.RecordBatch]:
             prob, tables = unpack(shared.value[0]), shared.value[1]
             rng = np.random.default_rng((seed, sweep, TaskContext.get().partitionId()))
-            for batch in batches:
-                if batch.num_rows:
-                    spelled, _, own = seated(batch, prob, tables, rng)
-                    cells, first = spelling_cells(spelled)
-                    cell, at = np.unique(cells, return_inverse=True)
-                    n = np.bincount(at, np.repeat(own, np.diff(np.append(first, len(cells))))).astype(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.append(cell, -1)), pa.array(np.append(n, own.sum()))],
-                                                     ["cell", "n"])
+            served = np.zeros(len(prob) + 1, np.int64)  # last, all tables
+            for batch in stored(batches):
+                cells, first = spelling_cells(batch.column(0).to_pylist())
+                own = seated(batch, 10.0 ** spell(prob, cells, first), tables, rng)
+                np.add.at(served, cells, np.repeat(own, np.diff(np.append(first, len(cells)))))
+                served[-1] += own.sum()
+            cell = np.flatnonzero(served)
+            yield pa.RecordBatch.from_arrays([pa.array(np.where(cell < len(prob), cell, -1)), pa.array(served[cell])], ["cell", "n"])
 
         sums = (customers.mapInArrow(cells_served, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
                 .toArrow().to_pandas())
@@ -334,7 +342,7 @@ def train(texts: DataFrame, sweeps: int = 4, keep: int = 2, seed: int = 7) -> Mo
     return Model(table, pairs, frequent, blocks, total, types, served, tables, spelling)
 
 
-def score_texts(docs: DataFrame, model: Model, frequent: int = 2_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, model: Model, frequent: float = math.inf) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text); null text counts as empty.
 
     Returns doc_id, n_tokens, n_known (tokens seen in training), base_score
@@ -343,110 +351,112 @@ def score_texts(docs: DataFrame, model: Model, frequent: int = 2_000_000) -> Dat
 
     A word that never followed the one before has the product of what that
     one leaves to new tables and the word's own chance, so the score is a sum
-    over words, and a gain for each pair seen in training. Words with more than
-    one ``frequent``-th of all training tokens, which are fewer than
-    ``frequent``, are broadcast and scored where the text is read. The others
-    are joined with the word table, and pairs are sent to the blocks that have
-    their seats.
+    over words, and a gain for each pair seen in training. The model's frequent
+    words are broadcast and scored where the text is read, if they are more than
+    one ``frequent``-th of all training tokens. The others are joined with the
+    word table, and pairs are sent to the blocks that have their seats.
     """
     spark = docs.sparkSession
     every, vocabulary, blocks = model.tokens, model.types, model.blocks
-    words = model.words.select("key", F.lit(True).alias("is_word"), "n", F.log10((F.col("n") + 1) / (every + vocabulary + 1)).alias("base"), (
-        F.log10(F.col("pull") / (CONTEXT_STRENGTH + F.col("n"))) + F.log10("chance")).alias("own"))
-    head = words.where(F.col("n") * frequent > every).toArrow().to_pandas().sort_values("key")
-    shared = spark.sparkContext.broadcast((*(head[c].to_numpy() for c in ("key", "base", "own")), model.spelling, model.frequent))
-    chances = spark.sparkContext.broadcast(frequent_chances(model.words))
+    listed = (F.col("code") >= 0) & (F.col("n") * F.lit(float(frequent)) > every)
+    words = model.words.where(~listed).select(
+        "code", F.lit(True).alias("is_word"), "n", F.log10((F.col("n") + 1) / (every + vocabulary + 1)).alias("base"),
+        (F.log10(F.col("pull") / (CONTEXT_STRENGTH + F.col("n"))) + F.log10("chance")).alias("own"))
+    shared = spark.sparkContext.broadcast((model.frequent, *frequent_words(model.words), model.spelling))
 
     kind = dict(docs.dtypes)["doc_id"]
-    names = ["row", "doc_id", "is_word", "key", "spelled", "n_tokens", "n_known", "base_score", "score"]
-    plain = (f"row long, doc_id {kind}, is_word boolean, key long, spelled double, n_tokens long, n_known long, "
+    names = ["row", "doc_id", "is_word", "code", "spelled", "n_tokens", "n_known", "base_score", "score"]
+    plain = (f"row long, doc_id {kind}, is_word boolean, code long, spelled double, n_tokens long, n_known long, "
              "base_score double, score double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, bases, owns, packed_spelling, listed = shared.value
+        keys, pull, chance, n, packed_spelling = shared.value
         prob = unpack(packed_spelling)
-        known: dict[bytes, int] = {}
-        table = np.zeros((0, 4))  # base, score, whether frequent, log10 of the spelling probability
-        word_keys = word_codes = np.zeros(0, np.int64)
+        # Base, score and whether it is scored here, of every frequent word and, last, of any other.
+        table = np.zeros((len(keys) + 1, 3))
+        table[:-1] = np.stack([np.log10((n + 1) / (every + vocabulary + 1)),
+                               np.log10(pull / (CONTEXT_STRENGTH + n)) + np.log10(chance), np.ones(len(n))], axis=1)
+        table[:-1][n * frequent <= every] = 0
         for batch in batches:
             done = 0
-            for part in portions(batch.column(2).to_pylist()):
-                if len(known) > _CACHE:
-                    known.clear()
-                    table, word_keys, word_codes = table[:0], word_keys[:0], word_codes[:0]
-                runs = [tokens(text) for text in part]
-                new = sorted(set(chain.from_iterable(runs)).difference(known))
-                if new:
-                    known.update(zip(new, range(len(table), len(table) + len(new))))
-                    key, spelled = np.array([word_key(w) for w in new], np.int64), spell(prob, new)
-                    at = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
-                    found = keys[at] == key if len(keys) else np.zeros(len(key), bool)
-                    base, score = (bases[at], owns[at]) if len(keys) else (spelled, spelled)
-                    table = np.concatenate([table, np.stack([base * found, score * found, found, spelled], axis=1)])
-                    word_keys = np.concatenate([word_keys, key])
-                    word_codes = np.concatenate([word_codes, codes(key, listed)])
-                size = [len(r) for r in runs]
-                index = np.fromiter(map(known.__getitem__, chain.from_iterable(runs)), np.int64, sum(size))
-                sums = np.add.reduceat(table[index, :3], np.cumsum(size) - size)
-                owner = np.repeat(np.arange(len(runs)), size)
-                rare = table[index, 2] == 0
-                pair, n = np.unique(owner[rare] * len(table) + index[rare], return_counts=True)
-                doc, word = np.concatenate([np.arange(len(runs)), pair // len(table)]), pair % len(table)
-                own, rows = len(runs), len(runs) + len(pair)
+            for part in portions(batch.column(2).to_pylist(), _PORTION):
+                words, index, size = tokens(part)
+                code = codes(np.array([word_key(w) for w in words], np.int64), keys)
+                known = table[np.maximum(code, -1)]
+                sums = np.add.reduceat(known[index], np.cumsum(size) - size)
+                owner = np.repeat(np.arange(len(part)), size)
+                other = np.flatnonzero(known[:, 2] == 0)
+                spelled = np.zeros(len(words))
+                if len(other):
+                    spelled[other] = spell(prob, *spelling_cells([words[i] for i in other.tolist()]))
+                rare = known[index, 2] == 0
+                pair, times = np.unique(owner[rare] * len(words) + index[rare], return_counts=True)
+                doc, word = np.concatenate([np.arange(len(part)), pair // len(words)]), pair % len(words)
+                own, rows = len(part), len(part) + len(pair)
                 fill = np.zeros(len(pair))
                 ids = batch.column(0).take(pa.array(doc + done))
                 first = ids[0].as_py()
                 yield pa.RecordBatch.from_arrays([
                     ids, batch.column(1).take(pa.array(doc + done)), pa.array(np.arange(rows) >= own),
-                    pa.array(np.concatenate([ids.to_numpy()[:own], word_keys[word]])),
-                    pa.array(np.concatenate([np.zeros(own), table[word, 3]])),
-                    pa.array(np.concatenate([size, n]).astype(np.int64)),
+                    pa.array(np.concatenate([ids.to_numpy()[:own], code[word]])),
+                    pa.array(np.concatenate([np.zeros(own), spelled[word]])),
+                    pa.array(np.concatenate([size, times]).astype(np.int64)),
                     pa.array(np.concatenate([sums[:, 2], fill]).astype(np.int64)),
                     pa.array(np.concatenate([sums[:, 0], fill])), pa.array(np.concatenate([sums[:, 1], fill])),
                     pa.array((np.arange(rows) % blocks).astype(np.int32)), pa.array(np.full(rows, 3, np.int32)),
                     pa.nulls(rows, pa.binary())], [*names, "block", "kind", "data"])
-                block, data = zip(*deal(word_codes[index], owner, blocks))
+                block, data = zip(*deal(code, index, owner, blocks))
                 k = len(block)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(k, first)), pa.nulls(k, batch.column(1).type), pa.array(np.zeros(k, bool)),
                     pa.array(np.full(k, first)), *(pa.nulls(k, t) for t in (pa.float64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())),
                     pa.array(block, pa.int32()), pa.array(np.full(k, 2, np.int32)), pa.array(data, pa.binary())],
                     [*names, "block", "kind", "data"])
-                done += len(runs)
+                done += len(part)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Replace each portion's pairs by the gains of its texts; a row of kind 3 stays as it is."""
-        given, held, ids, gain = Chances(chances.value), -1, np.zeros(0, np.uint64), np.zeros(0)
+        given, held, ids, gain = Chances(*shared.value[1:3]), -1, np.zeros(0, np.uint64), np.zeros(0)
         for batch in batches:
+            given.learn(batch)
             kinds, blocks = (batch.column(name).to_numpy() for name in ("kind", "block"))
             data, gains = batch.column("data"), [None] * batch.num_rows
-            for i in np.flatnonzero(kinds < 3).tolist():
-                if kinds[i] == 0:
-                    given.learn(blocks[i], batch.column("rare")[i])
-                elif kinds[i] == 1:
+            for i in np.flatnonzero((kinds == 1) | (kinds == 2)).tolist():
+                if kinds[i] == 1:
                     before, word, n, tables = unsqueeze(data[i].as_py(), 4)
-                    ids, held = pair_ids(before, word), blocks[i]
+                    more = np.log10(1 + (n - CONTEXT_DISCOUNT * tables) / given.new_table(blocks[i], before, word))
+                    if held != blocks[i]:
+                        held, ids, gain = blocks[i], ids[:0], gain[:0]
+                    ids, gain = np.append(ids, pair_ids(before, word)), np.append(gain, more)
                     order = np.argsort(ids)
-                    ids, gain = ids[order], np.log10(1 + (n - CONTEXT_DISCOUNT * tables) / given.new_table(held, before, word))[order]
+                    ids, gain = ids[order], gain[order]
                 elif held == blocks[i]:
                     before, word, owner, n = unsqueeze(data[i].as_py(), 4)
                     own = pair_ids(before, word)
+                    order = np.argsort(own)  # a search in ascending order is several times faster
+                    own = own[order]
                     at = np.minimum(np.searchsorted(ids, own), len(ids) - 1)
-                    gains[i] = np.bincount(owner, np.where(ids[at] == own, gain[at] * n, 0)).astype(np.float32)
+                    gains[i] = np.bincount(owner[order], np.where(ids[at] == own, gain[at] * n[order], 0)).astype(np.float32)
             kept = pa.array(np.flatnonzero((kinds == 3) | [g is not None for g in gains]))
             out = batch.select(names).append_column("gains", pa.array(gains, pa.list_(pa.float32())))
             yield out.take(kept)
 
-    # A document's own row rides along under its row number, which joins with no word.
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", utf8(F.col("text"))).mapInArrow(
-        run, f"{plain}, block int, kind int, data binary")
-    rows = gather(rows.unionByName(with_chances(model.pairs, model.words), allowMissingColumns=True), "kind").mapInArrow(
-        answer, f"{plain}, gains array<float>")
+    def scored(half: int) -> DataFrame:
+        # A document's own row rides along under its row number, which joins with no word.
+        row = F.monotonically_increasing_id() + F.lit(half << 62)
+        rows = docs.where(doc_remainder(F.col("doc_id"), 2) == half).select(row.alias("row"), "doc_id", utf8(F.col("text")))
+        rows = rows.mapInArrow(run, f"{plain}, block int, kind int, data binary")
+        rows = gather(rows.unionByName(with_chances(model.pairs, model.words), allowMissingColumns=True), "kind")
+        return store(rows, answer).mapInArrow(stored, f"{plain}, gains array<float>")
+
+    # The pairs of all documents take more room than the rest, so one half is on disk at a time.
+    with shuffles_removed(spark):
+        rows = scored(0).unionByName(scored(1))
     n, times = F.coalesce("n", F.lit(0)), F.when(F.col("is_word"), F.col("n_tokens")).otherwise(0)
     # A new word has only its spelling, which stays a logarithm.
     chance = F.coalesce("own", F.col("spelled") + math.log10(model.new_share))
     # All gains of a portion lie together under its first row, so they are added up before they move again.
-    return (rows.join(words, ["is_word", "key"], "left")
+    return (rows.join(words, ["is_word", "code"], "left")
             .select("*", F.posexplode_outer("gains").alias("place", "gain"))
             .groupBy((F.col("row") + F.coalesce("place", F.lit(0))).alias("row")).agg(
                 F.max("doc_id").alias("doc_id"),
@@ -467,7 +477,8 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = documents(spark, folder)
     held_out = doc_remainder(F.col("doc_id"), 7) == 2
-    model = train(docs.where(~held_out).select(utf8(F.col("text")).alias("text")))
+    with shuffles_removed(spark):
+        model = train(docs.where(~held_out).select(utf8(F.col("text")).alias("text")))
     return score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"))

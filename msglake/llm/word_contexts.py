@@ -12,7 +12,7 @@ the blocks that hold them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -24,7 +24,6 @@ from msglake.llm.text import mix
 
 CONTEXT_DISCOUNT, CONTEXT_STRENGTH = 0.8, 1.0
 BLOCK_TOKENS = 3_000_000
-_RARE = "array<struct<code: long, pull: double, chance: double>>"
 
 
 def codes(keys: np.ndarray, frequent: np.ndarray) -> np.ndarray:
@@ -42,33 +41,53 @@ def pair_ids(before: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def squeeze(*columns: np.ndarray) -> bytes:
-    """Integer arrays of equal length as one string, byte by byte of all numbers, so that small ones take little room."""
-    planes = b"".join(np.ascontiguousarray(c, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes() for c in columns)
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+    """Integer arrays of equal length as one string, byte by byte of all numbers, so that small ones take little room.
+
+    Of the first array the steps are kept, which are small if it ascends.
+    """
+    columns = [np.ascontiguousarray(c, np.int64) for c in (np.diff(columns[0], prepend=0), *columns[1:])]
+    # High bytes that are zero in all numbers are left out.
+    widths = [8 if c.min(initial=0) < 0 else (int(c.max(initial=0)).bit_length() + 7) // 8 for c in columns]
+    planes = b"".join(c.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes() for c, width in zip(columns, widths))
+    return len(columns[0]).to_bytes(8, "little") + bytes(widths) + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unsqueeze(data: bytes, columns: int) -> np.ndarray:
     """The arrays of ``squeeze``, as rows."""
-    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(columns, 8, -1).transpose(0, 2, 1)).view(np.int64)[..., 0]
+    size, widths = int.from_bytes(data[:8], "little"), data[8:8 + columns]
+    planes = np.frombuffer(pa.decompress(data[8 + columns:], size * sum(widths), "zstd", asbytes=True), np.uint8).reshape(-1, size)
+    found, start = np.zeros((columns, size), np.int64), 0
+    for column, width in zip(found, widths):
+        column.view(np.uint8).reshape(-1, 8)[:, :width] = planes[start:start + width].T
+        start += width
+    np.cumsum(found[0], out=found[0])
+    return found
 
 
-def deal(word: np.ndarray, owner: np.ndarray, blocks: int) -> Iterator[tuple[int, bytes]]:
+def deal(code: np.ndarray, index: np.ndarray, owner: np.ndarray, blocks: int) -> Iterator[tuple[int, bytes]]:
     """Count the pairs of neighbours in texts laid end to end: for each block, the word before, the word, its owner and n.
 
-    Every text ends with the end word, which also stands before the first word of the next.
+    ``code`` has the distinct words' codes, ``index`` the place in it of each
+    word of the texts. Every text ends with the end word, which also stands
+    before the first word of the next.
     """
-    before = np.roll(word, 1)
-    ids = pair_ids(before, word)
-    order = np.argsort(ids, kind="stable")
-    ids, mine = ids[order], owner[order]
-    start = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (mine[1:] != mine[:-1])]))
-    n = np.diff(np.append(start, len(ids)))
-    at = order[start]
-    block = ((ids[start] >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
+    rank = np.argsort(code)
+    place = np.empty_like(rank)
+    place[rank] = np.arange(len(rank))
+    code, index, owners = code[rank], place[index], int(owner.max(initial=0)) + 1
+    # One number for each pair and owner, so that equal ones are found by a plain sort.
+    own = np.sort((np.roll(index, 1) * len(code) + index) * owners + owner)
+    start = np.flatnonzero(np.diff(own, prepend=-1))
+    n = np.diff(np.append(start, len(own)))
+    pair, owner = np.divmod(own[start], owners)
+    before, word = (code[side] for side in np.divmod(pair, len(code)))
+    block = ((pair_ids(before, word) >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.min_scalar_type(blocks))
+    order = np.argsort(block, kind="stable")
+    block = block[order].astype(np.int64)
     cuts = [*np.flatnonzero(np.diff(block, prepend=-1)).tolist(), len(block)]
     for low, high in zip(cuts, cuts[1:]):
-        yield int(block[low]), squeeze(before[at[low:high]], word[at[low:high]], owner[at[low:high]], n[low:high])
+        at = order[low:high]
+        yield int(block[low]), squeeze(before[at], word[at], owner[at], n[at])
 
 
 def gather(rows: DataFrame, *order: str) -> DataFrame:
@@ -77,18 +96,51 @@ def gather(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionById(parts, F.col("block") % parts).sortWithinPartitions("block", *order)
 
 
-def merge(dealt: DataFrame) -> DataFrame:
-    """One row for each block of ``deal``'s rows (block, data): the word before, the word, n, and one table for each pair."""
+def merge(rows: DataFrame) -> DataFrame:
+    """The pairs of each block of ``deal``'s rows (block, data): the word before, the word, n, and one table for each pair.
+
+    Those that occur once have a row of their own (single).
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((block, data) for batch in batches for block, data in zip(batch.column(0).to_pylist(), batch.column(1)))
-        for block, parts in groupby(rows, lambda row: row[0]):
+        found = ((block, data) for batch in batches for block, data in zip(batch.column(0).to_pylist(), batch.column(1)))
+        for block, parts in groupby(found, lambda row: row[0]):
             before, word, _, n = np.concatenate([unsqueeze(data.as_py(), 4) for _, data in parts], axis=1)
-            _, first, at = np.unique(pair_ids(before, word), return_index=True, return_inverse=True)
-            total = np.bincount(at, n).astype(np.int64)
-            yield packed(block, before[first], word[first], total, np.ones_like(total))
+            order = np.lexsort((word, before))
+            before, word = before[order], word[order]
+            first = np.flatnonzero(np.concatenate([[True], (before[1:] != before[:-1]) | (word[1:] != word[:-1])]))
+            before, word, total = before[first], word[first], np.add.reduceat(n[order], first)
+            for single in (True, False):
+                own = (total == 1) == single
+                if own.any():
+                    yield packed(block, before[own], word[own], total[own], np.ones(own.sum(), np.int64)).append_column(
+                        "single", pa.array([single]))
+
+    return gather(rows).mapInArrow(run, "block int, data binary, single boolean")
+
+
+def store(rows: DataFrame, change: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter) -> DataFrame:
+    """A checkpoint of what ``change`` makes of the rows, in compressed batches, which ``stored`` reads.
 
-    return gather(dealt).mapInArrow(run, "block int, data binary")
+    They take a fraction of the room of plain rows.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in change(batches):
+            if batch.num_rows:
+                out = pa.BufferOutputStream()
+                with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                    stream.write_batch(batch)
+                yield pa.RecordBatch.from_arrays([pa.array([out.getvalue().to_pybytes()], pa.binary())], ["data"])
+
+    return rows.mapInArrow(run, "data binary").checkpoint()
+
+
+def stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches of ``store``."""
+    for batch in batches:
+        for data in batch.column(0):
+            yield from pa.ipc.open_stream(data.as_buffer())
 
 
 def packed(block: int, *columns: np.ndarray) -> pa.RecordBatch:
@@ -97,21 +149,34 @@ def packed(block: int, *columns: np.ndarray) -> pa.RecordBatch:
 
 def count_tables(pairs: DataFrame) -> DataFrame:
     """For each word's code: the tables that serve it in all contexts (served), and all tables in its own (opened)."""
+    parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def sums(word: np.ndarray, *tables: np.ndarray) -> list[np.ndarray]:
+        code, at = np.unique(word, return_inverse=True)
+        return [code, *(np.bincount(at, t, len(code)).astype(np.int64) for t in tables)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data in batch.column(1):
                 before, word, _, tables = unsqueeze(data.as_py(), 4)
-                code, at = np.unique(np.concatenate([word, before]), return_inverse=True)
-                sums = [np.bincount(side, tables, len(code)).astype(np.int64) for side in (at[:len(word)], at[len(word):])]
-                yield pa.RecordBatch.from_arrays([pa.array(code), *map(pa.array, sums)], ["code", "served", "opened"])
+                none = np.zeros_like(tables)
+                code, served, opened = sums(np.concatenate([word, before]), np.append(tables, none), np.append(none, tables))
+                part = (code % parts).astype(np.min_scalar_type(parts))
+                order = np.argsort(part, kind="stable")
+                for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+                    yield packed(int(part[own[0]]), code[own], served[own], opened[own])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((block, data) for batch in batches for block, data in zip(batch.column(0).to_pylist(), batch.column(1)))
+        for _, found in groupby(rows, lambda row: row[0]):
+            columns = np.concatenate([unsqueeze(data.as_py(), 3) for _, data in found], axis=1)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, sums(*columns))], ["code", "served", "opened"])
 
-    return (pairs.mapInArrow(run, "code long, served long, opened long")
-            .groupBy("code").agg(F.sum("served").alias("served"), F.sum("opened").alias("opened")))
+    return gather(pairs.mapInArrow(run, "block int, data binary")).mapInArrow(add, "code long, served long, opened long")
 
 
 def with_chances(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """Two rows for each block: what ``words`` (code, pull, chance) says of its rare words (kind 0), and its pairs (kind 1)."""
+    """The pairs of each block (kind 1) and before them, a row each, what ``words`` says of its rare words (kind 0)."""
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,32 +185,37 @@ def with_chances(pairs: DataFrame, words: DataFrame) -> DataFrame:
                 code = np.unique(both[both < 0])
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(code), block, np.int32)), pa.array(code)], ["block", "code"])
 
-    rare = (pairs.mapInArrow(asked, "block int, code long").join(words.where("code < 0"), "code")
-            .groupBy("block").agg(F.collect_list(F.struct("code", "pull", "chance")).alias("rare")))
-    return (rare.select("block", F.lit(0).alias("kind"), F.lit(None).cast("binary").alias("data"), F.col("rare").cast(_RARE))
-            .unionByName(pairs.select("block", F.lit(1).alias("kind"), "data", F.lit(None).cast(_RARE).alias("rare"))))
+    rare = pairs.mapInArrow(asked, "block int, code long").join(words.where("code < 0").select("code", "pull", "chance"), "code")
+    return rare.withColumn("kind", F.lit(0)).unionByName(pairs.select("block", "data", F.lit(1).alias("kind")), allowMissingColumns=True)
 
 
 class Chances:
     """How strongly a context draws on the restaurant of all words (pull), and how likely that serves a word (chance)."""
 
-    def __init__(self, frequent: tuple[np.ndarray, np.ndarray]):
-        self.frequent = [np.append(values, 1.0) for values in frequent]
-        self.block = -1
+    def __init__(self, pull: np.ndarray, chance: np.ndarray):
+        self.frequent = [np.append(values, 1.0) for values in (pull, chance)]
+        self.block, self.waiting = -1, []
 
-    def learn(self, block: int, rare: pa.ListScalar) -> None:
-        """Take in a row of kind 0."""
-        code, *values = (values.to_numpy() for values in rare.values.flatten())
-        order = np.argsort(code)
-        self.block, self.code, self.rare = block, code[order], [v[order] for v in values]
+    def learn(self, batch: pa.RecordBatch) -> None:
+        """Take in a batch's rows of kind 0."""
+        own = np.flatnonzero(batch.column("kind").to_numpy() == 0)
+        if len(own):
+            rare = batch.select(["block", "code", "pull", "chance"]).take(pa.array(own))
+            self.waiting.append([column.to_numpy() for column in rare.columns])
 
     def new_table(self, block: int, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """The pull of a new table for each pair of a block."""
+        """The pull of a new table for each pair of a block; blocks come in ascending order."""
+        if self.block != block and self.waiting:
+            blocks, *values = (np.concatenate(column) for column in zip(*self.waiting))
+            self.code, *self.rare = (v[blocks == block] for v in values)
+            order = np.argsort(self.code)
+            self.code, self.rare = self.code[order], [v[order] for v in self.rare]
+            self.waiting = [[column[blocks > block] for column in (blocks, *values)]]
+        self.block = block
         product = np.ones(len(word))
         for k, code in enumerate((before, word)):
-            value = self.frequent[k][np.maximum(code, 0)]
-            if self.block == block:
-                other = code < 0
+            value, other = self.frequent[k][np.maximum(code, 0)], code < 0
+            if other.any():
                 value[other] = self.rare[k][np.searchsorted(self.code, code[other])]
             product *= value
         return product
